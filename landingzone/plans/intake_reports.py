@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from landingzone.functions.casts import cast_columns, cast_expr
 from landingzone.functions.intake import INTAKE_COLUMNS, LINE_KEY, MEASURE_TYPES, student_key
+from landingzone.functions.sql import cast_sql, current_lines_sql, strip_sql, typed_columns_sql
 from landingzone.operators import audit
 from landingzone.operators.current import current_lines
 from landingzone.operators.tables import replace_table, stage
@@ -160,3 +161,103 @@ def distinct_students_by_field(spark: SparkSession, data_dir: str, rsd: float =
         F.count(F.lit(1)).alias("n_rows"),
         F.approx_count_distinct(student_key("Student_ID"), rsd).alias("approx_students"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, archive tables registered as views) for tests
+# ---------------------------------------------------------------------------
+
+
+def _per_measure_sql(select: str, source: str) -> str:
+    parts = []
+    for name, target in MEASURE_TYPES.items():
+        value = cast_sql(name, target)
+        parts.append(select.format(name=name, target=target, value=value, raw=f'"{name}"') + f" FROM ({source})")
+    return " UNION ALL ".join(parts)
+
+
+INTAKE_TYPED_SQL = f"SELECT landing_id, line_no, {typed_columns_sql()} FROM student_intake"
+
+CAST_LOSSES_SQL = _per_measure_sql(
+    "SELECT '{name}' AS column_name, '{target}' AS target_type, count({raw}) AS raw_values, "
+    "count(*) FILTER (WHERE {raw} IS NOT NULL AND ({value}) IS NULL) AS lost_values",
+    "SELECT * FROM student_intake",
+)
+
+MEASURE_PROFILE_SQL = _per_measure_sql(
+    "SELECT '{name}' AS column_name, count({value}) AS n_values, min(CAST({value} AS DOUBLE)) AS min_value, "
+    "max(CAST({value} AS DOUBLE)) AS max_value, avg(CAST({value} AS DOUBLE)) AS mean_value",
+    current_lines_sql(),
+)
+
+CURRENT_TYPED_LINES_SQL = (
+    f"SELECT file_path, landed_at, landing_id, line_no, {typed_columns_sql()} FROM ({current_lines_sql()})"
+)
+
+_SORTED_EXPECTED = ", ".join(f"'{n}'" for n in sorted(INTAKE_COLUMNS))
+HEADER_CHECK_SQL = (
+    f"SELECT landing_id, file_path, header_line = '{','.join(INTAKE_COLUMNS)}' AS header_ok, "
+    "CAST(len(string_split(header_line, ',')) AS INTEGER) AS n_fields, "
+    "list_sort(string_split(CASE WHEN starts_with(header_line, chr(65279)) THEN substr(header_line, 2) "
+    f"ELSE header_line END, ',')) = [{_SORTED_EXPECTED}] AS same_names FROM intake_files"
+)
+
+_VALUES = ", ".join(f'"{c}"' for c in INTAKE_COLUMNS)
+
+UPLOAD_LINE_COUNTS_SQL = (
+    "WITH lines AS (SELECT DISTINCT * FROM student_intake), "
+    "per AS (SELECT landing_id, count(*) AS data_lines FROM lines GROUP BY landing_id), "
+    f"tuples AS (SELECT landing_id, count(*) AS n_tuples FROM (SELECT DISTINCT landing_id, {_VALUES} FROM lines) GROUP BY landing_id) "
+    "SELECT f.landing_id, f.file_path, f.landed_at, CAST(coalesce(per.data_lines, 0) AS BIGINT) AS data_lines, "
+    "CAST(coalesce(per.data_lines - tuples.n_tuples, 0) AS BIGINT) AS repeated_lines, "
+    "CAST(row_number() OVER (PARTITION BY f.file_path ORDER BY f.landed_at, f.landing_id) AS INTEGER) AS version, "
+    "row_number() OVER (PARTITION BY f.file_path ORDER BY f.landed_at, f.landing_id) = count(*) OVER (PARTITION BY f.file_path) AS is_current "
+    "FROM intake_files f LEFT JOIN per USING (landing_id) LEFT JOIN tuples USING (landing_id)"
+)
+
+RELANDING_LINE_CHANGES_SQL = (
+    "WITH f AS (SELECT landing_id, lag(landing_id) OVER (PARTITION BY file_path ORDER BY landed_at, landing_id) AS prev "
+    "FROM intake_files), "
+    "lines AS (SELECT DISTINCT * FROM student_intake), "
+    f"t AS (SELECT landing_id, {_VALUES}, count(*) AS n FROM lines GROUP BY ALL), "
+    f"sides AS (SELECT f.landing_id AS pair, {', '.join('t.' + v for v in _VALUES.split(', '))}, t.n AS n_new, 0 AS n_old "
+    "FROM f JOIN t ON t.landing_id = f.landing_id WHERE f.prev IS NOT NULL "
+    f"UNION ALL SELECT f.landing_id, {', '.join('t.' + v for v in _VALUES.split(', '))}, 0, t.n FROM f JOIN t ON t.landing_id = f.prev), "
+    f"per AS (SELECT pair, sum(n_new) AS a, sum(n_old) AS b FROM sides GROUP BY pair, {_VALUES}) "
+    "SELECT f.landing_id, f.prev AS previous_landing_id, "
+    "CAST(coalesce(sum(greatest(a - b, 0)), 0) AS BIGINT) AS lines_added, "
+    "CAST(coalesce(sum(greatest(b - a, 0)), 0) AS BIGINT) AS lines_removed "
+    "FROM f LEFT JOIN per ON per.pair = f.landing_id WHERE f.prev IS NOT NULL GROUP BY f.landing_id, f.prev"
+)
+
+FIELD_SPELLINGS_SQL = (
+    f"WITH c AS (SELECT Field_of_Study AS f FROM ({current_lines_sql()}) WHERE Field_of_Study IS NOT NULL), "
+    "s AS (SELECT lower(trim(f)) AS nn, f, count(*) AS n FROM c GROUP BY 1, 2) "
+    "SELECT nn AS normalized_name, CAST(count(*) AS INTEGER) AS n_spellings, list_sort(list(f)) AS spellings, "
+    "CAST(sum(n) AS BIGINT) AS n_rows FROM s GROUP BY nn HAVING count(*) >= 2"
+)
+
+CAREER_OUTCOMES_SQL = (
+    "SELECT Field_of_Study, count(*) AS n_rows, "
+    f"avg(CAST({cast_sql('Starting_Salary', 'float')} AS DOUBLE)) AS avg_starting_salary, "
+    f"avg({cast_sql('Job_Offers', 'int')}) AS avg_job_offers, "
+    f"avg({cast_sql('Internships_Completed', 'int')}) AS avg_internships, "
+    f"avg({cast_sql('Career_Satisfaction', 'int')}) AS avg_career_satisfaction, "
+    f"avg({cast_sql('Years_to_Promotion', 'int')}) AS avg_years_to_promotion "
+    f"FROM ({current_lines_sql()}) GROUP BY Field_of_Study"
+)
+
+_BAD_CELLS = ", ".join(
+    f"{{'name': '{n}', 'raw': \"{n}\", 'bad': NOT coalesce({strip_sql(chr(34) + n + chr(34))} = '', true) "
+    f"AND ({cast_sql(n, t)}) IS NULL}}"
+    for n, t in MEASURE_TYPES.items()
+)
+QUARANTINED_LINES_SQL = (
+    f"SELECT landing_id, line_no, list_transform(bad, lambda x: x.name) AS bad_columns, "
+    f"list_transform(bad, lambda x: x.raw) AS raw_values FROM (SELECT landing_id, line_no, "
+    f"list_filter([{_BAD_CELLS}], lambda x: x.bad) AS bad FROM ({current_lines_sql()})) WHERE len(bad) > 0"
+)
+
+CURRENT_RAW_LINES_SQL = (
+    f"SELECT file_path, {', '.join(chr(34) + c + chr(34) for c in INTAKE_COLUMNS)} FROM ({current_lines_sql()})"
+)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from landingzone.functions.casts import cast_columns
 from landingzone.functions.intake import MEASURE_TYPES
+from landingzone.functions.sql import typed_columns_sql
 from landingzone.operators.merge import KEY, RECORD_COLUMNS, keyed_lines, latest_per_key, observations, versions
 from landingzone.operators.tables import append_rows, create_database, create_table, replace_table, stage
 from landingzone.sources.archive import intake_tables
@@ -90,3 +91,34 @@ def student_record_history(spark: SparkSession, data_dir: str, table: str = HIST
     """Rebuild ``students_history`` from all uploads and return it."""
     intake, files = intake_tables(spark, data_dir)
     return replace_table(record_history(intake, files), table)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, archive tables registered as views) for tests
+# ---------------------------------------------------------------------------
+
+_KEYED_LINES_SQL = (
+    "SELECT upper(trim(l.Student_ID)) AS student_key, f.landed_at, l.* FROM (SELECT DISTINCT * FROM student_intake) l "
+    "JOIN intake_files f USING (landing_id) WHERE upper(trim(l.Student_ID)) <> ''"
+)
+_TYPED_RECORD_SQL = typed_columns_sql(RECORD_COLUMNS)
+
+LATEST_RECORD_PER_STUDENT_SQL = (
+    f"SELECT student_key, landed_at, landing_id, line_no, {_TYPED_RECORD_SQL} FROM ({_KEYED_LINES_SQL}) "
+    "QUALIFY row_number() OVER (PARTITION BY student_key ORDER BY landed_at DESC, landing_id DESC, line_no DESC) = 1"
+)
+
+_OBSERVATIONS_SQL = (
+    f"SELECT * FROM ({_KEYED_LINES_SQL}) "
+    "QUALIFY row_number() OVER (PARTITION BY student_key, landing_id ORDER BY line_no DESC) = 1"
+)
+_SAME_AS_PREVIOUS = " AND ".join(
+    f'"{c}" IS NOT DISTINCT FROM lag("{c}") OVER w' for c in RECORD_COLUMNS
+)
+RECORD_VERSIONS_SQL = (
+    f"SELECT student_key, landed_at AS valid_from, lead(landed_at) OVER w AS valid_to, landing_id, line_no, "
+    f"{_TYPED_RECORD_SQL} FROM ("
+    f"SELECT * FROM (SELECT *, row_number() OVER w = 1 OR NOT ({_SAME_AS_PREVIOUS}) AS is_new "
+    f"FROM ({_OBSERVATIONS_SQL}) WINDOW w AS (PARTITION BY student_key ORDER BY landed_at, landing_id)) WHERE is_new"
+    ") WINDOW w AS (PARTITION BY student_key ORDER BY landed_at, landing_id)"
+)

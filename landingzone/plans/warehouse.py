@@ -32,6 +32,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from landingzone.functions.sql import float_sql, int_sql
 from landingzone.operators.tables import append_rows, create_database, create_table
 from landingzone.operators.work import scratch_path
 from landingzone.sources.archive import read_archive
@@ -289,3 +290,56 @@ def partition_counts(scores: DataFrame) -> DataFrame:
 def cohort_partition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-partition counts of the cohort score table as loaded by :func:`cohort_scores_ingest`."""
     return partition_counts(cohort_scores_ingest(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, archive tables registered as views) for tests
+# ---------------------------------------------------------------------------
+
+
+def _field(parts: str, k: int) -> str:
+    return f"nullif({parts}[{k}], '\\N')"
+
+
+GRADE_LINES_PARSED_SQL = (
+    "SELECT source_file, line_no, " + _field("p", 1) + " AS c1, "
+    + ", ".join(f"{float_sql(_field('p', k))} AS c{k}" for k in range(2, 8))
+    + " FROM (SELECT source_file, line_no, string_split(line, ',') AS p FROM grade_lines)"
+)
+
+SCORE_LINES_PARSED_SQL = (
+    "SELECT source_file, line_no, " + _field("p", 1) + " AS c1, "
+    + f"{float_sql(_field('p', 2))} AS c2, {int_sql(_field('p', 3))} AS partition_col"
+    + " FROM (SELECT source_file, line_no, string_split(line, chr(9)) AS p FROM score_lines)"
+)
+
+REQUEST_OUTCOMES_SQL = (
+    "WITH sizes AS (SELECT 'grades' AS target_table, source_file, count(*) AS n FROM grade_lines GROUP BY source_file "
+    "UNION ALL SELECT 'cohort_scores', source_file, count(*) FROM score_lines GROUP BY source_file) "
+    "SELECT r.request_id, r.target_table, CASE WHEN s.n > 0 THEN 'loaded' ELSE 'missing' END AS status, "
+    "CAST(coalesce(s.n, 0) AS BIGINT) AS rows_added, "
+    "CAST(sum(coalesce(s.n, 0)) OVER (PARTITION BY r.target_table ORDER BY r.requested_at, r.request_id "
+    "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS cumulative_rows "
+    "FROM load_requests r LEFT JOIN sizes s USING (target_table, source_file)"
+)
+
+LOADED_GRADES_SQL = (
+    "SELECT g.c1, g.c2, g.c3, g.c4, g.c5, g.c6, g.c7 FROM load_requests r "
+    f"JOIN ({GRADE_LINES_PARSED_SQL}) g USING (source_file) WHERE r.target_table = 'grades'"
+)
+
+LOADED_COHORT_SCORES_SQL = (
+    "SELECT s.c1, s.c2, s.partition_col FROM load_requests r "
+    f"JOIN ({SCORE_LINES_PARSED_SQL}) s USING (source_file) WHERE r.target_table = 'cohort_scores'"
+)
+
+GRADES_BY_FIRST_FIELD_SQL = (
+    "SELECT c1, count(*) AS n_rows, "
+    + ", ".join(f"avg(CAST(c{k} AS DOUBLE)) AS avg_c{k}" for k in range(2, 8))
+    + f" FROM ({LOADED_GRADES_SQL}) GROUP BY c1"
+)
+
+SCORES_BY_PARTITION_SQL = (
+    "SELECT partition_col, count(*) AS n_rows, count(c2) AS n_scores, avg(CAST(c2 AS DOUBLE)) AS avg_score, "
+    f"max(c2) AS max_score FROM ({LOADED_COHORT_SCORES_SQL}) GROUP BY partition_col"
+)

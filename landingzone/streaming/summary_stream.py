@@ -38,7 +38,7 @@ from landingzone.operators.summary import (
     student_partials,
 )
 from landingzone.operators.tables import append_rows, create_database, create_table, replace_table
-from landingzone.sources.csv import csv_options, string_schema
+from landingzone.sources.csv import EMPTY_MARK, csv_options, restore_empty, string_schema
 
 SUMMARY_TABLE = "test.partitioned_data"
 STREAM_PARTIALS_TABLE = "test.summary_stream_partials"
@@ -53,11 +53,11 @@ _PARTIALS_DDL = (
 def read_upload_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream of landed upload files (header CSV, every column a string)."""
     reader = spark.readStream.schema(string_schema(UPLOAD_COLUMNS)).options(
-        **csv_options(",", multiLine="true", enforceSchema="false")
+        **csv_options(",", multiLine="true", enforceSchema="false", emptyValue=EMPTY_MARK)
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.csv(source_dir)
+    return restore_empty(reader.csv(source_dir), UPLOAD_COLUMNS)
 
 
 def fold_batch(
