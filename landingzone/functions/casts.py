@@ -17,12 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Characters from U+0000 to U+0020 are ignored at both ends of a value.
-_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
+EDGE_CHARS = "".join(chr(code) for code in range(0x21))
 # A decimal with a fraction: keep the sign and the whole part, drop the rest.
 _DECIMAL_WITH_POINT = r"^([+-]?)([0-9]*)\.[0-9]*$"
 _PLAIN_INTEGER = r"^[+-]?[0-9]+$"
-# Hexadecimal floating-point literals ("0x1p3") are not numbers here.
-_HEX_PREFIX = r"^[+-]?0[xX]"
 
 INT = "int"
 FLOAT = "float"
@@ -34,7 +32,7 @@ def _col(c: str | Column) -> Column:
 
 def strip_edges(c: str | Column) -> Column:
     """Remove characters up to U+0020 (spaces, tabs, CR, LF, ...) at both ends."""
-    return F.regexp_replace(_col(c), _EDGE_CONTROL, "")
+    return F.btrim(_col(c), F.lit(EDGE_CHARS))
 
 
 def to_int(c: str | Column) -> Column:
@@ -44,8 +42,12 @@ def to_int(c: str | Column) -> Column:
     ("3.7" -> 3, "-3.7" -> -3, ".5" -> 0, "." -> 0).  Out-of-range values,
     exponents, hex, underscores, commas and anything else give NULL.
     """
-    whole = F.regexp_replace(strip_edges(c), _DECIMAL_WITH_POINT, "$10$2")
-    return F.when(whole.rlike(_PLAIN_INTEGER), whole.try_cast("int"))
+    text = strip_edges(c)
+    # Plain integers take the built-in cast; only values with a point need
+    # the fraction removed first, so the regular expressions run rarely.
+    whole = F.regexp_replace(text, _DECIMAL_WITH_POINT, "$10$2")
+    with_fraction = F.when(text.contains(".") & whole.rlike(_PLAIN_INTEGER), whole.try_cast("int"))
+    return F.coalesce(text.try_cast("int"), with_fraction)
 
 
 def to_float(c: str | Column) -> Column:
@@ -56,7 +58,8 @@ def to_float(c: str | Column) -> Column:
     Anything else gives NULL.
     """
     text = strip_edges(c)
-    return F.when(~text.rlike(_HEX_PREFIX), text.try_cast("float"))
+    # Hexadecimal literals ("0x1p3") are not numbers here; no valid value has an x.
+    return F.when(~(text.contains("x") | text.contains("X")), text.try_cast("float"))
 
 
 _CASTERS = {INT: to_int, FLOAT: to_float}

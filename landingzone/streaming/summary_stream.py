@@ -77,6 +77,16 @@ def fold_batch(
     replace_table(finish_partials(spark.table(partials_table)), table, partition_by=(PARTITION_COLUMN,))
 
 
+def read_summary(spark: SparkSession, table: str = SUMMARY_TABLE) -> DataFrame:
+    """Read the summary table from a session other than the stream's own.
+
+    Micro-batches replace the table from the stream's session; another
+    session must drop its cached file listing of the table before reading.
+    """
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
+
+
 def start_summary_stream(
     spark: SparkSession,
     source_dir: str,
