@@ -56,10 +56,15 @@ MEASURE_TYPES = {
 LINE_KEY = ["landing_id", "line_no"]
 
 
+# Whitespace removed around identifiers: space, tab, line feed, vertical tab,
+# form feed, carriage return.
+WHITESPACE = " \t\n\x0b\f\r"
+
+
 def student_key(c: str | Column = "Student_ID") -> Column:
     """Student_ID trimmed of surrounding whitespace and upper-cased; NULL when empty."""
     col = F.col(c) if isinstance(c, str) else c
-    key = F.upper(F.regexp_replace(col, r"^\s+|\s+$", ""))
+    key = F.upper(F.btrim(col, F.lit(WHITESPACE)))
     return F.when(key != F.lit(""), key)
 
 

@@ -5,18 +5,20 @@ upper-cased; empty and NULL ids are skipped).  Uploads are merged in
 ``landed_at`` order; inside an upload the line with the largest ``line_no``
 wins.
 
-Both merges reduce first to one *observation* per (student, upload): a
-``max_by`` aggregate that Spark computes partially before its shuffle, so a
-key that appears on a third of all lines (a placeholder id, say) costs one
-partial row per task.  Only the observations, at most one per upload
-containing a key, are ever ordered per key.
+Both merges pick rows with ``row_number() = 1`` over a window.  Spark plans
+that as a partial group limit before the shuffle (each task keeps one row per
+group) and a final one after it, so a key that appears on a third of all
+lines (a placeholder id, say) costs one row per task, as a partial aggregate
+would, and whole rows are never packed into wide aggregate buffers.  The
+history orders per key only the observations, at most one per upload
+containing the key.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landingzone.functions.intake import INTAKE_COLUMNS, LINE_KEY, student_key
@@ -28,28 +30,40 @@ RECORD_COLUMNS = [c for c in INTAKE_COLUMNS if c != "Student_ID"]
 def keyed_lines(intake: DataFrame, uploads: DataFrame) -> DataFrame:
     """Archive lines with their student key and upload time; keyless lines dropped.
 
-    ``uploads`` provides ``landing_id, landed_at``.
+    ``uploads`` provides ``landing_id, landed_at``.  Archive copies of a line
+    are equal rows, so they need no removal here: every later step picks one
+    row per (student, upload) by line number, and copies tie with themselves.
     """
-    lines = intake.select(*LINE_KEY, *INTAKE_COLUMNS).distinct()
+    lines = intake.select(*LINE_KEY, *INTAKE_COLUMNS)
     with_key = lines.withColumn(KEY, student_key("Student_ID")).where(F.col(KEY).isNotNull())
     return with_key.join(uploads.select("landing_id", "landed_at"), "landing_id", "inner")
 
 
+def _first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """The first row of each group by ``order``.
+
+    ``row_number() = 1`` lets Spark insert a partial group limit before the
+    shuffle (each task keeps one row per group), so a group holding a large
+    share of the rows costs one row per task, like a partial aggregate.
+    """
+    ranked = rows.withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    return ranked.where(F.col("_rank") == 1).drop("_rank")
+
+
 def observations(keyed: DataFrame, columns: Sequence[str] = RECORD_COLUMNS) -> DataFrame:
     """One row per (student, upload): the upload's line with the largest line number."""
-    payload = F.struct(F.col("line_no"), *[F.col(c) for c in columns])
-    last = F.max_by(payload, F.col("line_no"))
-    return keyed.groupBy(KEY, "landing_id", "landed_at").agg(last.alias("r")).select(
-        KEY, "landed_at", "landing_id", F.col("r.line_no").alias("line_no"), *[F.col(f"r.{c}").alias(c) for c in columns]
-    )
+    last = _first_per_group(keyed, [KEY, "landing_id"], [F.col("line_no").desc()])
+    return last.select(KEY, "landed_at", "landing_id", "line_no", *columns)
 
 
 def latest_per_key(rows: DataFrame) -> DataFrame:
-    """The row of the last-merged upload per key (later ``landed_at``, then larger ``landing_id``)."""
-    others = [c for c in rows.columns if c != KEY]
-    order = F.struct(F.col("landed_at"), F.col("landing_id"), F.col("line_no"))
-    winner = F.max_by(F.struct(*[F.col(c) for c in others]), order)
-    return rows.groupBy(KEY).agg(winner.alias("r")).select(KEY, *[F.col(f"r.{c}").alias(c) for c in others])
+    """The row of the last-merged upload per key, at its largest line number.
+
+    Uploads merge in ``landed_at`` order, ties by ``landing_id``; inside the
+    winning upload the largest ``line_no`` wins.
+    """
+    order = [F.col("landed_at").desc(), F.col("landing_id").desc(), F.col("line_no").desc()]
+    return _first_per_group(rows, [KEY], order)
 
 
 def versions(obs: DataFrame, columns: Sequence[str] = RECORD_COLUMNS) -> DataFrame:

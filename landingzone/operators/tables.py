@@ -114,14 +114,16 @@ def replace_table(
 
     Old rows, partitions and schema are gone afterwards.  With
     ``partition_by`` each distinct value gets its own directory (NULL goes to
-    the default partition) and rows are clustered by those columns first so
-    that each partition is written as one file.
+    the default partition).  Rows are clustered by those columns with a
+    rebalance, so a small partition is written as one file while adaptive
+    execution splits a partition value holding a large share of the rows
+    over several tasks.
     """
     spark = df.sparkSession
     ensure_database_of(spark, name)
     staged = stage(df, name)
     parts = list(partition_by)
-    writer_df = staged.repartition(*parts) if parts else staged
+    writer_df = staged.hint("rebalance", *parts) if parts else staged
     writer = writer_df.write.mode("overwrite").format(fmt)
     if parts:
         writer = writer.partitionBy(*parts)

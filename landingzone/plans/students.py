@@ -25,7 +25,7 @@ from landingzone.functions.intake import MEASURE_TYPES
 from landingzone.functions.sql import typed_columns_sql
 from landingzone.operators.merge import KEY, RECORD_COLUMNS, keyed_lines, latest_per_key, observations, versions
 from landingzone.operators.tables import append_rows, create_database, create_table, replace_table, stage
-from landingzone.sources.archive import intake_tables
+from landingzone.sources.archive import archive_database, intake_tables
 
 CURRENT_TABLE = "test.students_current"
 MERGE_LOG = "test.students_current_merged"
@@ -63,7 +63,7 @@ def merge_uploads(
     if new.limit(1).count() == 0:
         return spark.table(table).select(*CURRENT_COLUMNS)
 
-    batch = cast_columns(latest_per_key(observations(keyed_lines(intake, new))), MEASURE_TYPES)
+    batch = cast_columns(latest_per_key(keyed_lines(intake, new).select(*CURRENT_COLUMNS)), MEASURE_TYPES)
     batch = batch.withColumn(BUCKET, _bucket(buckets))
     touched = batch.select(BUCKET).distinct()
     existing = spark.table(table).join(touched, BUCKET, "left_semi").select(*CURRENT_COLUMNS, BUCKET)
@@ -76,9 +76,13 @@ def merge_uploads(
 
 
 def student_current_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge all pending uploads into ``students_current``; one row per student."""
+    """Merge all pending uploads into ``students_current``; one row per student.
+
+    The table and its merge log live in the archive's own database.
+    """
     intake, files = intake_tables(spark, data_dir)
-    return merge_uploads(intake, files)
+    db = archive_database(data_dir)
+    return merge_uploads(intake, files, table=f"{db}.students_current", merge_log=f"{db}.students_current_merged")
 
 
 def record_history(intake: DataFrame, files: DataFrame) -> DataFrame:
@@ -87,10 +91,10 @@ def record_history(intake: DataFrame, files: DataFrame) -> DataFrame:
     return cast_columns(versions(obs), MEASURE_TYPES)
 
 
-def student_record_history(spark: SparkSession, data_dir: str, table: str = HISTORY_TABLE) -> DataFrame:
-    """Rebuild ``students_history`` from all uploads and return it."""
+def student_record_history(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Rebuild ``students_history`` (in the archive's own database) from all uploads."""
     intake, files = intake_tables(spark, data_dir)
-    return replace_table(record_history(intake, files), table)
+    return replace_table(record_history(intake, files), table or f"{archive_database(data_dir)}.students_history")
 
 
 # ---------------------------------------------------------------------------

@@ -36,7 +36,7 @@ from landingzone.operators.summary import (
 )
 from landingzone.operators.tables import append_rows, create_database, create_table, replace_table, stage
 from landingzone.plans.student_summary import SUMMARY_TABLE, student_summary_etl
-from landingzone.sources.archive import intake_tables
+from landingzone.sources.archive import archive_database, intake_tables
 
 PARTIALS_TABLE = "test.summary_partials_by_path"
 PROCESSED_LOG = "test.summary_processed_uploads"
@@ -125,6 +125,13 @@ def incremental_summary(
 
 
 def student_summary_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fold every unprocessed upload into the summary table and return it."""
+    """Fold every unprocessed upload into the summary table and return it.
+
+    The partials and the processed-upload log live in the archive's own
+    database; the summary table is ``test.partitioned_data``.
+    """
     intake, files = intake_tables(spark, data_dir)
-    return incremental_summary(intake, files)
+    db = archive_database(data_dir)
+    return incremental_summary(
+        intake, files, partials_table=f"{db}.summary_partials_by_path", processed_log=f"{db}.summary_processed_uploads"
+    )

@@ -1,6 +1,7 @@
 """Delimited-text warehouse loads.
 
-Two tables are loaded from landed text files on request:
+Two tables are loaded from landed text files on request (the jobs over an
+archive keep them, with their load logs, in that archive's own database):
 
 * ``grades``: ``c1 string, c2..c7 float``, comma-delimited, unpartitioned;
 * ``cohort_scores``: ``c1 string, c2 float`` partitioned by
@@ -26,7 +27,7 @@ raw lines (``source_file, line_no, line``); ``load_requests`` holds requests.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -35,7 +36,7 @@ from pyspark.sql import functions as F
 from landingzone.functions.sql import float_sql, int_sql
 from landingzone.operators.tables import append_rows, create_database, create_table
 from landingzone.operators.work import scratch_path
-from landingzone.sources.archive import read_archive
+from landingzone.sources.archive import archive_database, read_archive
 from landingzone.sources.delimited import parse_lines
 
 WAREHOUSE_DATABASE = "test"
@@ -241,7 +242,13 @@ def apply_requests(
     return spark.table(log_name)
 
 
+def in_database(table: DelimitedTable, database: str) -> DelimitedTable:
+    """The same table definition placed in ``database``."""
+    return replace(table, name=f"{database}.{table.short_name}")
+
+
 def _ingest(spark: SparkSession, data_dir: str, table: DelimitedTable) -> DataFrame:
+    table = in_database(table, archive_database(data_dir))
     requests = read_archive(spark, data_dir, "load_requests")
     lines = read_archive(spark, data_dir, table.lines_table)
     apply_requests(spark, table, requests, lines)

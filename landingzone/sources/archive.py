@@ -7,6 +7,9 @@ filters into the Parquet scan.
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -22,3 +25,14 @@ def read_archive(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 def intake_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The intake line archive and its upload log: ``(student_intake, intake_files)``."""
     return read_archive(spark, data_dir, "student_intake"), read_archive(spark, data_dir, "intake_files")
+
+
+def archive_database(data_dir: str, prefix: str = "lz") -> str:
+    """The warehouse database that holds the stateful tables kept for one archive.
+
+    Load logs, merge logs and partial aggregates record upload and request
+    ids, which are unique only within one archive.  Giving every archive its
+    own database keeps one archive's state from ever being read as another's.
+    """
+    digest = hashlib.sha1(os.path.abspath(data_dir.rstrip("/")).encode()).hexdigest()[:12]
+    return f"{prefix}_{digest}"
