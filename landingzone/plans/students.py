@@ -69,7 +69,8 @@ def merge_uploads(
     existing = spark.table(table).join(touched, BUCKET, "left_semi").select(*CURRENT_COLUMNS, BUCKET)
     merged = latest_per_key(existing.unionByName(batch.select(*CURRENT_COLUMNS, BUCKET)))
     staged = stage(merged.select(*CURRENT_COLUMNS, BUCKET), table)
-    staged.write.option("partitionOverwriteMode", "dynamic").insertInto(table, overwrite=True)
+    # Only the touched buckets are replaced; each is written by as few tasks as its size needs.
+    staged.hint("rebalance", BUCKET).write.option("partitionOverwriteMode", "dynamic").insertInto(table, overwrite=True)
     append_rows(new, merge_log)
     spark.catalog.refreshTable(table)
     return spark.table(table).select(*CURRENT_COLUMNS)

@@ -37,7 +37,7 @@ from landingzone.functions.sql import float_sql, int_sql
 from landingzone.operators.tables import append_rows, create_database, create_table
 from landingzone.operators.work import scratch_path
 from landingzone.sources.archive import archive_database, read_archive
-from landingzone.sources.delimited import parse_lines
+from landingzone.sources.delimited import parse_lines, read_delimited
 
 WAREHOUSE_DATABASE = "test"
 
@@ -266,6 +266,28 @@ def cohort_scores_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ingest(spark, data_dir, COHORT_SCORES)
 
 
+def ingest_files(
+    spark: SparkSession,
+    table: str,
+    schema: str,
+    paths: str | list[str],
+    sep: str,
+    partition_by: tuple[str, ...] = (),
+) -> DataFrame:
+    """Create the database and table if missing, then append the landed files.
+
+    Lines are bound to ``schema`` by position (partition columns last, taken
+    from each line's own fields).  Repeating the call keeps the definition
+    and appends the rows again; the landed files are left in place.
+    """
+    if "." in table:
+        create_database(spark, table.rsplit(".", 1)[0])
+    create_table(spark, table, schema, partition_by=partition_by, sep=sep)
+    append_rows(read_delimited(spark, paths, schema, sep), table)
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
+
+
 # ---------------------------------------------------------------------------
 # Reports over the loaded tables
 # ---------------------------------------------------------------------------

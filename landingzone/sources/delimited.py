@@ -91,3 +91,21 @@ def read_delimited(
     paths = [path] if isinstance(path, str) else list(path)
     lines = spark.read.option("lineSep", "\n").text(paths).withColumnRenamed("value", "line")
     return parse_lines(lines, schema, sep)
+
+
+def land_lines(lines: DataFrame, landing_dir: str, file_column: str = "source_file", order_column: str = "line_no") -> None:
+    """Land raw lines as text files, one file per ``file_column`` value, in line order.
+
+    Each file goes under ``<landing_dir>/<file_column>=<value>/``, so reading
+    the folder back recovers the value as a column.  An earlier landing in
+    the folder is replaced.
+    """
+    (
+        lines.repartition(file_column)
+        .sortWithinPartitions(file_column, order_column)
+        .select(file_column, "line")
+        .write.mode("overwrite")
+        .option("lineSep", "\n")
+        .partitionBy(file_column)
+        .text(landing_dir)
+    )

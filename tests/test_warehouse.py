@@ -103,3 +103,25 @@ def test_create_table_keeps_existing_definition(spark):
     spark.sql(f"INSERT INTO {t.name} VALUES ('kept', 1.0)")
     warehouse.ensure_table(spark, t)
     assert spark.table(t.name).count() == 1
+
+
+def test_ingest_files_appends_again_and_routes_partitions(spark, tmp_path):
+    landed = tmp_path / "scores.tsv"
+    landed.write_text("a\t1.5\t1\nb\t2.5\t2\nc,d\tbad\t2\ne\t4\n")
+    table = "wh_test.partitioned_scores"
+    schema = "c1 string, c2 float, partition_col int"
+    once = warehouse.ingest_files(spark, table, schema, str(landed), "\t", partition_by=("partition_col",))
+    assert once.count() == 4
+    twice = warehouse.ingest_files(spark, table, schema, str(landed), "\t", partition_by=("partition_col",))
+    assert twice.count() == 8
+    assert twice.select("partition_col").distinct().count() == 3
+    assert landed.exists()
+
+
+def test_ingest_files_comma_table(spark, tmp_path):
+    landed = tmp_path / "grades.csv"
+    landed.write_text('name,x,y\nok,1.5,2\n"q,r",3,4\n,5,6\n\\N,\\N,7\n')
+    rows = warehouse.ingest_files(spark, "wh_test.mytable", "c1 string, c2 float, c3 float", str(landed), ",").collect()
+    assert sorted(map(tuple, rows), key=repr) == sorted(
+        [("name", None, None), ("ok", 1.5, 2.0), ('"q', None, 3.0), ("", 5.0, 6.0), (None, None, 7.0)], key=repr
+    )
