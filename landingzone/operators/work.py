@@ -18,15 +18,22 @@ _UNSAFE = re.compile(r"[^A-Za-z0-9_.=-]+")
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder, set from the warehouse if missing."""
-    root = spark.sparkContext.getCheckpointDir()
+    try:
+        context = spark.sparkContext
+    except Exception:
+        # Remote (Spark Connect) sessions expose no SparkContext; use the settings.
+        context = None
+    root = context.getCheckpointDir() if context is not None else None
     if root:
         return root.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = warehouse.rstrip("/") + "/_checkpoints"
-    spark.sparkContext.setCheckpointDir(configured)
-    return (spark.sparkContext.getCheckpointDir() or configured).rstrip("/")
+    if context is not None:
+        context.setCheckpointDir(configured)
+        return (context.getCheckpointDir() or configured).rstrip("/")
+    return configured.rstrip("/")
 
 
 def scratch_path(spark: SparkSession, *parts: str) -> str:
