@@ -147,6 +147,33 @@ def landing_audit(intake: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def uploader_activity(intake: DataFrame, files: DataFrame) -> DataFrame:
+    """Per uploading account: uploads, current ones, header-only ones, bad headers, landed lines.
+
+    Lines are counted once per ``(landing_id, line_no)``.  Line counts are
+    aggregated per upload first (partial aggregation), so only one row per
+    upload meets the upload log.
+    """
+    per_upload = (
+        intake.select(*LINE_KEY).distinct().groupBy("landing_id").agg(F.count(F.lit(1)).alias("data_lines"))
+    )
+    latest = F.row_number().over(Window.partitionBy("file_path").orderBy(F.col("landed_at").desc(), F.col("landing_id").desc()))
+    uploads = files.select(
+        "landing_id",
+        "uploaded_by",
+        (latest == 1).alias("is_current"),
+        (F.col("header_line") != F.lit(EXPECTED_HEADER)).alias("bad_header"),
+    ).join(per_upload, "landing_id", "left")
+    lines = F.coalesce(F.col("data_lines"), F.lit(0))
+    return uploads.groupBy("uploaded_by").agg(
+        F.count(F.lit(1)).alias("uploads"),
+        F.count_if(F.col("is_current")).alias("current_uploads"),
+        F.count_if(lines == 0).alias("header_only_uploads"),
+        F.count_if(F.col("bad_header")).alias("bad_headers"),
+        F.sum(lines).cast("bigint").alias("data_lines"),
+    )
+
+
 def relanding_diff(intake: DataFrame, files: DataFrame) -> DataFrame:
     """For each re-upload, lines added and removed against the previous upload of its path.
 
@@ -212,4 +239,5 @@ __all__ = [
     "landing_audit",
     "relanding_diff",
     "name_variants",
+    "uploader_activity",
 ]

@@ -99,6 +99,16 @@ def relanding_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.relanding_diff(intake, files)
 
 
+def uploader_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per uploading account: uploads, current uploads, header-only uploads, bad headers, landed lines.
+
+    Points at the accounts whose uploads need attention (empty files, headers
+    that do not match the expected column list).
+    """
+    intake, files = intake_tables(spark, data_dir)
+    return audit.uploader_activity(intake, files)
+
+
 def field_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Field names that differ only in case or surrounding whitespace."""
     return audit.name_variants(_current(spark, data_dir, columns=["Field_of_Study"]))
@@ -261,3 +271,14 @@ QUARANTINED_LINES_SQL = (
 CURRENT_RAW_LINES_SQL = (
     f"SELECT file_path, {', '.join(chr(34) + c + chr(34) for c in INTAKE_COLUMNS)} FROM ({current_lines_sql()})"
 )
+
+UPLOADER_ACTIVITY_SQL = (
+    "WITH per AS (SELECT landing_id, count(*) AS n FROM (SELECT DISTINCT landing_id, line_no FROM student_intake) "
+    "GROUP BY landing_id), "
+    "u AS (SELECT f.uploaded_by, coalesce(per.n, 0) AS n, "
+    "row_number() OVER (PARTITION BY f.file_path ORDER BY f.landed_at DESC, f.landing_id DESC) = 1 AS is_current, "
+    f"f.header_line <> '{','.join(INTAKE_COLUMNS)}' AS bad_header FROM intake_files f LEFT JOIN per USING (landing_id)) "
+    "SELECT uploaded_by, count(*) AS uploads, count(*) FILTER (WHERE is_current) AS current_uploads, "
+    "count(*) FILTER (WHERE n = 0) AS header_only_uploads, count(*) FILTER (WHERE bad_header) AS bad_headers, "
+    "CAST(sum(n) AS BIGINT) AS data_lines FROM u GROUP BY uploaded_by"
+)

@@ -25,6 +25,7 @@ CASES = [
     (intake_reports.landing_audit, intake_reports.UPLOAD_LINE_COUNTS_SQL),
     (intake_reports.relanding_diff, intake_reports.RELANDING_LINE_CHANGES_SQL),
     (intake_reports.field_name_variants, intake_reports.FIELD_SPELLINGS_SQL),
+    (intake_reports.uploader_activity, intake_reports.UPLOADER_ACTIVITY_SQL),
     (intake_reports.career_outcomes_by_field, intake_reports.CAREER_OUTCOMES_SQL),
     (intake_reports.intake_quarantine, intake_reports.QUARANTINED_LINES_SQL),
     (students.student_current_records, students.LATEST_RECORD_PER_STUDENT_SQL),
