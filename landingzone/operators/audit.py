@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landingzone.functions.casts import cast_expr, is_blank, lost_by_cast
-from landingzone.functions.intake import EXPECTED_HEADER, INTAKE_COLUMNS, LINE_KEY, MEASURE_TYPES
+from landingzone.functions.intake import EXPECTED_HEADER, INTAKE_COLUMNS, LINE_KEY, MEASURE_TYPES, normalized_name
 
 BOM = "\ufeff"  # byte-order mark some editors put before a header
 
@@ -213,8 +213,6 @@ def name_variants(records: DataFrame, name_column: str = "Field_of_Study") -> Da
     Spellings are counted first (one row per spelling), then gathered per
     normalized name, so the gathered lists hold spellings, never rows.
     """
-    from landingzone.functions.intake import normalized_name
-
     per_spelling = (
         records.where(F.col(name_column).isNotNull())
         .groupBy(name_column)

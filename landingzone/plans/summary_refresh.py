@@ -23,7 +23,6 @@ import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from landingzone.operators.current import current_uploads, distinct_lines
 from landingzone.operators.summary import (
