@@ -10,9 +10,13 @@ table.  Merging is idempotent: re-merging an upload picks the same winners,
 so a run that stops after writing and before logging is simply repeated.
 
 ``students_history`` keeps every version of each record with its validity
-period (a type-2 history).  Because uploads may land late (an older
-``landed_at`` after newer ones), a late observation can split an existing
-version, so the history is rebuilt from all observations on each run.
+period (a type-2 history).  Uploads may land late (an older ``landed_at``
+after newer ones), and a late observation can split an existing version, so
+versions are derived from the full list of observations (one per student
+and upload) rather than from the previous versions.  The observations are
+kept as a table bucketed like ``students_current``; a run adds the new
+uploads' observations and recomputes the versions of the touched buckets
+only.
 """
 
 from __future__ import annotations
@@ -24,7 +28,7 @@ from landingzone.functions.casts import cast_columns
 from landingzone.functions.intake import MEASURE_TYPES
 from landingzone.functions.sql import typed_columns_sql
 from landingzone.operators.merge import KEY, RECORD_COLUMNS, keyed_lines, latest_per_key, observations, versions
-from landingzone.operators.tables import append_rows, create_database, create_table, replace_table, stage
+from landingzone.operators.tables import append_rows, create_database, create_table, stage
 from landingzone.sources.archive import archive_database, intake_tables
 
 CURRENT_TABLE = "test.students_current"
@@ -92,10 +96,67 @@ def record_history(intake: DataFrame, files: DataFrame) -> DataFrame:
     return cast_columns(versions(obs), MEASURE_TYPES)
 
 
-def student_record_history(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
-    """Rebuild ``students_history`` (in the archive's own database) from all uploads."""
+HISTORY_COLUMNS = [KEY, "valid_from", "valid_to", "landing_id", "line_no", *RECORD_COLUMNS]
+_OBSERVATIONS_DDL = (
+    f"{KEY} string, landed_at timestamp_ntz, landing_id bigint, line_no int, "
+    + ", ".join(f"{c} string" for c in RECORD_COLUMNS)
+    + f", {BUCKET} int"
+)
+_HISTORY_DDL = (
+    f"{KEY} string, valid_from timestamp_ntz, valid_to timestamp_ntz, landing_id bigint, line_no int, "
+    + ", ".join(f"{c} {MEASURE_TYPES.get(c, 'string')}" for c in RECORD_COLUMNS)
+    + f", {BUCKET} int"
+)
+
+
+def _overwrite_buckets(df: DataFrame, table: str) -> None:
+    staged = stage(df, table)
+    staged.hint("rebalance", BUCKET).write.option("partitionOverwriteMode", "dynamic").insertInto(table, overwrite=True)
+    df.sparkSession.catalog.refreshTable(table)
+
+
+def maintain_history(
+    intake: DataFrame,
+    files: DataFrame,
+    table: str = HISTORY_TABLE,
+    observations_table: str | None = None,
+    merge_log: str | None = None,
+    buckets: int = DEFAULT_BUCKETS,
+) -> DataFrame:
+    """Add the uploads not merged before to the history; return the history table.
+
+    Re-merging an upload changes nothing: its observations are already
+    present (duplicates collapse), and versions are recomputed from the
+    observations, not appended.
+    """
+    spark = intake.sparkSession
+    observations_table = observations_table or table + "_observations"
+    merge_log = merge_log or table + "_merged"
+    create_database(spark, table.rsplit(".", 1)[0])
+    create_table(spark, table, _HISTORY_DDL, partition_by=(BUCKET,))
+    create_table(spark, observations_table, _OBSERVATIONS_DDL, partition_by=(BUCKET,))
+    create_table(spark, merge_log, "landing_id bigint, landed_at timestamp_ntz")
+
+    new = stage(files.select("landing_id", "landed_at").join(spark.table(merge_log), "landing_id", "left_anti"), merge_log + "_batch")
+    if new.limit(1).count():
+        obs_columns = [KEY, "landed_at", "landing_id", "line_no", *RECORD_COLUMNS]
+        fresh = observations(keyed_lines(intake, new)).withColumn(BUCKET, _bucket(buckets))
+        touched = fresh.select(BUCKET).distinct()
+        kept = spark.table(observations_table).join(touched, BUCKET, "left_semi")
+        all_obs = kept.select(*obs_columns, BUCKET).unionByName(fresh.select(*obs_columns, BUCKET)).distinct()
+        _overwrite_buckets(all_obs, observations_table)
+
+        touched_obs = spark.table(observations_table).join(touched, BUCKET, "left_semi")
+        history = cast_columns(versions(touched_obs.drop(BUCKET)), MEASURE_TYPES).withColumn(BUCKET, _bucket(buckets))
+        _overwrite_buckets(history.select(*HISTORY_COLUMNS, BUCKET), table)
+        append_rows(new, merge_log)
+    return spark.table(table).select(*HISTORY_COLUMNS)
+
+
+def student_record_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring ``students_history`` (in the archive's own database) up to date with all uploads."""
     intake, files = intake_tables(spark, data_dir)
-    return replace_table(record_history(intake, files), table or f"{archive_database(data_dir)}.students_history")
+    return maintain_history(intake, files, table=f"{archive_database(data_dir)}.students_history")
 
 
 # ---------------------------------------------------------------------------

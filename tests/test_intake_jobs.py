@@ -179,3 +179,18 @@ def test_preview_returns_distinct_rows_of_the_table(spark):
     assert len({r[0] for r in preview}) == len(preview)
     for r in preview:
         assert_same_rows([r], [table[r[0]]])
+
+
+def test_history_maintained_in_chunks_equals_full_rebuild(spark):
+    folder = data_dir("odd")
+    intake, files = intake_tables(spark, folder)
+    ids = sorted(r.landing_id for r in files.select("landing_id").collect())
+    names = dict(table="hist_test.history", buckets=8)
+    # Later uploads first, so the older ones arrive late and split versions.
+    students.maintain_history(intake, files.where(F.col("landing_id").isin(ids[len(ids) // 2 :])), **names)
+    students.maintain_history(intake, files.where(F.col("landing_id").isin(ids[::3])), **names)
+    chunked = students.maintain_history(intake, files, **names)
+    again = students.maintain_history(intake, files, **names)
+    expected = [tuple(r) for r in students.record_history(intake, files).collect()]
+    assert_same_rows([tuple(r) for r in chunked.collect()], expected)
+    assert_same_rows([tuple(r) for r in again.collect()], expected)
