@@ -226,7 +226,9 @@ def apply_requests(
     base = logged_total()
     mine = requests.where(F.col("target_table") == F.lit(table.short_name))
     pending = mine.join(spark.table(log_name).select("request_id"), "request_id", "left_anti")
-    outcomes = request_outcomes(pending, {table.short_name: lines}).select(
+    # Only the requested files' lines are counted and shuffled, not every landed file.
+    requested_lines = lines.join(pending.select("source_file").distinct(), "source_file", "left_semi")
+    outcomes = request_outcomes(pending, {table.short_name: requested_lines}).select(
         "request_id",
         "target_table",
         "source_file",
