@@ -109,6 +109,7 @@ def replace_table(
     name: str,
     partition_by: Sequence[str] = (),
     fmt: str = "parquet",
+    staged: bool = False,
 ) -> DataFrame:
     """Create or entirely replace a table with ``df``; return the table.
 
@@ -118,12 +119,16 @@ def replace_table(
     rebalance, so a small partition is written as one file while adaptive
     execution splits a partition value holding a large share of the rows
     over several tasks.
+
+    ``staged`` says ``df`` already reads finished files (see :func:`stage`),
+    so it is written without another staging copy.
     """
     spark = df.sparkSession
     ensure_database_of(spark, name)
-    staged = stage(df, name)
+    if not staged:
+        df = stage(df, name)
     parts = list(partition_by)
-    writer_df = staged.hint("rebalance", *parts) if parts else staged
+    writer_df = df.hint("rebalance", *parts) if parts else df
     writer = writer_df.write.mode("overwrite").format(fmt)
     if parts:
         writer = writer.partitionBy(*parts)

@@ -77,8 +77,9 @@ def intake_quarantine(
         "intake_classified",
     )
     is_bad = F.size("bad_columns") > 0
-    replace_table(typed_intake(classified.where(~is_bad).select(*LINE_KEY, *INTAKE_COLUMNS)), good_table)
-    bad = replace_table(classified.where(is_bad), quarantine_table)
+    good = typed_intake(classified.where(~is_bad).select(*LINE_KEY, *INTAKE_COLUMNS))
+    replace_table(good, good_table, staged=True)
+    bad = replace_table(classified.where(is_bad), quarantine_table, staged=True)
     return bad.select(*LINE_KEY, "bad_columns", "raw_values")
 
 
