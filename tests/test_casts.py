@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 
 from landingzone.functions.casts import cast_columns, to_float, to_int
 
+# Raw values made up for the test, junk included on purpose.
 GOLDEN = [
     ("12", 12, 12.0),
     (" 12 ", 12, 12.0),

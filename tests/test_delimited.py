@@ -9,7 +9,7 @@ from landingzone.sources.delimited import parse_lines, read_delimited
 
 THREE_COLUMNS = "c1 string, c2 float, c3 float"
 
-# Each line with the row it must give (c1, c2, c3).
+# Lines made up for the test, malformed on purpose; each with the row it must give (c1, c2, c3).
 COMMA_CASES = [
     ("name,x,y", ("name", None, None)),
     ("ok,1.5,2", ("ok", 1.5, 2.0)),

@@ -26,7 +26,7 @@ def _files(spark, rows):
 
 
 def _intake(spark, rows):
-    """Rows of (landing_id, line_no, Student_ID, Field_of_Study, Age, University_GPA, Work_Life_Balance)."""
+    """Made-up intake rows for the tests: rows of (landing_id, line_no, Student_ID, Field_of_Study, Age, University_GPA, Work_Life_Balance)."""
     full = []
     for lid, line, sid, field, age, gpa, wlb in rows:
         values = dict.fromkeys(INTAKE_COLUMNS)

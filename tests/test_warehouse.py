@@ -25,6 +25,7 @@ def _requests(spark, target: str, files: list[str]):
 
 
 def _lines(spark, files: dict[str, list[str]]):
+    """Landed lines made up for the tests, keyed by file name."""
     rows = [(f, i + 1, line) for f, lines in files.items() for i, line in enumerate(lines)]
     return spark.createDataFrame(rows, "source_file string, line_no int, line string")
 
