@@ -29,10 +29,12 @@ STREAM_TABLE = "test.grades_stream"
 def file_lines(files: DataFrame, path_column: str = "source_file") -> DataFrame:
     """Split whole-file rows (``value``) into ``(source_file, line_no, line)``.
 
-    A final line terminator does not start another line.
+    A final line terminator does not start another line, and an empty file
+    has no lines.
     """
     body = F.when(F.col("value").endswith("\n"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(F.col("value"))
-    exploded = files.select(path_column, F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"))
+    non_empty = files.where(F.length("value") > 0)
+    exploded = non_empty.select(path_column, F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"))
     return exploded.where(F.col("line").isNotNull()).select(
         F.col(path_column).alias("source_file"), (F.col("pos") + 1).cast("int").alias("line_no"), "line"
     )
