@@ -109,10 +109,12 @@ _HISTORY_DDL = (
 )
 
 
-def _overwrite_buckets(df: DataFrame, table: str) -> None:
+def _overwrite_buckets(df: DataFrame, table: str) -> DataFrame:
+    """Replace the buckets present in ``df``; return the staged copy that was written."""
     staged = stage(df, table)
     staged.hint("rebalance", BUCKET).write.option("partitionOverwriteMode", "dynamic").insertInto(table, overwrite=True)
     df.sparkSession.catalog.refreshTable(table)
+    return staged
 
 
 def maintain_history(
@@ -144,9 +146,8 @@ def maintain_history(
         touched = fresh.select(BUCKET).distinct()
         kept = spark.table(observations_table).join(touched, BUCKET, "left_semi")
         all_obs = kept.select(*obs_columns, BUCKET).unionByName(fresh.select(*obs_columns, BUCKET)).distinct()
-        _overwrite_buckets(all_obs, observations_table)
-
-        touched_obs = spark.table(observations_table).join(touched, BUCKET, "left_semi")
+        # The staged copy holds exactly the touched buckets' observations.
+        touched_obs = _overwrite_buckets(all_obs, observations_table)
         history = cast_columns(versions(touched_obs.drop(BUCKET)), MEASURE_TYPES).withColumn(BUCKET, _bucket(buckets))
         _overwrite_buckets(history.select(*HISTORY_COLUMNS, BUCKET), table)
         append_rows(new, merge_log)
