@@ -9,6 +9,7 @@ directory, which is shared storage as well.
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 from pyspark.sql import SparkSession
@@ -17,26 +18,38 @@ _UNSAFE = re.compile(r"[^A-Za-z0-9_.=-]+")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set from the warehouse if missing."""
+    """The session's checkpoint folder, stable across applications.
+
+    Spark puts RDD checkpoints in a new sub-folder per application; the jobs
+    need paths that a later run finds again (load manifests, stream state),
+    so they use the configured folder itself.  When only a runtime
+    ``setCheckpointDir`` was made, its parent is that folder; when nothing is
+    set, a folder inside the warehouse directory is used and registered.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        return configured.rstrip("/")
     try:
         context = spark.sparkContext
     except Exception:
         # Remote (Spark Connect) sessions expose no SparkContext; use the settings.
         context = None
-    root = context.getCheckpointDir() if context is not None else None
-    if root:
-        return root.rstrip("/")
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        configured = warehouse.rstrip("/") + "/_checkpoints"
+    current = context.getCheckpointDir() if context is not None else None
+    if current:
+        return current.rstrip("/").rsplit("/", 1)[0]
+    root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     if context is not None:
-        context.setCheckpointDir(configured)
-        return (context.getCheckpointDir() or configured).rstrip("/")
-    return configured.rstrip("/")
+        context.setCheckpointDir(root)
+    return root
 
 
 def scratch_path(spark: SparkSession, *parts: str) -> str:
-    """A stable path under the checkpoint folder for the given name parts."""
+    """A stable path under the checkpoint folder for the given name parts.
+
+    Paths are kept apart per warehouse, since the same table name in two
+    warehouses names two tables.
+    """
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    space = "wh_" + hashlib.sha1(warehouse.encode()).hexdigest()[:10]
     safe = [_UNSAFE.sub("_", p) for p in parts if p]
-    return "/".join([checkpoint_root(spark), "landingzone", *safe])
+    return "/".join([checkpoint_root(spark), "landingzone", space, *safe])
