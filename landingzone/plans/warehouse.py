@@ -27,17 +27,19 @@ raw lines (``source_file, line_no, line``); ``load_requests`` holds requests.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from landingzone.functions.sql import float_sql, int_sql
+from landingzone.functions.casts import is_blank, to_float
+from landingzone.functions.sql import float_sql, int_sql, strip_sql
 from landingzone.operators.tables import append_rows, create_database, create_table
 from landingzone.operators.work import scratch_path
 from landingzone.sources.archive import archive_database, read_archive
-from landingzone.sources.delimited import parse_lines, read_delimited
+from landingzone.sources.delimited import NULL_MARKER, parse_lines, read_delimited
 
 WAREHOUSE_DATABASE = "test"
 
@@ -104,6 +106,40 @@ def score_lines_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_lines(read_archive(spark, data_dir, "score_lines"), COHORT_SCORES)
 
 
+def file_quality(lines: DataFrame, sep: str = ",", n_fields: int = 7) -> DataFrame:
+    """Per landed file: lines, blank lines, short and long lines, header-like lines, failed values.
+
+    A line is blank when only characters up to U+0020 remain; short or long
+    when a non-blank line has fewer or more than ``n_fields`` fields.  Value
+    fields (2 to ``n_fields``) fail when they are neither empty nor ``\\N``
+    nor blank, yet the float rule gives NULL.  A header-like line is a
+    non-blank line whose every value field fails.  One partial/final
+    aggregation per file.
+    """
+    parts = F.split(F.col("line"), re.escape(sep), -1)
+    blank = is_blank("line")
+    size = F.size(parts)
+    failed = [
+        F.when(~is_blank(F.get(parts, k)) & (F.get(parts, k) != F.lit(NULL_MARKER)) & to_float(F.get(parts, k)).isNull(), 1)
+        .otherwise(0)
+        for k in range(1, n_fields)
+    ]
+    failed_count = sum(failed[1:], failed[0])
+    return lines.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_if(blank).alias("blank_lines"),
+        F.count_if(~blank & (size < n_fields)).alias("short_lines"),
+        F.count_if(~blank & (size > n_fields)).alias("long_lines"),
+        F.count_if(~blank & (failed_count == n_fields - 1)).alias("header_like_lines"),
+        F.sum(failed_count).cast("bigint").alias("failed_values"),
+    )
+
+
+def grade_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every landed grade file, to judge it before its load request is applied."""
+    return file_quality(read_archive(spark, data_dir, "grade_lines"), GRADES.sep, 7)
+
+
 # ---------------------------------------------------------------------------
 # Request outcomes
 # ---------------------------------------------------------------------------
@@ -374,3 +410,18 @@ SCORES_BY_PARTITION_SQL = (
     "SELECT partition_col, count(*) AS n_rows, count(c2) AS n_scores, avg(CAST(c2 AS DOUBLE)) AS avg_score, "
     f"max(c2) AS max_score FROM ({LOADED_COHORT_SCORES_SQL}) GROUP BY partition_col"
 )
+
+_FIELD_FAILS = [
+    f"CASE WHEN NOT coalesce({strip_sql(f'p[{k}]')} = '', true) AND p[{k}] <> '\\N' AND ({float_sql(f'p[{k}]')}) IS NULL "
+    "THEN 1 ELSE 0 END"
+    for k in range(2, 8)
+]
+GRADE_FILE_QUALITY_SQL = (
+    "SELECT source_file, count(*) AS n_lines, count(*) FILTER (WHERE blank) AS blank_lines, "
+    "count(*) FILTER (WHERE NOT blank AND len(p) < 7) AS short_lines, "
+    "count(*) FILTER (WHERE NOT blank AND len(p) > 7) AS long_lines, "
+    "count(*) FILTER (WHERE NOT blank AND fails = 6) AS header_like_lines, "
+    "CAST(sum(fails) AS BIGINT) AS failed_values FROM ("
+    f"SELECT source_file, p, coalesce({strip_sql('line')} = '', true) AS blank, {' + '.join(_FIELD_FAILS)} AS fails "
+    "FROM (SELECT source_file, line, string_split(line, ',') AS p FROM grade_lines)) GROUP BY source_file"
+)

@@ -31,6 +31,7 @@ CASES = [
     (students.student_current_records, students.LATEST_RECORD_PER_STUDENT_SQL),
     (students.student_record_history, students.RECORD_VERSIONS_SQL),
     (warehouse.grade_lines_scan, warehouse.GRADE_LINES_PARSED_SQL),
+    (warehouse.grade_file_quality, warehouse.GRADE_FILE_QUALITY_SQL),
     (warehouse.score_lines_scan, warehouse.SCORE_LINES_PARSED_SQL),
     (warehouse.load_request_outcomes, warehouse.REQUEST_OUTCOMES_SQL),
     (warehouse.grades_ingest, warehouse.LOADED_GRADES_SQL),
