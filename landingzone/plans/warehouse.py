@@ -140,6 +140,18 @@ def grade_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_quality(read_archive(spark, data_dir, "grade_lines"), GRADES.sep, 7)
 
 
+def cohort_year_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines per cohort year in every landed score file.
+
+    ``partition_col`` is the year each line would be loaded into; NULL
+    collects the lines whose year is missing or junk, which a load would put
+    in the default partition.  Shown before loading, it catches files that
+    would fill that partition.
+    """
+    parsed = scan_lines(read_archive(spark, data_dir, "score_lines"), COHORT_SCORES)
+    return parsed.groupBy("source_file", "partition_col").agg(F.count(F.lit(1)).alias("n_lines"))
+
+
 # ---------------------------------------------------------------------------
 # Request outcomes
 # ---------------------------------------------------------------------------
@@ -425,3 +437,8 @@ GRADE_FILE_QUALITY_SQL = (
     f"SELECT source_file, p, coalesce({strip_sql('line')} = '', true) AS blank, {' + '.join(_FIELD_FAILS)} AS fails "
     "FROM (SELECT source_file, line, string_split(line, ',') AS p FROM grade_lines)) GROUP BY source_file"
 )
+
+COHORT_YEAR_LINES_SQL = (
+    f"SELECT source_file, partition_col, count(*) AS n_lines FROM ({SCORE_LINES_PARSED_SQL}) "
+    "GROUP BY source_file, partition_col"
+)

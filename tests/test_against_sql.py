@@ -33,6 +33,7 @@ CASES = [
     (warehouse.grade_lines_scan, warehouse.GRADE_LINES_PARSED_SQL),
     (warehouse.grade_file_quality, warehouse.GRADE_FILE_QUALITY_SQL),
     (warehouse.score_lines_scan, warehouse.SCORE_LINES_PARSED_SQL),
+    (warehouse.cohort_year_distribution, warehouse.COHORT_YEAR_LINES_SQL),
     (warehouse.load_request_outcomes, warehouse.REQUEST_OUTCOMES_SQL),
     (warehouse.grades_ingest, warehouse.LOADED_GRADES_SQL),
     (warehouse.cohort_scores_ingest, warehouse.LOADED_COHORT_SCORES_SQL),
