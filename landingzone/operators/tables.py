@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from landingzone.operators.work import scratch_path
@@ -88,7 +89,7 @@ def append_rows(df: DataFrame, name: str) -> None:
     """
     spark = df.sparkSession
     table_cols = spark.table(name).columns
-    df.select(*table_cols).write.insertInto(name, overwrite=False)
+    df.select(*[F.col(quote_ident(c)) for c in table_cols]).write.insertInto(name, overwrite=False)
 
 
 def stage(df: DataFrame, name: str) -> DataFrame:
