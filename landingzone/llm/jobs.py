@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landingzone.llm import language, quality, shards
+from landingzone.llm import edits, language, quality, shards
 from landingzone.operators.work import scratch_path
 from landingzone.sources.archive import read_archive
 
@@ -23,6 +23,11 @@ def _folder(spark: SparkSession, name: str) -> str:
     return scratch_path(spark, name, uuid.uuid4().hex)
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint each document and an edited copy of it, with the likeness of both and of the next document."""
+    return edits.compare_with_edits(read_archive(spark, data_dir, "documents"), _folder(spark, "fingerprints"))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each document's language, after learning from three quarters of the documents.
 
