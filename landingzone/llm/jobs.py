@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landingzone.llm import edits, language, quality, shards
+from landingzone.llm import edits, html_text, language, quality, shards, warc
 from landingzone.operators.work import scratch_path
 from landingzone.sources.archive import read_archive
 
@@ -76,3 +76,15 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(None).cast("int").alias("grown_shard"),
         "virtual_slot",
     )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page, one block a line."""
+    return html_text.extract(read_archive(spark, data_dir, "pages"), "page_id", "url")
+
+
+def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every page, then read all records back and return what they say of their payloads."""
+    folder = _folder(spark, "warc")
+    index = warc.write_archives(warc.mark_revisits(read_archive(spark, data_dir, "pages"), folder), folder)
+    return warc.read_records(index, folder, with_payload=False)
