@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landingzone.llm import edits, html_text, language, quality, shards, warc
+from landingzone.llm import edits, html_text, language, packing, quality, shards, warc
 from landingzone.operators.work import scratch_path
 from landingzone.sources.archive import read_archive
 
@@ -88,3 +88,8 @@ def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = _folder(spark, "warc")
     index = warc.write_archives(warc.mark_revisits(read_archive(spark, data_dir, "pages"), folder), folder)
     return warc.read_records(index, folder, with_payload=False)
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents into token sequences; a row for each piece of a document."""
+    return packing.pack(read_archive(spark, data_dir, "documents"), packing.read_ranks())
