@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landingzone.llm import edits, html_text, language, packing, quality, shards, warc
+from landingzone.llm import decontaminate, edits, html_text, language, packing, quality, shards, warc
 from landingzone.operators.work import scratch_path
 from landingzone.sources.archive import read_archive
 
@@ -93,3 +93,9 @@ def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into token sequences; a row for each piece of a document."""
     return packing.pack(read_archive(spark, data_dir, "documents"), packing.read_ranks())
+
+
+def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in windows of benchmark items, and in which items."""
+    docs, benchmark = (read_archive(spark, data_dir, t) for t in ("documents", "benchmark"))
+    return decontaminate.report(decontaminate.find_passages(docs, benchmark, "doc_id"), "doc_id")
