@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landingzone.llm import decontaminate, edits, html_text, language, packing, quality, shards, warc
+from landingzone.llm import decontaminate, edits, html_text, jaccard, language, packing, quality, shards, warc
 from landingzone.operators.work import scratch_path
 from landingzone.sources.archive import read_archive
 
@@ -99,3 +99,8 @@ def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in windows of benchmark items, and in which items."""
     docs, benchmark = (read_archive(spark, data_dir, t) for t in ("documents", "benchmark"))
     return decontaminate.report(decontaminate.find_passages(docs, benchmark, "doc_id"), "doc_id")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classes of documents whose five-word shingles have a Jaccard similarity of 0.8 or more, with each one's links."""
+    return jaccard.similar_documents(read_archive(spark, data_dir, "documents"), _folder(spark, "similar"))
