@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landingzone.llm import decontaminate, edits, html_text, jaccard, language, packing, quality, shards, warc
+from landingzone.llm import decontaminate, edits, entropy, html_text, jaccard, language, packing, quality, shards, warc
 from landingzone.operators.work import scratch_path
 from landingzone.sources.archive import read_archive
 
@@ -104,3 +104,15 @@ def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classes of documents whose five-word shingles have a Jaccard similarity of 0.8 or more, with each one's links."""
     return jaccard.similar_documents(read_archive(spark, data_dir, "documents"), _folder(spark, "similar"))
+
+
+def document_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-word losses of each document under a model of clean documents and one of all documents.
+
+    The labelled clean documents are the target. Low differences mark documents that read like them.
+    """
+    docs = read_archive(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read_archive(spark, data_dir, "labels")
+    clean = labels.where("quality = 1 and toxic = 0").select("doc_id", F.lit(True).alias("target")).distinct()
+    marked = docs.join(clean, "doc_id", "left")
+    return entropy.score(marked, entropy.train(marked), "doc_id")

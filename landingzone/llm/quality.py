@@ -8,7 +8,7 @@ a part of it repeats itself, shouts or is made of symbols. Each counts once, how
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +23,7 @@ from landingzone.llm.words import mix, owners, slices, split_words, text_bytes
 BITS = 18
 PREFIX_BYTES = 5
 BATCH_BYTES = 4 << 20
-SAMPLE_ROWS = 12_000
+SAMPLE_ROWS = 10_000
 
 
 class Grader(NamedTuple):
@@ -67,7 +67,22 @@ def features(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return key >> BITS, key & ((1 << BITS) - 1)
 
 
-def fit(text: np.ndarray, feature: np.ndarray, grade: np.ndarray, decay: float = 1e-6, steps: int = 400) -> Grader:
+def _sums(row: np.ndarray, column: np.ndarray, n: int) -> tuple[Callable[[np.ndarray], np.ndarray], np.ndarray]:
+    """A function that adds up a vector's values at the columns of each row, and the number of columns by row."""
+    count = np.bincount(row, minlength=n)
+    columns, used = column[np.argsort(row, kind="stable")], np.flatnonzero(count)
+    begin = (np.cumsum(count) - count)[used]
+
+    def add(vector: np.ndarray) -> np.ndarray:
+        out = np.zeros(n)
+        if len(used):
+            out[used] = np.add.reduceat(vector[columns], begin)
+        return out
+
+    return add, count
+
+
+def fit(text: np.ndarray, feature: np.ndarray, grade: np.ndarray, decay: float = 1e-6, steps: int = 250) -> Grader:
     """Fit weights and ordered thresholds to graded texts given by their features."""
     n, top = len(grade), int(grade.max())
     size = 1 << BITS
@@ -75,10 +90,13 @@ def fit(text: np.ndarray, feature: np.ndarray, grade: np.ndarray, decay: float =
     common = np.bincount(feature, minlength=size)[feature] > n // 200
     text, feature = text[common], feature[common]
     scale = 1 / np.sqrt(max(1, len(text) / n))
+    # The same pairs by text and by feature, so that both sums run over neighbours.
+    by_text, texts = _sums(text, feature, n)
+    by_feature, _ = _sums(feature, text, size)
 
     def slope(x: np.ndarray) -> np.ndarray:
         w, cut = x[:size], x[size:]
-        z = np.bincount(text, w[feature], n) * scale
+        z = by_text(w) * scale
         edges = np.concatenate((cut[:1], cut[:1] + np.cumsum(np.exp(cut[1:]))))
         p = sigmoid(z[:, None] - edges)
         # Likelihood of a grade: the difference of neighbouring cumulative probabilities.
@@ -97,12 +115,11 @@ def fit(text: np.ndarray, feature: np.ndarray, grade: np.ndarray, decay: float =
         e = by_edge.mean(0)
         tail = np.cumsum(e[::-1])[::-1]
         return np.concatenate(
-            (np.bincount(feature, by_z[text], size) * scale / n + decay * w, tail[:1], tail[1:] * np.exp(cut[1:]))
+            (by_feature(by_z) * scale / n + decay * w, tail[:1], tail[1:] * np.exp(cut[1:]))
         )
 
     # Each weight steps by the inverse of a bound on its own curvature, so rare words learn as fast as common ones.
-    count = np.bincount(text, minlength=n)
-    bend = np.bincount(feature, count[text] * (scale * scale / 4 / n), size) + decay
+    bend = by_feature(texts * (scale * scale / 4 / n)) + decay
     x = minimise(slope, np.zeros(size + top), np.concatenate((1 / bend, np.full(top, 0.5))), steps)
     cut = x[size:]
     return Grader((x[:size] * scale).astype(np.float32), np.concatenate((cut[:1], cut[:1] + np.cumsum(np.exp(cut[1:])))))
