@@ -251,13 +251,14 @@ def similar_documents(docs: DataFrame, folder: str, least: float = LEAST) -> Dat
     first = described.where("bits is not null").dropDuplicates(["set"])
     met = kept(first.select("set", "bits", F.explode(F.array_distinct("paths")).alias("leaf")), "leaves")
     shared = kept(met.groupBy("leaf").agg(F.count("*").alias("n")).where("n > 1"), "shared")
-    candidates = _in_blocks(met.join(shared, "leaf"), "leaf", "n").select("leaf", "pair", "block", "set", "bits")
+    # Shared leaves and groups grow with the documents, so no executor gets all of them, however few they are now.
+    candidates = _in_blocks(met.join(shared.hint("merge"), "leaf"), "leaf", "n").select("leaf", "pair", "block", "set", "bits")
     stars = connected(candidates.mapInArrow(_meet(least - SLACK), "a long, b long"), f"{folder}/candidates")
 
     sizes = kept(stars.groupBy("root").agg((F.count("*") + 1).alias("n")), "sizes")
     groups = stars.select(F.col("node").alias("set"), "root").unionByName(sizes.select(F.col("root").alias("set"), "root"))
     groups = kept(groups.join(sizes, "root").join(distinct.select("set", "doc_id"), "set"), "groups")
-    texts = docs.join(groups.withColumnRenamed("doc_id", "id"), F.col("doc_id").eqNullSafe(F.col("id")))
+    texts = docs.join(groups.withColumnRenamed("doc_id", "id").hint("merge"), F.col("doc_id").eqNullSafe(F.col("id")))
     sets = texts.select("text", "set", "root", "n").mapInArrow(_gather, "set long, root long, n long, shingles binary")
     verified = _in_blocks(sets, "root", "n").select("root", "pair", "block", "set", "shingles")
     links = kept(verified.mapInArrow(_verify(least), "a long, n_links long, b long"), "links")
