@@ -33,7 +33,7 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep documents that are more likely clean than poor or abusive."""
-    grader = quality.train(jobs.graded_documents(spark, data_dir))
+    grader = jobs.train_grader(spark, data_dir)
     graded = quality.grade(docs.withColumn("__all", F.struct(*docs.columns)), grader, "__all")
     return graded.where(F.col("top_probability") >= LEAST_CLEAN).select("__all.*")
 
@@ -41,9 +41,11 @@ def good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each class of similar documents."""
     classes = jaccard.similar_documents(docs, _folder(spark))
-    heads = classes.where(F.col("doc_id").eqNullSafe(F.col("class_id"))).select(F.col("doc_id").alias("head")).distinct()
-    kept = docs.join(heads, F.col("doc_id").eqNullSafe(F.col("head")), "left_semi")
-    return kept.dropDuplicates(["doc_id", "text"])
+    # One key without nulls serves the join and the removal of repeated rows, so the texts move once.
+    key = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("__key")
+    heads = classes.where(F.col("doc_id").eqNullSafe(F.col("class_id"))).select(key).distinct()
+    kept = docs.select("*", key).join(heads.hint("merge"), "__key", "left_semi")
+    return kept.dropDuplicates(["__key", "text"]).select(*docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -39,18 +39,16 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return language.identify(docs, language.train(docs.where(~F.col("held_out"))), "doc_id", "held_out")
 
 
-def graded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents with the grade that their labels give: 0 for poor text, 1 for abuse in good text, 2 for clean text."""
-    labels = read_archive(spark, data_dir, "labels")
+def train_grader(spark: SparkSession, data_dir: str) -> quality.Grader:
+    """Learn the grades that labels give: 0 for poor text, 1 for abuse in good text, 2 for clean text."""
     grade = F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).when(F.col("quality") == 1, CLEAN_GRADE)
-    docs = read_archive(spark, data_dir, "documents").select("doc_id", "text")
-    return labels.select("doc_id", grade.alias("grade")).join(docs, "doc_id")
+    labels = read_archive(spark, data_dir, "labels").select("doc_id", grade.alias("grade"))
+    return quality.train(read_archive(spark, data_dir, "documents"), labels)
 
 
 def document_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected grade of each document, the probability that it is clean, and whether to select it."""
-    grader = quality.train(graded_documents(spark, data_dir))
-    graded = quality.grade(read_archive(spark, data_dir, "documents"), grader, "doc_id")
+    graded = quality.grade(read_archive(spark, data_dir, "documents"), train_grader(spark, data_dir), "doc_id")
     return graded.withColumn("selected", F.col("top_probability") >= 0.5)
 
 
@@ -114,5 +112,6 @@ def document_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_archive(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_archive(spark, data_dir, "labels")
     clean = labels.where("quality = 1 and toxic = 0").select("doc_id", F.lit(True).alias("target")).distinct()
-    marked = docs.join(clean, "doc_id", "left")
+    # Labels grow with the documents, so they are never sent to all executors.
+    marked = docs.join(clean.hint("merge"), "doc_id", "left")
     return entropy.score(marked, entropy.train(marked), "doc_id")

@@ -137,14 +137,15 @@ def _featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def train(graded: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Grader:
-    """Fit a grader to ``(doc_id, text, grade)``, with grades from 0 upwards.
+def train(docs: DataFrame, grades: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Grader:
+    """Fit a grader to documents ``(doc_id, text)`` and their ``(doc_id, grade)``, with grades from 0 upwards.
 
-    It learns from about ``sample_rows`` rows, chosen by a hash of their id; rows without a grade or text
-    don't count. With fewer than two grades every text gets the one that there is.
+    It learns from about ``sample_rows`` grades, chosen by a hash of their id; so few that all executors get them.
+    Rows without a grade or text don't count. With fewer than two grades every text gets 0 for the highest.
     """
-    rows = graded.where(F.col("grade").isNotNull() & F.col("text").isNotNull())
-    rows = sampled(rows, "doc_id", sample_rows).select(F.col("grade").cast("int").alias("grade"), "text")
+    chosen = sampled(grades.where(F.col("grade").isNotNull()), "doc_id", sample_rows)
+    chosen = chosen.select("doc_id", F.col("grade").cast("int").alias("grade"))
+    rows = docs.where(F.col("text").isNotNull()).select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("grade", "text")
     table = rows.mapInArrow(_featured, "grade int, features array<int>").toArrow()
     grade = table["grade"].to_numpy()
     if not len(grade) or grade.max() == 0:
