@@ -22,20 +22,27 @@ def _folder(spark: SparkSession) -> str:
     return scratch_path(spark, "corpus", uuid.uuid4().hex)
 
 
+def _carried(docs: DataFrame) -> DataFrame:
+    """The text, and all other columns as one, whose names then can't clash with those that a stage adds."""
+    return docs.select(F.struct(*[c for c in docs.columns if c != "text"]).alias("__rest"), "text")
+
+
+def _unfolded(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    return rows.select(*[F.col("text" if c == "text" else f"__rest.`{c}`").alias(c) for c in docs.columns])
+
+
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep documents in a language that can be told, and write it to ``lang``. Texts without letters go."""
     model = language.train(read_archive(spark, data_dir, "documents"))
-    names = docs.columns
-    told = language.identify(docs.withColumn("__all", F.struct(*names)), model, "__all")
-    told = told.where(F.col("lang_pred") != language.UNKNOWN)
-    return told.select(*[(F.col("lang_pred") if c == "lang" else F.col(f"__all.{c}")).alias(c) for c in names])
+    told = language.identify(_carried(docs), model, "__rest", "text").where(F.col("lang_pred") != language.UNKNOWN)
+    return _unfolded(told.withColumn("__rest", F.col("__rest").withField("lang", F.col("lang_pred"))), docs)
 
 
 def good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep documents that are more likely clean than poor or abusive."""
     grader = jobs.train_grader(spark, data_dir)
-    graded = quality.grade(docs.withColumn("__all", F.struct(*docs.columns)), grader, "__all")
-    return graded.where(F.col("top_probability") >= LEAST_CLEAN).select("__all.*")
+    graded = quality.grade(_carried(docs), grader, "__rest", "text")
+    return _unfolded(graded.where(F.col("top_probability") >= LEAST_CLEAN), docs)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

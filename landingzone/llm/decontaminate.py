@@ -20,7 +20,7 @@ from landingzone.llm.fm_index import FMIndex
 from landingzone.llm.words import Words, owners, slices, split_words, text_bytes, words_of
 
 WINDOW = 10
-SHARD_BYTES = 24 << 20
+SHARD_BYTES = 8 << 20
 BLOCK_CHARS = 4 << 20
 LOCATE_ROWS = 1 << 20
 _SPANS = "array<struct<item:long,first:int,last:int,begin:long,end:long>>"
@@ -118,7 +118,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, *keep: str) -> DataFram
 
     A span has the item, its first word and the end in words, and the same in UTF-8 bytes. The benchmark, ``(item_id, text)``,
     goes to the executors in blocks of at most BLOCK_CHARS characters (a longer item alone), one pass over the
-    documents for each, so it may have any size. A null text has no words.
+    documents for each, so it may have any size. A null text has no words, and an
+    item without an id is no item.
     """
     found = docs.select(*keep, "text", F.lit(0).cast("long").alias("n_words"), F.lit(None).cast(_SPANS).alias("spans"))
     for windows in _blocks(benchmark):
@@ -128,7 +129,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, *keep: str) -> DataFram
 
 def _blocks(benchmark: DataFrame) -> Iterator[Windows]:
     ids, texts, size = [], [], 0
-    for row in benchmark.select(F.col("item_id").cast("long"), "text").toLocalIterator():
+    for row in benchmark.select(F.col("item_id").cast("long"), "text").where("item_id is not null").toLocalIterator():
         if texts and size + len(row[1] or "") > BLOCK_CHARS:
             yield windows_of(ids, texts)
             ids, texts, size = [], [], 0

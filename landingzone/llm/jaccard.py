@@ -26,7 +26,7 @@ DEPTH = 3
 # A signature's estimate may fall this far below the similarity (over three standard deviations) and still count.
 SLACK = 0.17
 BLOCK = 512
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 _DRAW = np.random.default_rng(3)
 _FACTORS = _DRAW.integers(1, 1 << 32, TOKENS, dtype=np.uint32) | np.uint32(1)
 _SHIFTS = _DRAW.integers(0, 1 << 32, TOKENS, dtype=np.uint32)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from landingzone.llm.linear import minimise, sigmoid
 from landingzone.llm.sampling import sampled_by
-from landingzone.llm.words import slices, text_bytes
+from landingzone.llm.words import slices, text_bytes, with_text
 
 BUCKETS = 4096
 BATCH_BYTES = 1 << 20
@@ -179,14 +179,16 @@ def identify(docs: DataFrame, model: Identifier, *keep: str) -> DataFrame:
     Only the text decides. A null text, or one without letters, is ``und`` with a score of 0.
     """
 
+    sent, name = with_text(docs, keep)
+
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lang, score = np.full(len(batch), UNKNOWN, object), np.zeros(len(batch))
-            for i, j, x, has in _sliced(batch["__text"]):
+            for i, j, x, has in _sliced(batch[name]):
                 found, sure = decide(x, model)
                 lang[i:j], score[i:j] = np.where(has, found, UNKNOWN), np.where(has, sure, 0)
             columns = [batch[k] for k in keep] + [pa.array(lang, pa.string()), pa.array(np.clip(score, 0, 1))]
             yield pa.RecordBatch.from_arrays(columns, names=[*keep, "lang_pred", "score"])
 
     schema = docs.select(*keep).schema.add("lang_pred", "string").add("score", "double")
-    return docs.select(*keep, F.col("text").alias("__text")).mapInArrow(predict, schema)
+    return sent.mapInArrow(predict, schema)

@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 
 from landingzone.llm.linear import minimise, sigmoid
 from landingzone.llm.sampling import sampled
-from landingzone.llm.words import mix, owners, slices, split_words, text_bytes
+from landingzone.llm.words import mix, owners, slices, split_words, text_bytes, with_text
 
 BITS = 18
 PREFIX_BYTES = 5
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 SAMPLE_ROWS = 10_000
 
 
@@ -163,10 +163,11 @@ def grade(docs: DataFrame, grader: Grader, *keep: str) -> DataFrame:
     A null text counts as empty, and a text without words gets 0 for both.
     """
     weights, thresholds = grader
+    sent, name = with_text(docs, keep)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, bounds = text_bytes(batch["__text"])
+            data, bounds = text_bytes(batch[name])
             chance = np.zeros((len(batch), len(thresholds)))
             for i, j in slices(bounds, BATCH_BYTES):
                 part, own = data[bounds[i] : bounds[j]], bounds[i : j + 1] - bounds[i]
@@ -178,4 +179,4 @@ def grade(docs: DataFrame, grader: Grader, *keep: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, names=[*keep, "expected_grade", "top_probability"])
 
     schema = docs.select(*keep).schema.add("expected_grade", "double").add("top_probability", "double")
-    return docs.select(*keep, F.col("text").alias("__text")).mapInArrow(score, schema)
+    return sent.mapInArrow(score, schema)

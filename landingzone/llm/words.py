@@ -13,6 +13,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 SEGMENT_BYTES = 1 << 20
 _PRIME = 0x9E3779B97F4A7C15
@@ -139,3 +141,10 @@ def slices(bounds: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
         to = max(at + 1, int(np.searchsorted(bounds, bounds[at] + most, "right")) - 1)
         yield at, to
         at = to
+
+
+def with_text(docs: DataFrame, keep: tuple[str, ...]) -> tuple[DataFrame, str]:
+    """The columns ``keep`` and the text, sent once, and the name that the text has there."""
+    if "text" in keep:
+        return docs.select(*keep), "text"
+    return docs.select(*keep, F.col("text").alias("__text")), "__text"
