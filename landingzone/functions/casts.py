@@ -43,6 +43,8 @@ def to_int(c: str | Column) -> Column:
     exponents, hex, underscores, commas and anything else give NULL.
     """
     text = strip_edges(c)
+    # The built-in cast also drops a trailing U+007F, which is no part of a number.
+    text = F.when(~text.contains("\x7f"), text)
     # Plain integers take the built-in cast; only values with a point need
     # the fraction removed first, so the regular expressions run rarely.
     whole = F.regexp_replace(text, _DECIMAL_WITH_POINT, "$10$2")

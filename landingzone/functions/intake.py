@@ -56,19 +56,18 @@ MEASURE_TYPES = {
 LINE_KEY = ["landing_id", "line_no"]
 
 
-# Whitespace removed around identifiers: space, tab, line feed, vertical tab,
-# form feed, carriage return.
-WHITESPACE = " \t\n\x0b\f\r"
+# White space, by Unicode's rules, around identifiers and names.
+EDGE_WHITESPACE = r"(?U)^\s+|\s+$"
 
 
 def student_key(c: str | Column = "Student_ID") -> Column:
     """Student_ID trimmed of surrounding whitespace and upper-cased; NULL when empty."""
     col = F.col(c) if isinstance(c, str) else c
-    key = F.upper(F.btrim(col, F.lit(WHITESPACE)))
+    key = F.upper(F.regexp_replace(col, EDGE_WHITESPACE, ""))
     return F.when(key != F.lit(""), key)
 
 
 def normalized_name(c: str | Column = "Field_of_Study") -> Column:
     """A name without surrounding whitespace, lower-cased by Unicode rules."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.lower(F.regexp_replace(col, r"(?U)^\s+|\s+$", ""))
+    return F.lower(F.regexp_replace(col, EDGE_WHITESPACE, ""))

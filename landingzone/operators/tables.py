@@ -4,22 +4,25 @@ All statements go through the session catalog, so they work with the
 in-memory catalog and with a Hive metastore alike.  Data-source tables
 (Parquet by default) are used; identifiers are quoted in generated DDL.
 
-Replacing a table is staged: the new content is first computed completely
-into a staging directory under the session's checkpoint folder, and only
-then copied over the table.  A query that fails (missing input, missing
-column, bad data) therefore never touches the table.  The final copy itself
-is a single Spark write job, not an atomic swap.
+Every table names its own folder, so its files outlive a session whose catalog
+forgets it, and a later session that creates the table again finds its rows.
+
+Replacing a table writes the new content completely into a new folder, and only
+then points the table at it.  A query that fails (missing input, missing
+column, bad data) or stops therefore never touches the rows that readers see.
+The folders of earlier versions stay, for readers that still use them.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from landingzone.operators.work import scratch_path
+from landingzone.operators.work import path_exists, scratch_path
 
 
 def quote_ident(name: str) -> str:
@@ -47,6 +50,31 @@ def ensure_database_of(spark: SparkSession, table: str) -> None:
         create_database(spark, table.rsplit(".", 1)[0])
 
 
+def table_folder(spark: SparkSession, name: str) -> str:
+    """The fixed folder of a table's files, inside its database's folder."""
+    database, _, table = name.rpartition(".")
+    root = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
+    return f"{root.rstrip('/')}/{table}.files"
+
+
+def _declare(
+    spark: SparkSession, name: str, struct: T.StructType, parts: list[str], fmt: str, location: str, sep: str | None = None
+) -> None:
+    """Create a table over a folder, with the partitions that the folder holds."""
+    fields = [f for f in struct.fields if f.name not in parts] + [struct[p] for p in parts]
+    cols = ", ".join(f"{quote_ident(f.name)} {f.dataType.simpleString()}" for f in fields)
+    # An overwrite replaces the partitions that it brings and keeps all others.
+    stmt = f"CREATE TABLE {quote_table(name)} ({cols}) USING {fmt} OPTIONS (partitionOverwriteMode 'dynamic')"
+    if parts:
+        stmt += " PARTITIONED BY (" + ", ".join(quote_ident(p) for p in parts) + ")"
+    stmt += f" LOCATION {_sql_string(location)}"
+    if sep is not None:
+        stmt += f" TBLPROPERTIES ('field.delim' = {_sql_string(sep)})"
+    spark.sql(stmt)
+    if parts and path_exists(spark, location):
+        spark.sql(f"MSCK REPAIR TABLE {quote_table(name)}")
+
+
 def create_table(
     spark: SparkSession,
     name: str,
@@ -66,15 +94,8 @@ def create_table(
     missing = [p for p in parts if p not in struct.fieldNames()]
     if missing:
         raise ValueError(f"partition columns not in schema: {missing}")
-    data_fields = [f for f in struct.fields if f.name not in parts]
-    part_fields = [struct[p] for p in parts]
-    cols = ", ".join(f"{quote_ident(f.name)} {f.dataType.simpleString()}" for f in data_fields + part_fields)
-    stmt = f"CREATE TABLE IF NOT EXISTS {quote_table(name)} ({cols}) USING {fmt}"
-    if parts:
-        stmt += " PARTITIONED BY (" + ", ".join(quote_ident(p) for p in parts) + ")"
-    if sep is not None:
-        stmt += f" TBLPROPERTIES ('field.delim' = {_sql_string(sep)})"
-    spark.sql(stmt)
+    if not spark.catalog.tableExists(name):
+        _declare(spark, name, struct, parts, fmt, table_folder(spark, name), sep)
 
 
 def table_exists(spark: SparkSession, name: str) -> bool:
@@ -110,7 +131,6 @@ def replace_table(
     name: str,
     partition_by: Sequence[str] = (),
     fmt: str = "parquet",
-    staged: bool = False,
 ) -> DataFrame:
     """Create or entirely replace a table with ``df``; return the table.
 
@@ -120,21 +140,17 @@ def replace_table(
     rebalance, so a small partition is written as one file while adaptive
     execution splits a partition value holding a large share of the rows
     over several tasks.
-
-    ``staged`` says ``df`` already reads finished files (see :func:`stage`),
-    so it is written without another staging copy.
     """
     spark = df.sparkSession
     ensure_database_of(spark, name)
-    if not staged:
-        df = stage(df, name)
     parts = list(partition_by)
-    writer_df = df.hint("rebalance", *parts) if parts else df
-    writer = writer_df.write.mode("overwrite").format(fmt)
+    version = f"{table_folder(spark, name)}.{uuid.uuid4().hex}"
+    writer = (df.hint("rebalance", *parts) if parts else df).write.format(fmt)
     if parts:
         writer = writer.partitionBy(*parts)
-    writer.saveAsTable(name)
-    spark.catalog.refreshTable(name)
+    writer.save(version)
+    spark.sql(f"DROP TABLE IF EXISTS {quote_table(name)}")
+    _declare(spark, name, df.schema, parts, fmt, version)
     return spark.table(name)
 
 

@@ -53,3 +53,9 @@ def scratch_path(spark: SparkSession, *parts: str) -> str:
     space = "wh_" + hashlib.sha1(warehouse.encode()).hexdigest()[:10]
     safe = [_UNSAFE.sub("_", p) for p in parts if p]
     return "/".join([checkpoint_root(spark), "landingzone", space, *safe])
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in the file system that its path names."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(jvm_path)

@@ -18,7 +18,7 @@ from landingzone.operators import audit
 from landingzone.operators.current import current_lines
 from landingzone.operators.tables import replace_table, stage
 from landingzone.operators.work import scratch_path
-from landingzone.sources.archive import intake_tables, read_archive
+from landingzone.sources.archive import archive_database, intake_tables, read_archive
 from landingzone.sources.csv import land_csv, read_landed_csv
 
 SNAPSHOT_TABLE = "test.intake_snapshot"
@@ -78,8 +78,8 @@ def intake_quarantine(
     )
     is_bad = F.size("bad_columns") > 0
     good = typed_intake(classified.where(~is_bad).select(*LINE_KEY, *INTAKE_COLUMNS))
-    replace_table(good, good_table, staged=True)
-    bad = replace_table(classified.where(is_bad), quarantine_table, staged=True)
+    replace_table(good, good_table)
+    bad = replace_table(classified.where(is_bad), quarantine_table)
     return bad.select(*LINE_KEY, "bad_columns", "raw_values")
 
 
@@ -121,7 +121,7 @@ def intake_csv_roundtrip(spark: SparkSession, data_dir: str, landing_dir: str |
     The landing folder (default: under the session's checkpoint folder) is
     replaced on every run.
     """
-    target = landing_dir or scratch_path(spark, "landing", "intake")
+    target = landing_dir or scratch_path(spark, "landing", archive_database(data_dir), "intake")
     current = _current(spark, data_dir, with_upload=True).select("file_path", *INTAKE_COLUMNS)
     land_csv(current, target, file_column="file_path")
     back = read_landed_csv(spark, target, INTAKE_COLUMNS, "file_path")

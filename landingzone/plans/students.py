@@ -74,7 +74,7 @@ def merge_uploads(
     merged = latest_per_key(existing.unionByName(batch.select(*CURRENT_COLUMNS, BUCKET)))
     staged = stage(merged.select(*CURRENT_COLUMNS, BUCKET), table)
     # Only the touched buckets are replaced; each is written by as few tasks as its size needs.
-    staged.hint("rebalance", BUCKET).write.option("partitionOverwriteMode", "dynamic").insertInto(table, overwrite=True)
+    staged.hint("rebalance", BUCKET).write.insertInto(table, overwrite=True)
     append_rows(new, merge_log)
     spark.catalog.refreshTable(table)
     return spark.table(table).select(*CURRENT_COLUMNS)
@@ -112,7 +112,7 @@ _HISTORY_DDL = (
 def _overwrite_buckets(df: DataFrame, table: str) -> DataFrame:
     """Replace the buckets present in ``df``; return the staged copy that was written."""
     staged = stage(df, table)
-    staged.hint("rebalance", BUCKET).write.option("partitionOverwriteMode", "dynamic").insertInto(table, overwrite=True)
+    staged.hint("rebalance", BUCKET).write.insertInto(table, overwrite=True)
     df.sparkSession.catalog.refreshTable(table)
     return staged
 

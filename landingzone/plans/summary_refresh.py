@@ -19,6 +19,7 @@ Two ways, with different costs:
 
 from __future__ import annotations
 
+import logging
 import time
 from collections.abc import Callable
 
@@ -26,7 +27,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from landingzone.operators.current import current_uploads, distinct_lines
 from landingzone.operators.summary import (
-    PARTIAL_COLUMNS,
     PARTITION_COLUMN,
     SUMMARY_INPUT_TYPES,
     SUMMARY_KEY,
@@ -60,13 +60,16 @@ def run_every(job: Callable[[], object], every_seconds: float = 60.0, runs: int
     """Run ``job`` every ``every_seconds`` (``runs`` times, or until interrupted).
 
     Runs are sequential in the calling thread, so two runs never overlap and
-    there is one writer at a time.  A run that raises stops the schedule; the
-    table it was replacing is untouched because replacement is staged.
+    there is one writer at a time.  A run that raises is reported, and the
+    next one starts on time; the table it was replacing is untouched.
     """
     done = 0
     while runs is None or done < runs:
         started = time.monotonic()
-        job()
+        try:
+            job()
+        except Exception:
+            logging.getLogger(__name__).exception("a scheduled run failed")
         done += 1
         if runs is not None and done >= runs:
             break
@@ -96,31 +99,20 @@ def incremental_summary(
         files.select("landing_id", "file_path", "landed_at").join(processed.select("landing_id"), "landing_id", "left_anti"),
         processed_log + "_batch",
     )
-    if new.limit(1).count() == 0 and spark.catalog.tableExists(table):
-        return spark.table(table)
-
-    # The current upload of each path touched by the new uploads.
-    touched_paths = new.select("file_path").distinct()
-    candidates = processed.join(touched_paths, "file_path", "left_semi").unionByName(new)
-    winners = current_uploads(candidates)
-    new_winners = winners.join(new.select("landing_id"), "landing_id", "left_semi")
-
-    lines = distinct_lines(
-        intake.join(new_winners.select("landing_id"), "landing_id", "left_semi"), [SUMMARY_KEY, *SUMMARY_INPUT_TYPES]
-    ).join(new_winners, "landing_id")
-    fresh = student_partials(lines, keys=("file_path", "landing_id", "landed_at", SUMMARY_KEY))
-
-    # Paths whose current upload changed lose their old partials.
-    changed_paths = new_winners.select("file_path")
-    kept = spark.table(partials_table).join(changed_paths, "file_path", "left_anti")
-    columns = ["file_path", "landing_id", "landed_at", SUMMARY_KEY, *PARTIAL_COLUMNS]
-    state = stage(kept.select(*columns).unionByName(fresh.select(*columns)), partials_table)
-    state.write.mode("overwrite").insertInto(partials_table)
-    append_rows(new, processed_log)
-    spark.catalog.refreshTable(partials_table)
-
-    summary = finish_partials(spark.table(partials_table))
-    return replace_table(summary, table, partition_by=(PARTITION_COLUMN,))
+    if new.limit(1).count():
+        lines = distinct_lines(
+            intake.join(new.select("landing_id"), "landing_id", "left_semi"), [SUMMARY_KEY, *SUMMARY_INPUT_TYPES]
+        ).join(new, "landing_id")
+        fresh = student_partials(lines, keys=("file_path", "landing_id", "landed_at", SUMMARY_KEY))
+        append_rows(fresh, partials_table)
+        append_rows(new, processed_log)
+        for name in (partials_table, processed_log):
+            spark.catalog.refreshTable(name)
+
+    # A run that stopped before it logged its uploads left partials that the next run wrote again.
+    current = current_uploads(spark.table(processed_log).dropDuplicates(["landing_id"])).select("landing_id")
+    partials = spark.table(partials_table).join(current, "landing_id", "left_semi").dropDuplicates(["landing_id", SUMMARY_KEY])
+    return replace_table(finish_partials(partials), table, partition_by=(PARTITION_COLUMN,))
 
 
 def student_summary_incremental(spark: SparkSession, data_dir: str) -> DataFrame:

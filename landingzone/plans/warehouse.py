@@ -82,6 +82,10 @@ LOG_SCHEMA = (
 )
 
 
+# The partition column that holds the load request of a row.
+REQUEST = "load_request"
+
+
 def log_table_for(table: DelimitedTable) -> str:
     return f"{table.name}_load_log"
 
@@ -203,12 +207,24 @@ def load_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ensure_table(spark: SparkSession, table: DelimitedTable) -> None:
-    """Create database, table and load log if missing; existing definitions are kept."""
+    """Create database, table and load log if missing; existing definitions are kept.
+
+    The rows of each load request are partitions of their own, so a request
+    that is applied again replaces its rows instead of adding them.
+    """
     create_database(spark, table.name.rsplit(".", 1)[0])
-    create_table(spark, table.name, table.schema, partition_by=table.partition_by, sep=table.sep)
+    create_table(
+        spark, table.name, f"{table.schema}, {REQUEST} bigint", partition_by=(*table.partition_by, REQUEST), sep=table.sep
+    )
     create_table(spark, log_table_for(table), LOG_SCHEMA)
 
 
+def loaded_rows(spark: SparkSession, table: DelimitedTable) -> DataFrame:
+    """All rows of the table, without the request that brought them."""
+    spark.catalog.refreshTable(table.name)
+    return spark.table(table.name).drop(REQUEST)
+
+
 def _read_manifest(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.schema(LOG_SCHEMA).parquet(path)
@@ -216,28 +232,19 @@ def _read_manifest(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def _append_batch(table: DelimitedTable, outcomes: DataFrame, lines: DataFrame) -> None:
-    """Append one copy of each loaded file's lines per request naming it."""
-    loaded = outcomes.where(F.col("status") == F.lit("loaded")).select("request_id", "source_file")
-    rows = lines.join(loaded, "source_file", "inner")
-    append_rows(parse_lines(rows, table.schema, table.sep), table.name)
-
+def _load_batch(table: DelimitedTable, outcomes: DataFrame, lines: DataFrame) -> None:
+    """Write one copy of each loaded file's lines per request naming it."""
+    loaded = outcomes.where(F.col("status") == F.lit("loaded")).select(F.col("request_id").alias(REQUEST), "source_file")
+    rows = parse_lines(lines.join(loaded, "source_file"), table.schema, table.sep, keep=(REQUEST,))
+    parts = [*table.partition_by, REQUEST]
+    columns = [c for c in rows.columns if c not in parts] + parts
+    rows.select(*columns).hint("rebalance", *parts).write.insertInto(table.name, overwrite=True)
 
-def _commit_batch(spark: SparkSession, table: DelimitedTable, batch: DataFrame, lines: DataFrame, base: int) -> None:
-    """Append a batch unless the table already holds it, then log it.
 
-    ``base`` is the row count the log accounts for.  A table holding exactly
-    ``base`` plus the batch's rows already received the append (the run that
-    made it stopped before logging), so only the log entries are written.
-    """
+def _commit_batch(spark: SparkSession, table: DelimitedTable, batch: DataFrame, lines: DataFrame) -> None:
+    """Load a batch, then log it. A run that stops in between loads the same partitions again."""
     log_name = log_table_for(table)
-    batch_rows = batch.agg(F.coalesce(F.sum("rows_added"), F.lit(0))).first()[0]
-    current = spark.table(table.name).count()
-    if current == base:
-        if batch_rows:
-            _append_batch(table, batch, lines)
-    elif current != base + batch_rows:
-        raise RuntimeError(f"{table.name} holds {current} rows but its load log accounts for {base}; refusing to load")
+    _load_batch(table, batch, lines)
     append_rows(batch, log_name)
     spark.catalog.refreshTable(table.name)
     spark.catalog.refreshTable(log_name)
@@ -269,7 +276,7 @@ def apply_requests(
     if manifest is not None:
         unlogged = manifest.join(spark.table(log_name).select("request_id"), "request_id", "left_anti")
         if unlogged.limit(1).count():
-            _commit_batch(spark, table, unlogged, lines, logged_total())
+            _commit_batch(spark, table, unlogged, lines)
 
     base = logged_total()
     mine = requests.where(F.col("target_table") == F.lit(table.short_name))
@@ -288,7 +295,7 @@ def apply_requests(
     outcomes.write.mode("overwrite").parquet(manifest_path)
     batch = spark.read.schema(LOG_SCHEMA).parquet(manifest_path)
     if batch.limit(1).count():
-        _commit_batch(spark, table, batch, lines, base)
+        _commit_batch(spark, table, batch, lines)
     return spark.table(log_name)
 
 
@@ -302,8 +309,7 @@ def _ingest(spark: SparkSession, data_dir: str, table: DelimitedTable) -> DataFr
     requests = read_archive(spark, data_dir, "load_requests")
     lines = read_archive(spark, data_dir, table.lines_table)
     apply_requests(spark, table, requests, lines)
-    spark.catalog.refreshTable(table.name)
-    return spark.table(table.name)
+    return loaded_rows(spark, table)
 
 
 def grades_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,5 +34,7 @@ def archive_database(data_dir: str, prefix: str = "lz") -> str:
     ids, which are unique only within one archive.  Giving every archive its
     own database keeps one archive's state from ever being read as another's.
     """
-    digest = hashlib.sha1(os.path.abspath(data_dir.rstrip("/")).encode()).hexdigest()[:12]
+    folder = data_dir.rstrip("/")
+    # An address such as hdfs://... is complete; only a local path depends on the working folder.
+    digest = hashlib.sha1((folder if "://" in folder else os.path.abspath(folder)).encode()).hexdigest()[:12]
     return f"{prefix}_{digest}"

@@ -7,10 +7,9 @@ table's delimited-line rule.  Each micro-batch is appended to the table
 together with ``source_file`` and ``line_no``.
 
 Exactly-once: the stream's checkpoint records which files each micro-batch
-took; a replayed micro-batch is recognized by its id in a small batch log
-written after the append, and a batch whose rows are already present (the
-append finished, the log write did not) is detected by the row count its
-rows add.  After a restart no file is appended twice or skipped.
+took, and a micro-batch's rows are a partition of their own.  A replayed
+micro-batch replaces its partition, so after a restart no file is appended
+twice or skipped.
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from landingzone.operators.tables import append_rows, create_database, create_table
+from landingzone.operators.tables import create_database, create_table
 from landingzone.sources.delimited import split_line
 
 GRADES_SCHEMA = "c1 string, c2 float, c3 float, c4 float, c5 float, c6 float, c7 float"
@@ -56,25 +55,11 @@ def read_grade_file_stream(spark: SparkSession, landing_dir: str, max_files_per_
     return reader.load(landing_dir)
 
 
-def _append_batch(batch: DataFrame, batch_id: int, table: str, log_table: str) -> None:
-    spark = batch.sparkSession
-    if spark.table(log_table).where(F.col("batch_id") == F.lit(batch_id)).limit(1).count():
-        return
-    rows = parse_grade_lines(file_lines(batch)).cache()
-    try:
-        n_rows = rows.count()
-        before = spark.table(log_table).agg(F.coalesce(F.sum("n_rows"), F.lit(0))).first()[0]
-        current = spark.table(table).count()
-        if current == before:
-            append_rows(rows, table)
-        elif current != before + n_rows:
-            raise RuntimeError(f"{table} holds {current} rows but its batch log accounts for {before}")
-        log = spark.createDataFrame([(batch_id, n_rows)], "batch_id bigint, n_rows bigint")
-        append_rows(log, log_table)
-        spark.catalog.refreshTable(table)
-        spark.catalog.refreshTable(log_table)
-    finally:
-        rows.unpersist()
+def write_batch(batch: DataFrame, batch_id: int, table: str) -> None:
+    """Write a micro-batch as the partition ``batch_id`` of ``table``."""
+    rows = parse_grade_lines(file_lines(batch)).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    rows.write.insertInto(table, overwrite=True)
+    batch.sparkSession.catalog.refreshTable(table)
 
 
 def start_grades_stream(
@@ -87,14 +72,12 @@ def start_grades_stream(
 ) -> StreamingQuery:
     """Start appending landed grade files to ``table``; the caller owns the query."""
     create_database(spark, table.rsplit(".", 1)[0])
-    create_table(spark, table, f"source_file string, line_no int, {GRADES_SCHEMA}")
-    log_table = table + "_batches"
-    create_table(spark, log_table, "batch_id bigint, n_rows bigint")
+    create_table(spark, table, f"source_file string, line_no int, {GRADES_SCHEMA}, batch_id bigint", partition_by=("batch_id",))
     stream = read_grade_file_stream(spark, landing_dir, max_files_per_trigger)
     writer = (
         stream.writeStream.queryName(f"grades_stream_{table.replace('.', '_')}")
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(lambda df, batch_id: _append_batch(df, batch_id, table, log_table))
+        .foreachBatch(lambda df, batch_id: write_batch(df, batch_id, table))
     )
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.start()

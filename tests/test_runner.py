@@ -15,7 +15,7 @@ def test_run_every_runs_sequentially_the_given_number_of_times():
     assert calls == [0, 1, 2]
 
 
-def test_run_every_stops_on_a_failing_run():
+def test_run_every_goes_on_after_a_failing_run():
     calls = []
 
     def job():
@@ -23,9 +23,8 @@ def test_run_every_stops_on_a_failing_run():
         if len(calls) == 2:
             raise RuntimeError("input missing")
 
-    with pytest.raises(RuntimeError):
-        run_every(job, every_seconds=0.0, runs=5)
-    assert len(calls) == 2
+    run_every(job, every_seconds=0, runs=3)
+    assert len(calls) == 3
 
 
 def test_find_job_by_name():

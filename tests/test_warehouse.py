@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pytest
-
 from landingzone.plans import warehouse
 from landingzone.plans.warehouse import DelimitedTable, apply_requests, request_outcomes
 
@@ -66,7 +64,7 @@ def test_resume_after_stop_between_append_and_log(spark):
     warehouse.ensure_table(spark, t)
     # Simulate a run that appended its batch and stopped before logging it.
     outcomes = request_outcomes(reqs, {t.short_name: lines})
-    warehouse._append_batch(t, outcomes, lines)
+    warehouse._load_batch(t, outcomes, lines)
     spark.catalog.refreshTable(t.name)
     assert spark.table(t.name).count() == 2
     from landingzone.operators.work import scratch_path
@@ -77,13 +75,13 @@ def test_resume_after_stop_between_append_and_log(spark):
     assert spark.table(warehouse.log_table_for(t)).count() == 1
 
 
-def test_table_modified_outside_the_log_is_refused(spark):
+def test_stray_rows_neither_stop_nor_hide_a_load(spark):
     t = _table("grades_d")
     lines = _lines(spark, {"a.csv": ["x,1"]})
     warehouse.ensure_table(spark, t)
-    spark.sql(f"INSERT INTO {t.name} VALUES ('stray', 1.0), ('stray', 2.0), ('stray', 3.0)")
-    with pytest.raises(RuntimeError):
-        apply_requests(spark, t, _requests(spark, t.short_name, ["a.csv"]), lines)
+    spark.sql(f"INSERT INTO {t.name} VALUES ('stray', 1.0, NULL)")
+    apply_requests(spark, t, _requests(spark, t.short_name, ["a.csv"]), lines)
+    assert sorted(r.c1 for r in warehouse.loaded_rows(spark, t).collect()) == ["stray", "x"]
 
 
 def test_partitions_come_from_the_data(spark):
@@ -91,7 +89,7 @@ def test_partitions_come_from_the_data(spark):
     lines = _lines(spark, {"s.tsv": ["a\t1.5\t1", "b\t2.5\t2", "c,d\tbad\t2", "e\t4"]})
     reqs = _requests(spark, t.short_name, ["s.tsv", "s.tsv"])
     apply_requests(spark, t, reqs, lines)
-    table = spark.table(t.name)
+    table = warehouse.loaded_rows(spark, t)
     assert table.columns == ["c1", "c2", "partition_col"]
     assert table.count() == 8
     parts = sorted((r.partition_col for r in table.select("partition_col").distinct().collect()), key=repr)
@@ -101,7 +99,7 @@ def test_partitions_come_from_the_data(spark):
 def test_create_table_keeps_existing_definition(spark):
     t = _table("grades_e")
     warehouse.ensure_table(spark, t)
-    spark.sql(f"INSERT INTO {t.name} VALUES ('kept', 1.0)")
+    spark.sql(f"INSERT INTO {t.name} VALUES ('kept', 1.0, 7)")
     warehouse.ensure_table(spark, t)
     assert spark.table(t.name).count() == 1
 
