@@ -57,10 +57,9 @@ def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages of the benchmark out of the documents; ``n_chars`` follows."""
-    rest = [c for c in docs.columns if c != "text"]
-    found = decontaminate.find_passages(docs, read_archive(spark, data_dir, "benchmark"), *rest)
-    cleaned = decontaminate.remove_passages(found, *rest)
-    return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    cleaned = decontaminate.remove_passages(_carried(docs), read_archive(spark, data_dir, "benchmark"), "__rest")
+    cleaned = _unfolded(cleaned, docs)
+    return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -8,11 +8,12 @@ A window consists of benchmark words only, so the index leaves out runs of other
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,13 +21,16 @@ from landingzone.llm.fm_index import FMIndex
 from landingzone.llm.words import Words, owners, slices, split_words, text_bytes, words_of
 
 WINDOW = 10
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 2 << 20
 BLOCK_CHARS = 4 << 20
 LOCATE_ROWS = 1 << 20
 _SPANS = "array<struct<item:long,first:int,last:int,begin:long,end:long>>"
 _SPAN = pa.struct([("item", pa.int64()), ("first", pa.int32()), ("last", pa.int32()), ("begin", pa.int64()), ("end", pa.int64())])
 
 
+Search = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+
 class Windows(NamedTuple):
     """Distinct windows as rows of symbols; ``items[bounds[i]:bounds[i + 1]]`` are the items with window ``i``."""
 
@@ -121,10 +125,17 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, *keep: str) -> DataFram
     documents for each, so it may have any size. A null text has no words, and an
     item without an id is no item.
     """
+    found, search = _passes(docs, benchmark, keep)
+    return found.mapInArrow(search, found.schema)
+
+
+def _passes(docs: DataFrame, benchmark: DataFrame, keep: tuple[str, ...]) -> tuple[DataFrame, Search]:
+    """The documents searched for all blocks of the benchmark but one, and the search for that one."""
     found = docs.select(*keep, "text", F.lit(0).cast("long").alias("n_words"), F.lit(None).cast(_SPANS).alias("spans"))
-    for windows in _blocks(benchmark):
-        found = found.mapInArrow(_finder(windows, [*keep, "text"]), found.schema)
-    return found
+    last, *others = (_finder(windows, [*keep, "text"]) for windows in _blocks(benchmark))
+    for search in others:
+        found = found.mapInArrow(search, found.schema)
+    return found, last
 
 
 def _blocks(benchmark: DataFrame) -> Iterator[Windows]:
@@ -137,7 +148,7 @@ def _blocks(benchmark: DataFrame) -> Iterator[Windows]:
     yield windows_of(ids, texts)
 
 
-def _finder(windows: Windows, keep: list[str]):
+def _finder(windows: Windows, keep: list[str]) -> Search:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, bounds = text_bytes(batch["text"])
@@ -193,12 +204,16 @@ def report(found: DataFrame, *keep: str) -> DataFrame:
     return thin.mapInArrow(count, schema).withColumn("contaminated", F.col("n_hit") > 0)
 
 
-def remove_passages(found: DataFrame, *keep: str) -> DataFrame:
-    """The columns ``keep`` and ``text`` without the passages; a text without any stays as it is."""
+def remove_passages(docs: DataFrame, benchmark: DataFrame, *keep: str) -> DataFrame:
+    """The columns ``keep`` and ``text`` of each document without its benchmark passages; a text without any stays as it is.
+
+    The last search and the removal share one Python process, so a task holds each text once.
+    """
+    found, search = _passes(docs, benchmark, keep)
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hit = np.flatnonzero(batch["n"].to_numpy())
+        for batch in search(batches):
+            hit = np.flatnonzero(pc.list_value_length(batch["spans"]).to_numpy(zero_copy_only=False))
             text = batch["text"]
             if len(hit):
                 texts = text.to_pylist()
@@ -211,5 +226,4 @@ def remove_passages(found: DataFrame, *keep: str) -> DataFrame:
                 text = pa.array(texts, pa.string())
             yield pa.RecordBatch.from_arrays([*[batch[k] for k in keep], text], names=[*keep, "text"])
 
-    listed = found.select(*keep, "text", "spans", F.greatest(F.size("spans"), F.lit(0)).alias("n"))
-    return listed.mapInArrow(clean, found.select(*keep, "text").schema)
+    return found.mapInArrow(clean, found.select(*keep, "text").schema)

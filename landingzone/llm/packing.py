@@ -44,7 +44,10 @@ def read_ranks(path: str | None = None) -> bytes:
 
 
 def cut(docs: DataFrame, ranks: bytes, capacity: int = CAPACITY, with_ids: bool = False) -> DataFrame:
-    """Token pieces of at most ``capacity`` of each document. Null text is empty and has only the end id."""
+    """Token pieces of at most ``capacity`` of each document. Null text is empty and has only the end id.
+
+    The name of a special token in a text is ordinary text.
+    """
     schema = PIECE + (", ids array<int>" if with_ids else "")
     names = [part.split()[0] for part in schema.split(", ")]
     kinds = [pa.int64()] * 5 + [pa.list_(pa.int32())]

@@ -51,10 +51,19 @@ def test_passages_are_found_and_cut(spark, docs):
     found = decontaminate.find_passages(docs, benchmark, "doc_id")
     report = {r.doc_id: (r.n_words, r.n_hit, r.contaminated) for r in decontaminate.report(found, "doc_id").collect()}
     assert report[1] == (60, 3, True) and report[5] == (0, 0, False)
-    cleaned = {r.doc_id: r.text for r in decontaminate.remove_passages(found, "doc_id").collect()}
+    cleaned = {r.doc_id: r.text for r in decontaminate.remove_passages(docs, benchmark, "doc_id").collect()}
     assert cleaned[1] == LONG.replace("w5 w6 w7", "", 1) and cleaned[5] is None and cleaned[4] == "!!!"
 
 
+def test_a_benchmark_in_blocks_gives_the_same(spark, docs, monkeypatch):
+    monkeypatch.setattr(decontaminate, "BLOCK_CHARS", 1)
+    benchmark = spark.createDataFrame([(1, "w5 w6 w7"), (2, "w7 w8"), (3, "w20")], "item_id long, text string")
+    report = decontaminate.report(decontaminate.find_passages(docs, benchmark, "doc_id"), "doc_id")
+    assert {(r.n_hit, r.n_items) for r in report.where("doc_id = 1").collect()} == {(5, 3)}
+    cleaned = {r.doc_id: r.text for r in decontaminate.remove_passages(docs, benchmark, "doc_id").collect()}
+    assert cleaned[1].split() == [w for w in LONG.split() if w not in ("w5", "w6", "w7", "w8", "w20")]
+
+
 def test_rebalancing_only_fills_the_new_shard(spark):
     held = spark.range(200).selectExpr("cast(id AS int) AS virtual_slot", "1L AS rows", "100 + id % 7 AS bytes")
     old = shards.balance(held, 4).cache()
