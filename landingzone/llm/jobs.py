@@ -113,5 +113,5 @@ def document_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_archive(spark, data_dir, "labels")
     clean = labels.where("quality = 1 and toxic = 0").select("doc_id", F.lit(True).alias("target")).distinct()
     # Labels grow with the documents, so they are never sent to all executors.
-    marked = docs.join(clean.hint("merge"), "doc_id", "left")
-    return entropy.score(marked, entropy.train(marked), "doc_id")
+    marked = docs.join(clean.hint("shuffle_hash"), "doc_id", "left")
+    return entropy.score(marked, _folder(spark, "losses"), "doc_id")

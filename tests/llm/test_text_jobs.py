@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import os
+from collections import Counter
 
+import numpy as np
 import pytest
 
 from landingzone.llm import decontaminate, edits, entropy, jaccard, language, packing, quality, shards, warc
@@ -40,12 +43,40 @@ def test_every_row_gets_a_result(docs, tmp_path):
         grader = quality.train(some, some.selectExpr("doc_id", "doc_id % 3 AS grade").distinct())
         assert quality.grade(some, grader, "doc_id").count() == n
         marked = some.selectExpr("doc_id", "text", "doc_id = 1 AS target")
-        assert entropy.score(marked, entropy.train(marked), "doc_id").count() == n
+        assert entropy.score(marked, f"file://{tmp_path}/losses-{n}", "doc_id").count() == n
         pieces = packing.pack(some, packing.read_ranks(), with_ids=True)
         assert pieces.where("start = 0").count() == n
         assert {len(r.ids) for r in packing.sequences(pieces).collect()} <= {packing.CAPACITY}
 
 
+def test_losses_count_every_word_and_pair_for_itself(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(entropy, "CHUNK_BYTES", 1 << 20)
+    draw = np.random.default_rng(6)
+    texts = [" ".join(f"v{w}" for w in draw.integers(0, 400_000, 20_000)) for _ in range(40)] + ["v1 v2 v1", None]
+    rows = [(i, text, i % 3 == 0) for i, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, target boolean").repartition(3)
+    found = {r.doc_id: r for r in entropy.score(docs, f"file://{tmp_path}/losses", "doc_id").collect()}
+    split = [(text or "").split() for text in texts]
+    pairs = [list(zip(["", *words], words, strict=False)) for words in split]
+    distinct = len({w for words in split for w in words})
+    for name, learnt in (("background_loss", range(len(texts))), ("target_loss", range(0, len(texts), 3))):
+        single, first, both = (Counter() for _ in range(3))
+        for i in learnt:
+            single.update(split[i])
+            first.update(a for a, _ in pairs[i])
+            both.update(pairs[i])
+        for i in (0, 1, 40):
+            own = [Counter(x) if i in learnt else Counter() for x in (split[i], [a for a, _ in pairs[i]], pairs[i])]
+            total, loss = single.total() - own[0].total(), 0.0
+            for a, b in pairs[i]:
+                seen = first[a] - own[1][a]
+                share = entropy.PAIR_SHARE * seen / (seen + 5)
+                word = (single[b] - own[0][b] + 0.5) / (total + 0.5 * distinct)
+                loss -= math.log((1 - share) * word + share * (both[a, b] - own[2][a, b]) / max(seen, 1))
+            assert found[i][name] == pytest.approx(loss / len(split[i]))
+    assert found[41].n_words == found[41].difference == 0
+
+
 def test_passages_are_found_and_cut(spark, docs):
     benchmark = spark.createDataFrame([(1, "w5 W6, w7"), (2, None), (None, "w1")], "item_id long, text string")
     found = decontaminate.find_passages(docs, benchmark, "doc_id")
