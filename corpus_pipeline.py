@@ -15,8 +15,6 @@ from landingzone.llm import decontaminate, jaccard, jobs, language, packing, qua
 from landingzone.operators.work import scratch_path
 from landingzone.sources.archive import read_archive
 
-LEAST_CLEAN = 0.5
-
 
 def _folder(spark: SparkSession) -> str:
     return scratch_path(spark, "corpus", uuid.uuid4().hex)
@@ -39,10 +37,10 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents that are more likely clean than poor or abusive."""
+    """Keep documents that are clean rather than poor or abusive, by the cutoff of their language."""
     grader = jobs.train_grader(spark, data_dir)
     graded = quality.grade(_carried(docs), grader, "__rest", "text")
-    return _unfolded(graded.where(F.col("top_probability") >= LEAST_CLEAN), docs)
+    return _unfolded(graded.where(grader.selects(F.col("__rest.lang"))), docs)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -43,13 +43,14 @@ def train_grader(spark: SparkSession, data_dir: str) -> quality.Grader:
     """Learn the grades that labels give: 0 for poor text, 1 for abuse in good text, 2 for clean text."""
     grade = F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).when(F.col("quality") == 1, CLEAN_GRADE)
     labels = read_archive(spark, data_dir, "labels").select("doc_id", grade.alias("grade"))
-    return quality.train(read_archive(spark, data_dir, "documents"), labels)
+    return quality.train(read_archive(spark, data_dir, "documents"), labels, "lang")
 
 
 def document_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected grade of each document, the probability that it is clean, and whether to select it."""
-    graded = quality.grade(read_archive(spark, data_dir, "documents"), train_grader(spark, data_dir), "doc_id")
-    return graded.withColumn("selected", F.col("top_probability") >= 0.5)
+    grader = train_grader(spark, data_dir)
+    graded = quality.grade(read_archive(spark, data_dir, "documents"), grader, "doc_id", "lang")
+    return graded.withColumn("selected", grader.selects(F.col("lang"))).drop("lang")
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

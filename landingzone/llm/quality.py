@@ -2,8 +2,11 @@
 
 One weight for each hashed feature and one threshold for each grade above the lowest:
 ``P(grade > k) = sigmoid(weights . features - threshold_k)`` with growing thresholds.
-The features of a text are the words that occur in it, the beginnings of its words, and how large
-a part of it repeats itself, shouts or is made of symbols. Each counts once, however long the text is.
+The features of a text are the words that occur in it, the beginnings of its words, how large a part of
+its words begins alike, and how large a part of it repeats itself, shouts or is made of symbols.
+
+The texts to learn from are drawn by grade, since abuse is rare. Labels that were held out from the fit then
+set, for each language, the probability from which a text is selected.
 """
 
 from __future__ import annotations
@@ -13,22 +16,38 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landingzone.llm.linear import minimise, sigmoid
-from landingzone.llm.sampling import sampled
+from landingzone.llm.sampling import sampled_by
 from landingzone.llm.words import mix, owners, slices, split_words, text_bytes, with_text
 
 BITS = 18
 PREFIX_BYTES = 5
+# Beginnings that are counted, in bytes, and the shares of a text's words that make another feature each.
+COUNTED_BYTES = (2, 3, 4)
+COUNTED_SHARES = (0.01, 0.015, 0.02, 0.03, 0.04, 0.05, 0.06, 0.08)
 BATCH_BYTES = 1 << 20
-SAMPLE_ROWS = 10_000
+GRADE_ROWS = 5_000
+# One in so many labels is held out, and a language needs so many of each grade there for a cutoff of its own.
+HELD_OUT = 4
+LEAST_HELD = 20
 
 
 class Grader(NamedTuple):
     weights: np.ndarray
     thresholds: np.ndarray
+    cutoff: float = 0.5
+    by_language: dict[str, float] = {}
+
+    def selects(self, language: Column | None = None) -> Column:
+        """Whether a graded text's ``top_probability`` reaches the cutoff of its language."""
+        least = F.lit(self.cutoff)
+        for name, cutoff in self.by_language.items() if language is not None else ():
+            least = F.when(language == name, cutoff).otherwise(least)
+        return F.col("top_probability") >= least
 
 
 def _shares(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -43,16 +62,32 @@ def _shares(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.stack([np.diff(t[bounds]) / size for t in total], 1)
 
 
+def _counted(text: np.ndarray, begin: np.ndarray, n: np.ndarray) -> Iterator[np.ndarray]:
+    """Keys of text and feature for beginnings that several words of a text share, one for each share they reach."""
+    key = text << 40 | (mix(begin) >> np.uint64(24)).astype(np.int64)
+    key.sort()
+    new = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1]))) if len(key) else np.zeros(0, np.int64)
+    times, key = np.diff(np.append(new, len(key))), key[new]
+    text, begin, share = key >> 40, (key & ((1 << 40) - 1)).astype(np.uint64), times / n[key >> 40]
+    for level, least in enumerate(COUNTED_SHARES, 1):
+        some = (times > 1) & (share >= least)
+        bucket = mix(begin[some] * np.uint64(64) + np.uint64(level)) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - BITS)
+        yield text[some] << BITS | bucket.astype(np.int64)
+
+
 def features(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of text number and feature, each once, in text order."""
     words = split_words(data, bounds)
     text, n = owners(words.first), len(bounds) - 1
-    begin = np.zeros(len(text), np.uint64)
+    begin, counted = np.zeros(len(text), np.uint64), []
     for k in range(PREFIX_BYTES):
         at = words.starts + k
         byte = data[np.minimum(at, len(data) - 1)].astype(np.uint64)
         byte |= np.where((byte >= 65) & (byte <= 90), np.uint64(32), np.uint64(0))
         begin = (begin << np.uint64(8)) | np.where(at < words.ends, byte, np.uint64(0))
+        if k + 1 in COUNTED_BYTES:
+            longer = words.ends > at + 1
+            counted += _counted(text[longer], begin[longer] + np.uint64(k << 56), np.diff(words.first))
     repeats = np.zeros(len(text), bool)
     repeats[1:] = (words.hashes[1:] == words.hashes[:-1]) & (text[1:] == text[:-1])
     share = np.concatenate(
@@ -61,7 +96,7 @@ def features(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarr
     level = np.minimum(share * 20, 10).astype(np.uint64)
     shape = (mix(level + np.arange(1, 4, dtype=np.uint64) * np.uint64(1000)) >> np.uint64(64 - BITS)).astype(np.int64)
     bucket = np.concatenate((words.hashes, mix(begin + np.uint64(1)))) >> np.uint64(64 - BITS)
-    key = np.concatenate((np.concatenate((text, text)) << BITS | bucket.astype(np.int64), (np.arange(n)[:, None] << BITS | shape).ravel()))
+    key = np.concatenate((np.concatenate((text, text)) << BITS | bucket.astype(np.int64), (np.arange(n)[:, None] << BITS | shape).ravel(), *counted))
     key.sort()
     key = key[np.concatenate(([True], key[1:] != key[:-1]))] if len(key) else key
     return key >> BITS, key & ((1 << BITS) - 1)
@@ -131,29 +166,60 @@ def _featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for i, j in slices(bounds, BATCH_BYTES):
             text, feature = features(data[bounds[i] : bounds[j]], bounds[i : j + 1] - bounds[i])
             first = np.searchsorted(text, np.arange(j - i + 1)).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [batch["grade"].slice(i, j - i), pa.ListArray.from_arrays(first, pa.array(feature.astype(np.int32)))],
-                names=["grade", "features"],
-            )
+            columns = [batch[c].slice(i, j - i) for c in ("grade", "held", "language")]
+            columns.append(pa.ListArray.from_arrays(first, pa.array(feature.astype(np.int32))))
+            yield pa.RecordBatch.from_arrays(columns, names=["grade", "held", "language", "features"])
+
 
+def best_cutoff(chance: np.ndarray, grade: np.ndarray, top: int) -> float | None:
+    """The probability that best parts the highest grade from each other one; None if a grade has too few texts.
 
-def train(docs: DataFrame, grades: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Grader:
+    It has the largest gap between the share kept of the highest grade and the largest share kept of another.
+    """
+    parts = [np.sort(chance[grade == g]) for g in range(top + 1)]
+    if min(map(len, parts)) < LEAST_HELD:
+        return None
+    at = np.unique(chance)
+    kept = np.stack([1 - np.searchsorted(p, at) / len(p) for p in parts])
+    return float(at[np.argmax(kept[top] - kept[:top].max(0))])
+
+
+def train(docs: DataFrame, grades: DataFrame, language: str | None = None, grade_rows: int = GRADE_ROWS) -> Grader:
     """Fit a grader to documents ``(doc_id, text)`` and their ``(doc_id, grade)``, with grades from 0 upwards.
 
-    It learns from about ``sample_rows`` grades, chosen by a hash of their id; so few that all executors get them.
+    It learns from about ``grade_rows`` labels of each grade, chosen by a hash of their id; so few that all executors get
+    them. Some of these only set the cutoffs, one for each value of the documents' column ``language`` if it is given.
     Rows without a grade or text don't count. With fewer than two grades every text gets 0 for the highest.
     """
-    chosen = sampled(grades.where(F.col("grade").isNotNull()), "doc_id", sample_rows)
-    chosen = chosen.select("doc_id", F.col("grade").cast("int").alias("grade"))
-    rows = docs.where(F.col("text").isNotNull()).select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("grade", "text")
-    table = rows.mapInArrow(_featured, "grade int, features array<int>").toArrow()
-    grade = table["grade"].to_numpy()
+    chosen = sampled_by(grades.where(F.col("grade").isNotNull()), "doc_id", "grade", grade_rows)
+    held = F.coalesce(F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(HELD_OUT)) == 0, F.lit(False))
+    chosen = chosen.select("doc_id", F.col("grade").cast("int").alias("grade"), held.alias("held"))
+    spoken = (F.col(language) if language else F.lit(None)).cast("string").alias("language")
+    rows = docs.where(F.col("text").isNotNull()).select("doc_id", "text", spoken).join(F.broadcast(chosen), "doc_id")
+    rows = rows.select("grade", "held", "language", "text")
+    table = rows.mapInArrow(_featured, "grade int, held boolean, language string, features array<int>").toArrow()
+    fitted = table.filter(pc.invert(table["held"]))
+    grade = fitted["grade"].to_numpy()
     if not len(grade) or grade.max() == 0:
         return Grader(np.zeros(1 << BITS, np.float32), np.zeros(1))
+    grader = fit(*_pairs(fitted), grade)
+    judged = table.filter(table["held"])
+    grade, top = judged["grade"].to_numpy(), len(grader.thresholds)
+    text, feature = _pairs(judged)
+    chance = sigmoid(np.bincount(text, grader.weights[feature], len(grade)) - grader.thresholds[-1])
+    spoken = np.array(judged["language"].to_pylist(), object)
+    cutoffs = {name: best_cutoff(chance[spoken == name], grade[spoken == name], top) for name in {*spoken} - {None}}
+    overall = best_cutoff(chance, grade, top)
+    return grader._replace(
+        cutoff=0.5 if overall is None else overall, by_language={k: c for k, c in sorted(cutoffs.items()) if c is not None}
+    )
+
+
+def _pairs(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Text number and feature of all rows."""
     lists = table["features"].combine_chunks()
     lists = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
-    text = np.repeat(np.arange(len(grade), dtype=np.int32), lists.value_lengths().to_numpy())
-    return fit(text, lists.flatten().to_numpy(), grade)
+    return np.repeat(np.arange(len(lists), dtype=np.int32), lists.value_lengths().to_numpy()), lists.flatten().to_numpy()
 
 
 def grade(docs: DataFrame, grader: Grader, *keep: str) -> DataFrame:
@@ -162,7 +228,7 @@ def grade(docs: DataFrame, grader: Grader, *keep: str) -> DataFrame:
     The expected grade lies between 0 and the highest; the other is the probability of the highest.
     A null text counts as empty, and a text without words gets 0 for both.
     """
-    weights, thresholds = grader
+    weights, thresholds = grader.weights, grader.thresholds
     sent, name = with_text(docs, keep)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

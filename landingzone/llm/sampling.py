@@ -11,12 +11,6 @@ def _spot(key: str) -> Column:
     return F.pmod(F.xxhash64(F.col(key), F.lit(17)), F.lit(1 << 30)) / F.lit(float(1 << 30))
 
 
-def sampled(rows: DataFrame, key: str, most: int) -> DataFrame:
-    """About ``most`` of the rows (all, if there are no more), the same in every run."""
-    n = rows.count()
-    return rows if n <= most else rows.where(_spot(key) < most / n)
-
-
 def sampled_by(rows: DataFrame, key: str, group: str, most: int) -> DataFrame:
     """About ``most`` rows of each group, the same in every run. There are few groups, such as languages."""
     counts = {r[group]: r["count"] for r in rows.groupBy(group).count().collect()}

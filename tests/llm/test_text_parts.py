@@ -9,7 +9,7 @@ import re
 import numpy as np
 import pyarrow as pa
 
-from landingzone.llm import decontaminate, fingerprint, fm_index, html_text, jaccard, packing, warc, words
+from landingzone.llm import decontaminate, fingerprint, fm_index, html_text, jaccard, packing, quality, warc, words
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 ODD = ["", None, "a b", "A  b!", "é É", "x" * 3000, "\n\n", "one two three four five six", "日本 語"]
@@ -55,6 +55,30 @@ def test_fingerprints_follow_edits():
     assert near[1] == 1 and near[2] > 0.6 and 0.5 < near[3] < 0.8 and near[4] < 0.1 and near[5] == 0
 
 
+def test_grades_follow_how_often_words_begin_alike():
+    draw = random.Random(3)
+
+    def text(often: float) -> str:
+        return " ".join(
+            ("zo" if draw.random() < often else draw.choice(("ka", "mi", "tu", "re"))) + "".join(draw.choices("abcdefghij", k=9))
+            for _ in range(200)
+        )
+
+    grade = np.arange(600) % 2
+    texts = [text(0.03 if g else 0.12) for g in grade]
+    grader = quality.fit(*quality.features(*words.text_bytes(pa.array(texts[:400]))), grade[:400])
+    owner, feature = quality.features(*words.text_bytes(pa.array(texts[400:])))
+    score = np.bincount(owner, grader.weights[feature], 200) - grader.thresholds[-1]
+    assert ((score > 0) == grade[400:]).mean() > 0.9
+
+
+def test_cutoff_parts_the_highest_grade_from_each_other():
+    grade = np.repeat([0, 1, 2], 30)
+    chance = np.concatenate((np.linspace(0, 0.2, 30), np.linspace(0.4, 0.7, 30), np.linspace(0.75, 1, 30)))
+    assert quality.best_cutoff(chance, grade, 2) == 0.75
+    assert quality.best_cutoff(chance[20:], grade[20:], 2) is None
+
+
 def test_cut_costs_as_little_as_any():
     draw = random.Random(2)
     for _ in range(200):
