@@ -31,7 +31,7 @@ BLOCKS = frozenset(
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 CONTENT_TAGS = frozenset(["article", "main"])
-BOILERPLATE_TAGS = frozenset("nav footer aside form menu dialog".split())
+BOILERPLATE_TAGS = frozenset("nav footer aside menu dialog".split())
 # Words in class names, ids and roles.
 CONTENT_WORDS = frozenset("article articlebody content entry main post story text".split())
 BOILERPLATE_WORDS = frozenset(
@@ -50,6 +50,7 @@ class Block(NamedTuple):
     text: str
     path: tuple[int, ...]
     belief: float
+    doubtful: tuple[int, ...]
 
 
 class _Blocks(HTMLParser):
@@ -59,6 +60,9 @@ class _Blocks(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
         self.open: list[tuple[str, int, float, bool]] = [("", 0, 0.0, False)]
+        # Open elements that a form or a name marks as boilerplate, which holds only if they enclose little of the page.
+        self.doubtful: list[tuple[int, ...]] = [()]
+        self.articles = 0
         self.count = self.silent = self.links = self.linked = 0
         self.parts: list[str] = []
 
@@ -69,7 +73,7 @@ class _Blocks(HTMLParser):
             words = text.count(" ") + 1
             share = min(1.0, self.linked / max(1, sum(map(len, self.parts))))
             belief += min(words, 40) / 20 - 0.6 - 4 * share + (0.5 if text[-1] in ".!?" else 0) + (2 if inside else 0)
-            self.blocks.append(Block(text, tuple(i for _, i, _, _ in self.open), belief))
+            self.blocks.append(Block(text, tuple(i for _, i, _, _ in self.open), belief, self.doubtful[-1]))
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -84,21 +88,31 @@ class _Blocks(HTMLParser):
         if tag in VOID:
             return
         _, _, belief, inside = self.open[-1]
+        doubtful = self.doubtful[-1]
         self.count += 1
         if tag in CONTENT_TAGS:
             inside = True
+            # Later articles may be comments or teasers.
+            if tag == "main" or not self.articles:
+                doubtful = ()
+            self.articles += tag == "article"
         if tag in BOILERPLATE_TAGS or (tag == "header" and not inside):
             belief -= 8
+        if tag == "form":
+            doubtful += (self.count,)
         if attrs and tag not in ("html", "body"):
             named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role", "itemprop", "aria-label"))
             words = set(_WORD.findall(_CAMEL.sub(r"\1 \2", named).lower())) if named else set()
-            if any(k == "hidden" for k, _ in attrs) or words & BOILERPLATE_WORDS:
+            if any(k == "hidden" for k, _ in attrs):
                 belief -= 8
+            elif words & BOILERPLATE_WORDS:
+                doubtful += (self.count,)
             elif words & CONTENT_WORDS:
                 belief += 1
             elif "header" in words and not inside:
                 belief -= 8
         self.open.append((tag, self.count, belief, inside))
+        self.doubtful.append(doubtful)
         self.silent += tag in SILENT
         self.links += tag == "a"
 
@@ -114,6 +128,7 @@ class _Blocks(HTMLParser):
     def close_to(self, tag: str) -> None:
         while True:
             name = self.open.pop()[0]
+            self.doubtful.pop()
             self.silent -= name in SILENT
             self.links -= name == "a"
             if name == tag:
@@ -135,7 +150,17 @@ def blocks_of(html: str) -> list[Block]:
     parser.feed(_OPEN_END.sub("", html))
     parser.close()
     parser.flush()
-    return parser.blocks
+    return _weighed(parser.blocks)
+
+
+def _weighed(blocks: list[Block]) -> list[Block]:
+    """Blocks in doubtful elements lose belief, the less the larger the part of the page's text that the element encloses."""
+    size: dict[int, int] = {}
+    for block in blocks:
+        for i in block.doubtful:
+            size[i] = size.get(i, 0) + len(block.text)
+    total = sum(len(b.text) for b in blocks)
+    return [b._replace(belief=b.belief - sum(8 * (1 - size[i] / total) ** 2 for i in b.doubtful)) for b in blocks]
 
 
 def ties(blocks: list[Block]) -> list[tuple[int, int, float]]:

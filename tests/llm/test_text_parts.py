@@ -104,6 +104,14 @@ def test_main_text_leaves_boilerplate():
     assert html_text.main_text(None) == html_text.main_text("<script>x</script>") == ""
 
 
+def test_an_element_around_the_whole_page_is_no_boilerplate():
+    text = "A long sentence of the article tells its readers what happened in the town on that day, and why it did."
+    for start, end in (("<form>", "</form>"), ("<div class=content-sidebar-wrap>", "</div>"), ("<div class=comments-open>", "</div>")):
+        for tag in ("article", "div"):
+            page = f"{start}<nav><a href=/>Home</a></nav><{tag}><p>{text}</p><p>{text}</p></{tag}>{end}"
+            assert html_text.main_text(page) == f"{text}\n{text}"
+
+
 def test_best_fill_and_whole_tokens():
     assert packing.best_fill({7: 1, 5: 2, 3: 4}, 16) == {5: 2, 3: 2}
     lengths = [random.Random(i).randint(1, 100) for i in range(500)]
