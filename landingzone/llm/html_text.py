@@ -29,6 +29,10 @@ BLOCKS = frozenset(
     "footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody td "
     "tfoot th thead tr ul".split()
 )
+# Elements that may stand in a head; any other ends it, even without an end tag.
+HEAD_TAGS = frozenset("base link meta noscript script style template title".split())
+# Elements that a slash in their start tag closes, as it does for all elements inside the first two.
+SELF_CLOSED = frozenset(["svg", "math", "iframe"])
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 CONTENT_TAGS = frozenset(["article", "main"])
 BOILERPLATE_TAGS = frozenset("nav footer aside menu dialog".split())
@@ -77,6 +81,8 @@ class _Blocks(HTMLParser):
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.open[-1][0] == "head" and tag not in HEAD_TAGS:
+            self.close_to("head")
         if tag in BLOCKS:
             self.flush()
             if any(t == "p" for t, *_ in self.open):
@@ -118,6 +124,8 @@ class _Blocks(HTMLParser):
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
+        if self.open[-1][0] == tag and any(t in SELF_CLOSED for t, *_ in self.open):
+            self.close_to(tag)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
@@ -135,6 +143,8 @@ class _Blocks(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1][0] == "head" and data.strip():
+            self.close_to("head")
         if not self.silent:
             self.parts.append(data)
             if self.links:

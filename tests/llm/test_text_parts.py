@@ -112,6 +112,12 @@ def test_an_element_around_the_whole_page_is_no_boilerplate():
             assert html_text.main_text(page) == f"{text}\n{text}"
 
 
+def test_open_heads_and_closed_pictures_silence_nothing():
+    text = "A long sentence of the article tells its readers what happened in the town on that day, and why it did."
+    for start in ("<html><head><title>T</title><body>", "<head><meta charset=utf-8><div>", "<head><title>T</title>", "<div><svg/>", "<div><iframe src=a />"):
+        assert html_text.main_text(f"{start}{text}") == text
+
+
 def test_best_fill_and_whole_tokens():
     assert packing.best_fill({7: 1, 5: 2, 3: 4}, 16) == {5: 2, 3: 2}
     lengths = [random.Random(i).randint(1, 100) for i in range(500)]
