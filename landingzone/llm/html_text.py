@@ -154,10 +154,10 @@ class _Blocks(HTMLParser):
 def blocks_of(html: str) -> list[Block]:
     """Text blocks in page order. A tag or comment that the page's end cuts off is left out."""
     parser = _Blocks()
-    start = html.rfind("<!--")
-    if start >= 0 and html.find("-->", start) < 0:
-        html = html[:start]
     parser.feed(_OPEN_END.sub("", html))
+    # What the parser still holds is not complete.
+    if parser.rawdata.startswith("<!--"):
+        parser.rawdata = ""
     parser.close()
     parser.flush()
     return _weighed(parser.blocks)

@@ -118,6 +118,13 @@ def test_open_heads_and_closed_pictures_silence_nothing():
         assert html_text.main_text(f"{start}{text}") == text
 
 
+def test_only_an_open_comment_hides_the_rest():
+    text = "A long sentence of the article tells its readers what happened in the town on that day, and why it did."
+    for start in ("<script><!-- var a = 1;</script>", "<script>a.indexOf('<!--')</script>", "<div title='<!--'>"):
+        assert html_text.main_text(f"{start}<p>{text}</p>") == text
+    assert html_text.main_text(f"<p>{text}</p><!-- <p>{text}</p>") == text
+
+
 def test_best_fill_and_whole_tokens():
     assert packing.best_fill({7: 1, 5: 2, 3: 4}, 16) == {5: 2, 3: 2}
     lengths = [random.Random(i).randint(1, 100) for i in range(500)]
