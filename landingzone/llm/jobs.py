@@ -11,7 +11,21 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landingzone.llm import decontaminate, edits, entropy, html_text, jaccard, language, packing, quality, shards, warc
+from landingzone.llm import (
+    alignment,
+    decontaminate,
+    edits,
+    entropy,
+    html_text,
+    jaccard,
+    language,
+    packing,
+    quality,
+    shards,
+    simhash,
+    warc,
+    whitening,
+)
 from landingzone.operators.work import scratch_path
 from landingzone.sources.archive import read_archive
 
@@ -116,3 +130,20 @@ def document_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     # Labels grow with the documents, so they are never sent to all executors.
     marked = docs.join(clean.hint("shuffle_hash"), "doc_id", "left")
     return entropy.score(marked, _folder(spark, "losses"), "doc_id")
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint of each document's runs of three words, and the component of those with nearly the same one."""
+    found = simhash.near_duplicates(read_archive(spark, data_dir, "documents"), _folder(spark, "near-duplicates"))
+    return found.select("doc_id", simhash.hex_digits("bits").alias("fingerprint"), "component_id")
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the ids of two tokenizers line up in each document, scored by how often each pair of ids does in all of them."""
+    docs = read_archive(spark, data_dir, "documents")
+    return alignment.align_documents(docs, alignment.read_tokenizers(), _folder(spark, "aligned-tokens"))[0]
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding along the 16 leading principal components of all, without correlation and with variance 1."""
+    return whitening.whiten(read_archive(spark, data_dir, "embeddings"), _folder(spark, "whitening"))
