@@ -26,6 +26,7 @@ from landingzone.llm import (
     warc,
     whitening,
 )
+from landingzone.llm.tokens import read_vocabulary
 from landingzone.operators.work import scratch_path
 from landingzone.sources.archive import read_archive
 
@@ -105,7 +106,7 @@ def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into token sequences; a row for each piece of a document."""
-    return packing.pack(read_archive(spark, data_dir, "documents"), packing.read_ranks())
+    return packing.pack(read_archive(spark, data_dir, "documents"), read_vocabulary())
 
 
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:

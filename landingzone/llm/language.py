@@ -91,37 +91,46 @@ def letter_runs(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def _separate(x: np.ndarray, side: np.ndarray, cost: float = 30.0) -> np.ndarray:
-    """Weights (the last is the offset) of a linear support vector machine with squared hinge loss."""
-    x = np.concatenate((x, np.ones((len(x), 1), np.float32)), 1)
-    share = np.where(side > 0, 0.5 / max(1, (side > 0).sum()), 0.5 / max(1, (side < 0).sum()))
+    """Weights (the last is the offset) of a linear support vector machine with squared hinge loss.
+
+    ``side`` is 1 or -1 for each text, or 0 for texts that take no part.
+    """
+    share = np.abs(side) * np.where(side > 0, 0.5 / max(1, (side > 0).sum()), 0.5 / max(1, (side < 0).sum()))
 
     def slope(w: np.ndarray) -> np.ndarray:
-        short = np.maximum(0, 1 - side * (x @ w))
-        return w - 2 * cost * ((share * short * side).astype(np.float32) @ x)
+        short = np.maximum(0, 1 - side * (x @ w[:-1] + w[-1]))
+        pull = (share * short * side).astype(np.float32)
+        return w - 2 * cost * np.append(pull @ x, pull.sum())
 
-    return minimise(slope, np.zeros(x.shape[1], np.float32), 1 / (1 + 4 * cost), 100).astype(np.float32)
+    return minimise(slope, np.zeros(x.shape[1] + 1, np.float32), 1 / (1 + 4 * cost), 100).astype(np.float32)
 
 
-def fit(x: np.ndarray, lang: np.ndarray) -> Identifier:
-    """Fit all machines to the letter runs of texts in known languages."""
-    family_of = {code: name for name, codes in FAMILIES.items() for code in codes}
+def describe(codes: list[str]) -> tuple[dict[str, list[str]], list[Machine]]:
+    """The families of some languages, and the machines that tell families and then languages apart."""
+    family_of = {code: name for name, own in FAMILIES.items() for code in own}
     families: dict[str, list[str]] = {}
-    for code in sorted(set(lang)):
+    for code in codes:
         families.setdefault(family_of.get(code.lower(), code), []).append(code)
-    machines, weights = [], [np.zeros((0, BUCKETS + 1), np.float32)]
-    for name, codes in families.items():
-        if len(families) > 1:
-            machines.append(Machine(name, None))
-            weights.append(_separate(x, np.where(np.isin(lang, codes), 1, -1))[None])
-        for a, b in combinations(codes, 2):
-            own = (lang == a) | (lang == b)
-            machines.append(Machine(a, b))
-            weights.append(_separate(x[own], np.where(lang[own] == a, 1, -1))[None])
-    return Identifier(families, machines, np.concatenate(weights))
+    machines = []
+    for name, own in families.items():
+        machines += [Machine(name, None)] * (len(families) > 1) + [Machine(a, b) for a, b in combinations(own, 2)]
+    return families, machines
+
+
+def fit(x: np.ndarray, lang: np.ndarray) -> Identifier:
+    """Fit all machines to the letter runs of texts in known languages."""
+    families, machines = describe(sorted(set(lang)))
+    weights = np.zeros((len(machines), BUCKETS + 1), np.float32)
+    for k, (yes, no) in enumerate(machines):
+        side = np.where(np.isin(lang, families[yes]), 1, -1) if no is None else (lang == yes).astype(int) - (lang == no)
+        weights[k] = _separate(x, side)
+    return Identifier(families, machines, weights)
 
 
 def decide(x: np.ndarray, model: Identifier) -> tuple[np.ndarray, np.ndarray]:
-    """Language and confidence of each text."""
+    """Language and confidence of each text; ``und`` and 0 from a model that has learned no language."""
+    if not model.families:
+        return np.full(len(x), UNKNOWN, object), np.zeros(len(x))
     margin = x @ model.weights[:, :-1].T + model.weights[:, -1]
     names = list(model.families)
     by_family = np.zeros((len(x), len(names)))
@@ -161,16 +170,29 @@ def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield kept.filter(pa.array(has))
 
 
+def _fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The languages of all described texts and the weights of their machines, as one row."""
+    parts, lang = [np.zeros((0, BUCKETS), np.float32)], []
+    for batch in batches:
+        lang += batch["lang"].to_pylist()
+        parts.append(np.frombuffer(b"".join(batch["runs"].to_pylist()), np.float16).reshape(-1, BUCKETS).astype(np.float32))
+    weights = fit(np.concatenate(parts), np.array(lang, object)).weights
+    yield pa.RecordBatch.from_pydict({"codes": [sorted(set(lang))], "weights": [weights.tobytes()]})
+
+
 def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Identifier:
     """Learn from ``(doc_id, text, lang)``, about ``per_language`` texts of each language.
 
-    Rows without a language or without letters teach nothing.
+    The sample is fitted in one task, and only the weights come to the driver. Rows without a language or without letters
+    teach nothing; without any others, every text is ``und``.
     """
     rows = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     rows = sampled_by(rows.select("doc_id", "text", "lang"), "doc_id", "lang", per_language)
-    table = rows.select("lang", "text").mapInArrow(_described, "lang string, runs binary").toArrow()
-    x = np.frombuffer(b"".join(table["runs"].to_pylist()), np.float16).reshape(-1, BUCKETS)
-    return fit(x.astype(np.float32), np.array(table["lang"].to_pylist(), object))
+    described = rows.select("lang", "text").mapInArrow(_described, "lang string, runs binary")
+    found = described.repartition(1).mapInArrow(_fitted, "codes array<string>, weights binary").first()
+    if found is None:
+        return Identifier({}, [], np.zeros((0, BUCKETS + 1), np.float32))
+    return Identifier(*describe(found["codes"]), np.frombuffer(found["weights"], np.float32).reshape(-1, BUCKETS + 1))
 
 
 def identify(docs: DataFrame, model: Identifier, *keep: str) -> DataFrame:

@@ -7,57 +7,39 @@ table kept as the bits of one integer finds the remainders that fill it best.
 
 from __future__ import annotations
 
-import base64
-import os
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landingzone.llm.tokens import Vocabulary, encoder
+
 CAPACITY = 2048
 END_ID = 1
 POOL = 8192
 DOCS_PER_TASK = 20_000
 PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
-_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-
-@lru_cache(maxsize=2)
-def _encoding(ranks: bytes) -> tiktoken.Encoding:
-    """A byte-level BPE encoder from lines of a base64 token and its id."""
-    pairs = (line.split() for line in ranks.splitlines() if line)
-    return tiktoken.Encoding(
-        "ranks", pat_str=_SPLIT, mergeable_ranks={base64.b64decode(t): int(i) for t, i in pairs}, special_tokens={}
-    )
-
-
-def read_ranks(path: str | None = None) -> bytes:
-    """The vocabulary file, by default ``byte_bpe_50k.tiktoken`` in the folder that TOKENIZER_DIR names."""
-    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
-        return file.read()
 
 
-def cut(docs: DataFrame, ranks: bytes, capacity: int = CAPACITY, with_ids: bool = False) -> DataFrame:
+def cut(docs: DataFrame, vocabulary: Vocabulary, capacity: int = CAPACITY, with_ids: bool = False) -> DataFrame:
     """Token pieces of at most ``capacity`` of each document. Null text is empty and has only the end id.
 
-    The name of a special token in a text is ordinary text.
+    The name of a special token in a text is that token, as the vocabulary's own library reads it.
     """
     schema = PIECE + (", ids array<int>" if with_ids else "")
     names = [part.split()[0] for part in schema.split(", ")]
     kinds = [pa.int64()] * 5 + [pa.list_(pa.int32())]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoding(ranks)
+        ids_of = encoder(vocabulary, special=True)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-                ids = np.array([*encoder.encode_ordinary(text.as_py() or ""), END_ID], "<u4")
+                ids = np.array([*ids_of(text.as_py() or ""), END_ID], "<u4")
                 for start in range(0, len(ids), capacity):
                     piece = ids[start : start + capacity]
                     row = (doc_id, start, len(piece), zlib.crc32(piece.tobytes()), len(ids))
@@ -114,12 +96,12 @@ def fill(lengths: list[int], capacity: int = CAPACITY) -> Iterator[list[int]]:
             yield group
 
 
-def pack(docs: DataFrame, ranks: bytes, capacity: int = CAPACITY, with_ids: bool = False) -> DataFrame:
+def pack(docs: DataFrame, vocabulary: Vocabulary, capacity: int = CAPACITY, with_ids: bool = False) -> DataFrame:
     """Pieces of all documents, each with its ``sequence_id`` and its ``offset`` there.
 
     Pieces are dealt out by a hash and packed in pools of POOL, so a task holds one pool whatever the table's size.
     """
-    pieces = cut(docs, ranks, capacity, with_ids)
+    pieces = cut(docs, vocabulary, capacity, with_ids)
     schema = pieces.schema.add("sequence_id", "long").add("offset", "long")
     key = ["ids_crc32", "doc_id", "start"]
     dealt = pieces.repartition(1 + docs.count() // DOCS_PER_TASK, *key).sortWithinPartitions(*key)

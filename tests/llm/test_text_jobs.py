@@ -8,8 +8,10 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from landingzone.llm import decontaminate, edits, entropy, jaccard, language, packing, quality, shards, warc
+from landingzone.llm.tokens import read_vocabulary
 
 LONG = " ".join(f"w{i}" for i in range(60))
 DOCS = [
@@ -44,11 +46,27 @@ def test_every_row_gets_a_result(docs, tmp_path):
         assert quality.grade(some, grader, "doc_id").count() == n
         marked = some.selectExpr("doc_id", "text", "doc_id = 1 AS target")
         assert entropy.score(marked, f"file://{tmp_path}/losses-{n}", "doc_id").count() == n
-        pieces = packing.pack(some, packing.read_ranks(), with_ids=True)
+        pieces = packing.pack(some, read_vocabulary(), with_ids=True)
         assert pieces.where("start = 0").count() == n
         assert {len(r.ids) for r in packing.sequences(pieces).collect()} <= {packing.CAPACITY}
 
 
+def test_texts_without_a_labelled_language_are_unknown(docs):
+    model = language.train(docs.selectExpr("doc_id", "text", "CAST(null AS string) AS lang"))
+    found = language.identify(docs, model, "doc_id").collect()
+    assert len(found) == len(DOCS) and {(r.lang_pred, r.score) for r in found} == {(language.UNKNOWN, 0.0)}
+
+
+def test_packing_takes_what_the_vocabulary_takes(spark):
+    texts = [" " * 1_000_000, "\n" * 1_000_000, "one<|endoftext|>two"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    pieces = packing.pack(docs, read_vocabulary(), with_ids=True).where("doc_id = 2 OR start = 0").collect()
+    whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    wanted = [whole.encode(text, add_special_tokens=False).ids for text in texts]
+    assert {r.doc_id: r.doc_tokens for r in pieces} == {i: len(ids) + 1 for i, ids in enumerate(wanted)}
+    assert [r.ids for r in pieces if r.doc_id == 2] == [[*wanted[2], packing.END_ID]] and 50256 in wanted[2]
+
+
 def test_losses_count_every_word_and_pair_for_itself(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(entropy, "CHUNK_BYTES", 1 << 20)
     draw = np.random.default_rng(6)

@@ -9,7 +9,7 @@ import re
 import numpy as np
 import pyarrow as pa
 
-from landingzone.llm import decontaminate, fingerprint, fm_index, html_text, jaccard, packing, quality, warc, words
+from landingzone.llm import decontaminate, fingerprint, fm_index, html_text, jaccard, packing, quality, tokens, warc, words
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 ODD = ["", None, "a b", "A  b!", "é É", "x" * 3000, "\n\n", "one two three four five six", "日本 語"]
@@ -134,9 +134,9 @@ def test_best_fill_and_whole_tokens():
     from tokenizers import Tokenizer
 
     whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    encoder = packing._encoding(packing.read_ranks())
+    encode = tokens.encoder(tokens.read_vocabulary(), special=True)
     for text in ODD:
-        assert encoder.encode_ordinary(text or "") == whole.encode(text or "", add_special_tokens=False).ids
+        assert encode(text or "") == whole.encode(text or "", add_special_tokens=False).ids
 
 
 def test_record_round_trip_and_joined_reads():
