@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landingzone.llm import decontaminate, jaccard, jobs, language, packing, quality
+from landingzone.llm.tokens import read_vocabulary
+from landingzone.operators.tables import quote_ident
 from landingzone.operators.work import scratch_path
 from landingzone.sources.archive import read_archive
 
@@ -22,11 +24,11 @@ def _folder(spark: SparkSession) -> str:
 
 def _carried(docs: DataFrame) -> DataFrame:
     """The text, and all other columns as one, whose names then can't clash with those that a stage adds."""
-    return docs.select(F.struct(*[c for c in docs.columns if c != "text"]).alias("__rest"), "text")
+    return docs.select(F.struct(*[F.col(quote_ident(c)) for c in docs.columns if c != "text"]).alias("__rest"), "text")
 
 
 def _unfolded(rows: DataFrame, docs: DataFrame) -> DataFrame:
-    return rows.select(*[F.col("text" if c == "text" else f"__rest.`{c}`").alias(c) for c in docs.columns])
+    return rows.select(*[F.col("text" if c == "text" else f"__rest.{quote_ident(c)}").alias(c) for c in docs.columns])
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -50,7 +52,7 @@ def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     key = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("__key")
     heads = classes.where(F.col("doc_id").eqNullSafe(F.col("class_id"))).select(key).distinct()
     kept = docs.select("*", key).join(heads.hint("merge"), "__key", "left_semi")
-    return kept.dropDuplicates(["__key", "text"]).select(*docs.columns)
+    return kept.dropDuplicates(["__key", "text"]).select(*map(quote_ident, docs.columns))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -62,7 +64,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Pack the documents into token sequences; a row for each piece of a document."""
-    return packing.pack(docs, packing.read_ranks())
+    return packing.pack(docs, read_vocabulary())
 
 
 STAGES = [
