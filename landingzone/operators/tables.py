@@ -7,22 +7,32 @@ in-memory catalog and with a Hive metastore alike.  Data-source tables
 Every table names its own folder, so its files outlive a session whose catalog
 forgets it, and a later session that creates the table again finds its rows.
 
-Replacing a table writes the new content completely into a new folder, and only
-then points the table at it.  A query that fails (missing input, missing
-column, bad data) or stops therefore never touches the rows that readers see.
-The folders of earlier versions stay, for readers that still use them.
+Replacing a table writes the new content completely into another folder, then
+a note there that says so, and only then points the table at it.  A query that
+fails (missing input, missing column, bad data) or stops therefore never
+touches the rows that readers see.  When a run stops while it points the table
+there, :func:`read_table` finds the newest complete version and declares the
+table over it again.  The last few versions stay for readers that still use
+them; their folders are used in turn.
+
+Appending a batch (:func:`append_once`) moves finished files under the table,
+so a batch that is applied again after a stop adds nothing twice.
 """
 
 from __future__ import annotations
 
-import uuid
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from landingzone.operators.work import path_exists, scratch_path
+from landingzone.operators.work import move_data_files, path_exists, read_note, scratch_path, write_note
+
+# How many versions of a replaced table are kept, the current one included.
+KEPT_VERSIONS = 3
+_NOTE = "_version.json"
 
 
 def quote_ident(name: str) -> str:
@@ -64,7 +74,7 @@ def _declare(
     fields = [f for f in struct.fields if f.name not in parts] + [struct[p] for p in parts]
     cols = ", ".join(f"{quote_ident(f.name)} {f.dataType.simpleString()}" for f in fields)
     # An overwrite replaces the partitions that it brings and keeps all others.
-    stmt = f"CREATE TABLE {quote_table(name)} ({cols}) USING {fmt} OPTIONS (partitionOverwriteMode 'dynamic')"
+    stmt = f"CREATE TABLE IF NOT EXISTS {quote_table(name)} ({cols}) USING {fmt} OPTIONS (partitionOverwriteMode 'dynamic')"
     if parts:
         stmt += " PARTITIONED BY (" + ", ".join(quote_ident(p) for p in parts) + ")"
     stmt += f" LOCATION {_sql_string(location)}"
@@ -113,6 +123,26 @@ def append_rows(df: DataFrame, name: str) -> None:
     df.select(*[F.col(quote_ident(c)) for c in table_cols]).write.insertInto(name, overwrite=False)
 
 
+def append_once(df: DataFrame, name: str, batch: str) -> None:
+    """Append the rows of ``batch`` to an existing Parquet table: once, however often this is called for that batch.
+
+    The rows are first written to a folder of the batch.  Their files then move under the table, so a call that finds that
+    folder complete only moves what an earlier call left there, whatever ``df`` holds now.
+    """
+    spark = df.sparkSession
+    about = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {quote_table(name)}").collect()}
+    parts = [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
+    staged = scratch_path(spark, "appends", name, batch)
+    if not path_exists(spark, f"{staged}/_SUCCESS"):
+        rows = df.select(*[F.col(quote_ident(c)) for c in spark.table(name).columns])
+        writer = (rows.hint("rebalance", *parts) if parts else rows).write.mode("overwrite")
+        (writer.partitionBy(*parts) if parts else writer).parquet(staged)
+    move_data_files(spark, staged, about["Location"], batch)
+    if parts:
+        spark.sql(f"MSCK REPAIR TABLE {quote_table(name)}")
+    spark.catalog.refreshTable(name)
+
+
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Materialize ``df`` into a staging directory and return a reader over it.
 
@@ -144,21 +174,45 @@ def replace_table(
     spark = df.sparkSession
     ensure_database_of(spark, name)
     parts = list(partition_by)
-    version = f"{table_folder(spark, name)}.{uuid.uuid4().hex}"
-    writer = (df.hint("rebalance", *parts) if parts else df).write.format(fmt)
+    last = _newest_version(spark, name)
+    number = last["number"] + 1 if last else 0
+    folder = _version_folder(spark, name, number)
+    writer = (df.hint("rebalance", *parts) if parts else df).write.format(fmt).mode("overwrite")
     if parts:
         writer = writer.partitionBy(*parts)
-    writer.save(version)
+    writer.save(folder)
+    note = {"number": number, "schema": df.schema.json(), "partition_by": parts, "format": fmt}
+    write_note(spark, f"{folder}/{_NOTE}", json.dumps(note))
     spark.sql(f"DROP TABLE IF EXISTS {quote_table(name)}")
-    _declare(spark, name, df.schema, parts, fmt, version)
+    _declare(spark, name, df.schema, parts, fmt, folder)
     return spark.table(name)
 
 
+def _version_folder(spark: SparkSession, name: str, number: int) -> str:
+    return f"{table_folder(spark, name)}.{number % KEPT_VERSIONS}"
+
+
+def _newest_version(spark: SparkSession, name: str) -> dict | None:
+    """What the note of a replaced table's newest complete version says."""
+    notes = [read_note(spark, f"{_version_folder(spark, name, k)}/{_NOTE}") for k in range(KEPT_VERSIONS)]
+    return max((json.loads(note) for note in notes if note), key=lambda note: note["number"], default=None)
+
+
 def read_table(spark: SparkSession, name: str) -> DataFrame:
-    """All columns of a catalog table, partition columns included (last)."""
+    """All columns of a catalog table, partition columns included (last).
+
+    A replaced table that the catalog doesn't know (another session wrote it, or a run stopped while it replaced it) is
+    declared again over its newest complete version.
+    """
+    if not spark.catalog.tableExists(name):
+        ensure_database_of(spark, name)
+        last = _newest_version(spark, name)
+        if last:
+            schema = T.StructType.fromJson(json.loads(last["schema"]))
+            _declare(spark, name, schema, last["partition_by"], last["format"], _version_folder(spark, name, last["number"]))
     return spark.table(name)
 
 
 def preview(spark: SparkSession, name: str, n: int = 10) -> DataFrame:
     """Up to ``n`` rows of a table, in no particular order (not a top-k)."""
-    return spark.table(name).limit(n)
+    return read_table(spark, name).limit(n)

@@ -55,7 +55,57 @@ def scratch_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_root(spark), "landingzone", space, *safe])
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The file system that a path names, and the path as that system takes it."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), jvm_path
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists in the file system that its path names."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jvm_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(jvm_path)
+    files, jvm_path = _file_system(spark, path)
+    return files.exists(jvm_path)
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file written by :func:`write_note`; None if there is none."""
+    files, jvm_path = _file_system(spark, path)
+    if not files.exists(jvm_path):
+        return None
+    stream = files.open(jvm_path)
+    try:
+        return spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file. It appears under its name only when it is complete."""
+    files, jvm_path = _file_system(spark, path)
+    unfinished = spark._jvm.org.apache.hadoop.fs.Path(path + ".unfinished")
+    stream = files.create(unfinished, True)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    if not files.rename(unfinished, jvm_path):
+        raise OSError(f"{path} can't be written")
+
+
+def move_data_files(spark: SparkSession, source: str, target: str, prefix: str) -> None:
+    """Move all data files below ``source`` to the same folders below ``target``; ``prefix`` leads their names there.
+
+    Nothing is copied or rewritten. A call that stopped on the way is finished by the next one: it moves what is left.
+    """
+    files, root = _file_system(spark, source)
+    new_path = spark._jvm.org.apache.hadoop.fs.Path
+    start = len(files.makeQualified(root).toString()) + 1
+    found, listed = [], files.listFiles(root, True)
+    while listed.hasNext():
+        found.append(listed.next().getPath())
+    for path in found:
+        folder, _, name = files.makeQualified(path).toString()[start:].rpartition("/")
+        if name.startswith(("_", ".")):
+            continue
+        to = new_path("/".join(part for part in (target, folder, f"{prefix}-{name}") if part))
+        files.mkdirs(to.getParent())
+        if not files.rename(path, to):
+            raise OSError(f"{path.toString()} can't be moved to {to.toString()}")

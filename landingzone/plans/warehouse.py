@@ -17,9 +17,9 @@ Applied requests are recorded in a load log table.  Pending requests are
 applied together as one append (one Spark write job) and then logged with
 their outcome and the table's row count after each of them.  Before the
 append the batch is written as a manifest; a run that finds a manifest not yet
-logged completes it first, appending only when the table does not already
-hold the batch's rows.  So no request is ever applied twice or skipped, and
-landed files are left in place.
+logged completes it first, and appending the same batch again adds nothing
+twice.  So no request is ever applied twice or skipped, and landed files are
+left in place.
 
 The archive tables ``grade_lines`` / ``score_lines`` hold the landed files'
 raw lines (``source_file, line_no, line``); ``load_requests`` holds requests.
@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 
 from landingzone.functions.casts import is_blank, to_float
 from landingzone.functions.sql import float_sql, int_sql, strip_sql
-from landingzone.operators.tables import append_rows, create_database, create_table
+from landingzone.operators.tables import append_once, append_rows, create_database, create_table
 from landingzone.operators.work import scratch_path
 from landingzone.sources.archive import archive_database, read_archive
 from landingzone.sources.delimited import NULL_MARKER, parse_lines, read_delimited
@@ -82,10 +82,6 @@ LOG_SCHEMA = (
 )
 
 
-# The partition column that holds the load request of a row.
-REQUEST = "load_request"
-
-
 def log_table_for(table: DelimitedTable) -> str:
     return f"{table.name}_load_log"
 
@@ -207,24 +203,12 @@ def load_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ensure_table(spark: SparkSession, table: DelimitedTable) -> None:
-    """Create database, table and load log if missing; existing definitions are kept.
-
-    The rows of each load request are partitions of their own, so a request
-    that is applied again replaces its rows instead of adding them.
-    """
+    """Create database, table and load log if missing; existing definitions are kept."""
     create_database(spark, table.name.rsplit(".", 1)[0])
-    create_table(
-        spark, table.name, f"{table.schema}, {REQUEST} bigint", partition_by=(*table.partition_by, REQUEST), sep=table.sep
-    )
+    create_table(spark, table.name, table.schema, partition_by=table.partition_by, sep=table.sep)
     create_table(spark, log_table_for(table), LOG_SCHEMA)
 
 
-def loaded_rows(spark: SparkSession, table: DelimitedTable) -> DataFrame:
-    """All rows of the table, without the request that brought them."""
-    spark.catalog.refreshTable(table.name)
-    return spark.table(table.name).drop(REQUEST)
-
-
 def _read_manifest(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.schema(LOG_SCHEMA).parquet(path)
@@ -232,22 +216,24 @@ def _read_manifest(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def _load_batch(table: DelimitedTable, outcomes: DataFrame, lines: DataFrame) -> None:
-    """Write one copy of each loaded file's lines per request naming it."""
-    loaded = outcomes.where(F.col("status") == F.lit("loaded")).select(F.col("request_id").alias(REQUEST), "source_file")
-    rows = parse_lines(lines.join(loaded, "source_file"), table.schema, table.sep, keep=(REQUEST,))
-    parts = [*table.partition_by, REQUEST]
-    columns = [c for c in rows.columns if c not in parts] + parts
-    rows.select(*columns).hint("rebalance", *parts).write.insertInto(table.name, overwrite=True)
+def _batch_name(batch: DataFrame) -> str:
+    """A name that only these requests have."""
+    ids = F.col("request_id")
+    first, last, n, mix = batch.agg(F.min(ids), F.max(ids), F.count("*"), F.bit_xor(F.xxhash64(ids))).first()
+    return f"requests-{first}-{last}-{n}-{mix & (1 << 64) - 1:016x}"
 
 
-def _commit_batch(spark: SparkSession, table: DelimitedTable, batch: DataFrame, lines: DataFrame) -> None:
-    """Load a batch, then log it. A run that stops in between loads the same partitions again."""
-    log_name = log_table_for(table)
-    _load_batch(table, batch, lines)
-    append_rows(batch, log_name)
-    spark.catalog.refreshTable(table.name)
-    spark.catalog.refreshTable(log_name)
+def _load_batch(table: DelimitedTable, batch: DataFrame, lines: DataFrame, name: str) -> None:
+    """Append one copy of each loaded file's lines per request naming it, once for the batch of that name."""
+    loaded = batch.where(F.col("status") == F.lit("loaded")).select("source_file")
+    append_once(parse_lines(lines.join(loaded, "source_file"), table.schema, table.sep), table.name, name)
+
+
+def _commit_batch(table: DelimitedTable, batch: DataFrame, lines: DataFrame) -> None:
+    """Load a batch, then log it. A run that stops in between finishes the same batch at the next call."""
+    name = _batch_name(batch)
+    _load_batch(table, batch, lines, name)
+    append_once(batch, log_table_for(table), name)
 
 
 def apply_requests(
@@ -276,7 +262,7 @@ def apply_requests(
     if manifest is not None:
         unlogged = manifest.join(spark.table(log_name).select("request_id"), "request_id", "left_anti")
         if unlogged.limit(1).count():
-            _commit_batch(spark, table, unlogged, lines)
+            _commit_batch(table, manifest, lines)
 
     base = logged_total()
     mine = requests.where(F.col("target_table") == F.lit(table.short_name))
@@ -295,7 +281,7 @@ def apply_requests(
     outcomes.write.mode("overwrite").parquet(manifest_path)
     batch = spark.read.schema(LOG_SCHEMA).parquet(manifest_path)
     if batch.limit(1).count():
-        _commit_batch(spark, table, batch, lines)
+        _commit_batch(table, batch, lines)
     return spark.table(log_name)
 
 
@@ -309,7 +295,7 @@ def _ingest(spark: SparkSession, data_dir: str, table: DelimitedTable) -> DataFr
     requests = read_archive(spark, data_dir, "load_requests")
     lines = read_archive(spark, data_dir, table.lines_table)
     apply_requests(spark, table, requests, lines)
-    return loaded_rows(spark, table)
+    return spark.table(table.name)
 
 
 def grades_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

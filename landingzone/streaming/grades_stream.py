@@ -7,18 +7,19 @@ table's delimited-line rule.  Each micro-batch is appended to the table
 together with ``source_file`` and ``line_no``.
 
 Exactly-once: the stream's checkpoint records which files each micro-batch
-took, and a micro-batch's rows are a partition of their own.  A replayed
-micro-batch replaces its partition, so after a restart no file is appended
-twice or skipped.
+took, and a micro-batch that is replayed after a stop is appended only as far
+as it wasn't before.  So after a restart no file is appended twice or skipped.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from landingzone.operators.tables import create_database, create_table
+from landingzone.operators.tables import append_once, create_database, create_table
 from landingzone.sources.delimited import split_line
 
 GRADES_SCHEMA = "c1 string, c2 float, c3 float, c4 float, c5 float, c6 float, c7 float"
@@ -55,11 +56,9 @@ def read_grade_file_stream(spark: SparkSession, landing_dir: str, max_files_per_
     return reader.load(landing_dir)
 
 
-def write_batch(batch: DataFrame, batch_id: int, table: str) -> None:
-    """Write a micro-batch as the partition ``batch_id`` of ``table``."""
-    rows = parse_grade_lines(file_lines(batch)).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    rows.write.insertInto(table, overwrite=True)
-    batch.sparkSession.catalog.refreshTable(table)
+def write_batch(batch: DataFrame, batch_id: int, table: str, stream: str) -> None:
+    """Append a micro-batch of the stream named ``stream`` to ``table``, once however often it is replayed."""
+    append_once(parse_grade_lines(file_lines(batch)), table, f"{stream}-{batch_id}")
 
 
 def start_grades_stream(
@@ -72,12 +71,14 @@ def start_grades_stream(
 ) -> StreamingQuery:
     """Start appending landed grade files to ``table``; the caller owns the query."""
     create_database(spark, table.rsplit(".", 1)[0])
-    create_table(spark, table, f"source_file string, line_no int, {GRADES_SCHEMA}, batch_id bigint", partition_by=("batch_id",))
+    create_table(spark, table, f"source_file string, line_no int, {GRADES_SCHEMA}")
+    # Batches are numbered within a checkpoint.
+    name = "stream-" + hashlib.sha1(checkpoint_dir.encode()).hexdigest()[:12]
     stream = read_grade_file_stream(spark, landing_dir, max_files_per_trigger)
     writer = (
         stream.writeStream.queryName(f"grades_stream_{table.replace('.', '_')}")
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(lambda df, batch_id: write_batch(df, batch_id, table))
+        .foreachBatch(lambda df, batch_id: write_batch(df, batch_id, table, name))
     )
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.start()

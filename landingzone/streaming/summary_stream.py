@@ -110,6 +110,12 @@ def fold_batch(
     replace_table(finish_partials(spark.table(partials_table)), table, partition_by=(PARTITION_COLUMN,))
 
 
+def publish_summary(spark: SparkSession, table: str = SUMMARY_TABLE, partials_table: str = STREAM_PARTIALS_TABLE) -> DataFrame:
+    """Replace the summary table from the state as it is, such as after another job has replaced it; return the table."""
+    spark.catalog.refreshTable(partials_table)
+    return replace_table(finish_partials(spark.table(partials_table)), table, partition_by=(PARTITION_COLUMN,))
+
+
 def read_summary(spark: SparkSession, table: str = SUMMARY_TABLE) -> DataFrame:
     """Read the summary table from a session other than the stream's own.
 

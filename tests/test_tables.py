@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-from landingzone.operators.tables import append_rows, create_database, create_table, preview, replace_table
+from landingzone.operators import tables
+from landingzone.operators.tables import append_once, append_rows, create_database, create_table, preview, read_table, replace_table, table_folder
+from landingzone.operators.work import path_exists
 
 
 def test_column_names_with_spaces_and_backticks(spark):
@@ -34,3 +36,37 @@ def test_replace_then_preview(spark):
     replace_table(df.where("n < 5"), "tables_test.numbers", partition_by=("g",))
     assert spark.table("tables_test.numbers").count() == 5
     assert preview(spark, "tables_test.numbers", 3).count() == 3
+
+
+def test_a_replaced_table_is_never_lost(spark, monkeypatch):
+    """A run may stop at any statement of a replacement: the old or the new rows are there, and old versions don't pile up."""
+    name = "tables_test.kept"
+    rows = spark.range(9).selectExpr("id", "CAST(id % 2 AS float) AS g")
+
+    def stop(*_):
+        raise InterruptedError
+
+    seen = set()
+    for limit, step in enumerate(["write_note", "_declare", None, "_declare", "write_note", None], start=1):
+        with monkeypatch.context() as patch:
+            if step:
+                patch.setattr(tables, step, stop)
+            try:
+                replace_table(rows.where(f"id < {limit}"), name, partition_by=("g",))
+            except InterruptedError:
+                pass
+        if limit > 1:
+            found = read_table(spark, name)
+            assert found.dtypes == [("id", "bigint"), ("g", "float")]
+            seen.add((limit, found.count()))
+    assert seen == {(2, 2), (3, 3), (4, 4), (5, 4), (6, 6)}
+    folder = table_folder(spark, name)
+    assert [path_exists(spark, f"{folder}.{k}") for k in range(4)] == [True, True, True, False]
+
+
+def test_a_batch_is_appended_once(spark):
+    create_table(spark, "tables_test.batches", "n int, g int", partition_by=("g",))
+    rows = spark.createDataFrame([(1, 1), (2, None), (1, 1)], "n int, g int")
+    for batch in ("a", "a", "b", "a"):
+        append_once(rows, "tables_test.batches", batch)
+    assert sorted(map(tuple, spark.table("tables_test.batches").collect()), key=repr) == sorted([(1, 1), (1, 1), (2, None)] * 2, key=repr)

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+from landingzone.operators.tables import table_folder
+from landingzone.operators.work import move_data_files, scratch_path
 from landingzone.plans import warehouse
 from landingzone.plans.warehouse import DelimitedTable, apply_requests, request_outcomes
+from landingzone.sources.delimited import parse_lines
 
 
 def _table(name: str, partitioned: bool = False) -> DelimitedTable:
@@ -64,24 +67,43 @@ def test_resume_after_stop_between_append_and_log(spark):
     warehouse.ensure_table(spark, t)
     # Simulate a run that appended its batch and stopped before logging it.
     outcomes = request_outcomes(reqs, {t.short_name: lines})
-    warehouse._load_batch(t, outcomes, lines)
+    warehouse._load_batch(t, outcomes, lines, warehouse._batch_name(outcomes))
     spark.catalog.refreshTable(t.name)
     assert spark.table(t.name).count() == 2
-    from landingzone.operators.work import scratch_path
-
     outcomes.write.mode("overwrite").parquet(scratch_path(spark, "loads", warehouse.log_table_for(t), "manifest"))
     apply_requests(spark, t, reqs, lines)
     assert spark.table(t.name).count() == 2
     assert spark.table(warehouse.log_table_for(t)).count() == 1
 
 
+def test_resume_after_stop_while_files_move(spark):
+    """Part of a batch's files are under the table already; the rest follows, and nothing comes twice."""
+    t = _table("scores_b", partitioned=True)
+    lines = _lines(spark, {"s.tsv": [f"s{i}\t1\t{i % 5}" for i in range(50)]})
+    reqs = _requests(spark, t.short_name, ["s.tsv", "s.tsv"])
+    warehouse.ensure_table(spark, t)
+    outcomes = request_outcomes(reqs, {t.short_name: lines})
+    outcomes.write.mode("overwrite").parquet(scratch_path(spark, "loads", warehouse.log_table_for(t), "manifest"))
+    batch = spark.read.parquet(scratch_path(spark, "loads", warehouse.log_table_for(t), "manifest"))
+    name = warehouse._batch_name(batch)
+    staged = scratch_path(spark, "appends", t.name, name)
+    loaded = parse_lines(lines.crossJoin(spark.range(2)), t.schema, t.sep)
+    loaded.repartition("partition_col").write.partitionBy("partition_col").parquet(staged)
+    move_data_files(spark, f"{staged}/partition_col=3", f"{table_folder(spark, t.name)}/partition_col=3", name)
+    for _ in range(2):
+        apply_requests(spark, t, reqs, lines)
+        counts = spark.table(t.name).groupBy("partition_col").count().collect()
+        assert {r.partition_col: r["count"] for r in counts} == dict.fromkeys(range(5), 20)
+    assert spark.sql(f"SHOW PARTITIONS {t.name}").count() == 5
+
+
 def test_stray_rows_neither_stop_nor_hide_a_load(spark):
     t = _table("grades_d")
     lines = _lines(spark, {"a.csv": ["x,1"]})
     warehouse.ensure_table(spark, t)
-    spark.sql(f"INSERT INTO {t.name} VALUES ('stray', 1.0, NULL)")
+    spark.sql(f"INSERT INTO {t.name} VALUES ('stray', 1.0)")
     apply_requests(spark, t, _requests(spark, t.short_name, ["a.csv"]), lines)
-    assert sorted(r.c1 for r in warehouse.loaded_rows(spark, t).collect()) == ["stray", "x"]
+    assert sorted(r.c1 for r in spark.table(t.name).collect()) == ["stray", "x"]
 
 
 def test_partitions_come_from_the_data(spark):
@@ -89,7 +111,7 @@ def test_partitions_come_from_the_data(spark):
     lines = _lines(spark, {"s.tsv": ["a\t1.5\t1", "b\t2.5\t2", "c,d\tbad\t2", "e\t4"]})
     reqs = _requests(spark, t.short_name, ["s.tsv", "s.tsv"])
     apply_requests(spark, t, reqs, lines)
-    table = warehouse.loaded_rows(spark, t)
+    table = spark.table(t.name)
     assert table.columns == ["c1", "c2", "partition_col"]
     assert table.count() == 8
     parts = sorted((r.partition_col for r in table.select("partition_col").distinct().collect()), key=repr)
@@ -99,7 +121,7 @@ def test_partitions_come_from_the_data(spark):
 def test_create_table_keeps_existing_definition(spark):
     t = _table("grades_e")
     warehouse.ensure_table(spark, t)
-    spark.sql(f"INSERT INTO {t.name} VALUES ('kept', 1.0, 7)")
+    spark.sql(f"INSERT INTO {t.name} VALUES ('kept', 1.0)")
     warehouse.ensure_table(spark, t)
     assert spark.table(t.name).count() == 1
 
