@@ -22,7 +22,7 @@ so a batch that is applied again after a stop adds nothing twice.
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -143,6 +143,24 @@ def append_once(df: DataFrame, name: str, batch: str) -> None:
     spark.catalog.refreshTable(name)
 
 
+def batches(pending: DataFrame, log: str, key: str) -> Iterator[tuple[DataFrame, str]]:
+    """The rows of ``pending`` whose ``key`` the table ``log`` lacks, as batches to apply, each with a name for it.
+
+    First comes a batch that an earlier run took and didn't finish, just as it was then; what else is new comes second.
+    Append the results and then the batch to ``log``, both by :func:`append_once` with its name, before the next one.
+    """
+    spark, manifest = pending.sparkSession, scratch_path(pending.sparkSession, "batches", log)
+    for taken in (True, False):
+        if not taken:
+            pending.join(spark.table(log).select(key), key, "left_anti").select(pending.columns).write.mode("overwrite").parquet(manifest)
+        elif not path_exists(spark, f"{manifest}/_SUCCESS"):
+            continue
+        batch = spark.read.schema(pending.schema).parquet(manifest)
+        if batch.join(spark.table(log).select(key), key, "left_anti").limit(1).count():
+            first, last, n, mix = batch.agg(F.min(key), F.max(key), F.count("*"), F.bit_xor(F.xxhash64(key))).first()
+            yield batch, f"batch-{first}-{last}-{n}-{mix & (1 << 64) - 1:016x}"
+
+
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Materialize ``df`` into a staging directory and return a reader over it.
 

@@ -53,7 +53,7 @@ def refresh_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     Nothing is cached: each call builds a new reader, so files are listed and
     read again.
     """
-    return student_summary_etl(spark, data_dir)
+    return student_summary_etl(spark, data_dir, show=0)
 
 
 def run_every(job: Callable[[], object], every_seconds: float = 60.0, runs: int | None = None) -> None:

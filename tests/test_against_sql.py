@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from landingzone.plans import intake_reports, student_summary, students, summary_refresh, warehouse
+from landingzone.plans import intake_archive, intake_reports, student_summary, students, summary_refresh, warehouse
 from tests.compare import assert_matches_sql
 from tests.conftest import data_dir
 
@@ -49,6 +49,19 @@ def test_job_matches_reference_sql(spark, scale, job, sql):
     assert_matches_sql(job(spark, folder), sql, folder)
 
 
+# Jobs over the raw uploads, whose parsed form ``student_intake`` is in all folders but the odd one.
+RAW_CASES = [
+    (student_summary.summary_of_landed_files, student_summary.SUMMARY_BY_FIELD_SQL),
+    (intake_archive.intake_archive_build, intake_archive.ARCHIVED_LINES_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", RAW_CASES, ids=[c[0].__name__ for c in RAW_CASES])
+def test_job_over_raw_uploads_matches_reference_sql(spark, job, sql):
+    folder = data_dir("sf0.01")
+    assert_matches_sql(job(spark, folder), sql, folder)
+
+
 def test_csv_roundtrip_returns_current_rows_unchanged(spark):
     folder = data_dir("odd")
     assert_matches_sql(intake_reports.intake_csv_roundtrip(spark, folder), intake_reports.CURRENT_RAW_LINES_SQL, folder)
