@@ -1,10 +1,10 @@
 """Grade files appended to the grades table as they land.
 
-The landing folder is read as a file stream.  Each file is read whole (like a
-compressed file, one file is one task) so that every line keeps its line
-number; lines are then split with ``posexplode`` and parsed by the grades
-table's delimited-line rule.  Each micro-batch is appended to the table
-together with ``source_file`` and ``line_no``.
+The landing folder is read as a file stream, line by line, so a large file is
+many tasks.  A line's number is its place in its part of the file plus the
+lines of the parts before it.  Lines are parsed by the grades table's
+delimited-line rule, and each micro-batch is appended to the table together
+with ``source_file`` and ``line_no``.
 
 Exactly-once: the stream's checkpoint records which files each micro-batch
 took, and a micro-batch that is replayed after a stop is appended only as far
@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -26,17 +26,18 @@ GRADES_SCHEMA = "c1 string, c2 float, c3 float, c4 float, c5 float, c6 float, c7
 STREAM_TABLE = "test.grades_stream"
 
 
-def file_lines(files: DataFrame, path_column: str = "source_file") -> DataFrame:
-    """Split whole-file rows (``value``) into ``(source_file, line_no, line)``.
+def numbered_lines(lines: DataFrame) -> DataFrame:
+    """``(source_file, line_no, line)`` of lines ``(source_file, line, part)``, where ``part`` is where a task's part begins.
 
-    A final line terminator does not start another line, and an empty file
-    has no lines.
+    Rows of a part come in the order of the file, so a part's smallest generated id is that of its first line.  Only one
+    row for each part is ordered and sent to the others.
     """
-    body = F.when(F.col("value").endswith("\n"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(F.col("value"))
-    non_empty = files.where(F.length("value") > 0)
-    exploded = non_empty.select(path_column, F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"))
-    return exploded.where(F.col("line").isNotNull()).select(
-        F.col(path_column).alias("source_file"), (F.col("pos") + 1).cast("int").alias("line_no"), "line"
+    placed = lines.withColumn("at", F.monotonically_increasing_id())
+    parts = placed.groupBy("source_file", "part").agg(F.min("at").alias("first"), F.count("*").alias("n"))
+    before = Window.partitionBy("source_file").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select("source_file", "part", (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first") + 1).alias("shift"))
+    return placed.join(parts, ["source_file", "part"]).select(
+        "source_file", (F.col("at") + F.col("shift")).cast("int").alias("line_no"), "line"
     )
 
 
@@ -45,20 +46,21 @@ def parse_grade_lines(lines: DataFrame) -> DataFrame:
 
 
 def read_grade_file_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of landed grade files, one row per file with its path.
+    """Stream of the lines of landed grade files, each with its path and the part of the file it was read in.
 
     Files are landed under ``source_file=<path>`` folders, so the original
     path comes back as a partition column.
     """
-    reader = spark.readStream.format("text").option("wholetext", "true")
+    reader = spark.readStream.option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(landing_dir)
+    lines = reader.text(landing_dir)
+    return lines.select("source_file", F.col("value").alias("line"), F.col("_metadata.file_block_start").alias("part"))
 
 
 def write_batch(batch: DataFrame, batch_id: int, table: str, stream: str) -> None:
     """Append a micro-batch of the stream named ``stream`` to ``table``, once however often it is replayed."""
-    append_once(parse_grade_lines(file_lines(batch)), table, f"{stream}-{batch_id}")
+    append_once(parse_grade_lines(numbered_lines(batch)), table, f"{stream}-{batch_id}")
 
 
 def start_grades_stream(
