@@ -16,9 +16,11 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landingzone.llm.components import connected
+from landingzone.llm.jaccard import in_blocks, meet_at_leaves
 from landingzone.llm.words import mix, slices, text_bytes
 
 SAMPLES = 128
@@ -116,27 +118,33 @@ def fingerprint(docs: DataFrame, *keep: str) -> DataFrame:
     return docs.select(*keep, F.col("text").alias("__text")).mapInArrow(walk, schema)
 
 
-def agreement(a: str, b: str) -> Column:
-    """Share of equal samples of two fingerprint columns."""
-    pairs = f"sequence(1, {2 * SAMPLES}, 2), i -> substring({a}, i, 2) = substring({b}, i, 2)"
-    return F.expr(f"size(filter({pairs})) / {float(SAMPLES)}D")
+def near_copies(prints: DataFrame, folder: str, least: float = 0.8, bands: int = 24, width: int = 5) -> DataFrame:
+    """The class of each different ``fingerprint`` (as bytes): texts whose fingerprints agree in at least ``least`` of their
+    samples are linked, and ``class_id`` is the smallest ``doc_id`` that links lead to.
 
+    A band is the values of ``width`` sampled places. Two fingerprints that share one are candidates, and all fingerprints
+    of a band are compared; a band of many is dealt out in blocks, so that no task gets it whole. At a likeness of 0.8 a
+    pair shares no band once in 14,000 times. ``folder`` is new and shared by all executors.
+    """
+    spark = prints.sparkSession
 
-def near_copies(prints: DataFrame, key: str, least: float = 0.8, bands: int = 24, width: int = 5) -> DataFrame:
-    """Links ``(a, b, likeness)`` between texts whose fingerprints agree in at least ``least`` of their samples.
+    def kept(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
 
-    Takes ``key`` and ``fingerprint``. Texts with the same fingerprint are one class, named by its smallest key; a class
-    links to the smallest key of each of its bands, so a band that many texts share has as many links, not their pairs.
-    """
-    classes = prints.groupBy("fingerprint").agg(F.min(key).alias("a"))
+    own = F.xxhash64("fingerprint").alias("set")
+    distinct = kept(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")).select(own, "fingerprint", "doc_id"), "distinct")
     draw = np.random.default_rng(5)
     picks = [sorted(draw.choice(SAMPLES, width, replace=False)) for _ in range(bands)]
-    keys = F.array(
-        *[F.xxhash64(F.lit(n), *[F.substring("fingerprint", int(2 * p + 1), 2) for p in pick]) for n, pick in enumerate(picks)]
-    )
-    banded = classes.select("a", F.explode(keys).alias("band"))
-    heads = banded.groupBy("band").agg(F.min("a").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
-    pairs = banded.join(heads, "band").where("a != b").select("a", "b").distinct()
-    left = classes.select("a", F.col("fingerprint").alias("fa"))
-    right = classes.select(F.col("a").alias("b"), F.col("fingerprint").alias("fb"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", agreement("fa", "fb").alias("likeness")).where(F.col("likeness") >= least)
+    keys = [F.xxhash64(F.lit(n), *[F.substring("fingerprint", int(p) + 1, 1) for p in pick]) for n, pick in enumerate(picks)]
+    banded = distinct.select("set", F.explode(F.array(*keys)).alias("leaf"))
+    shared = banded.groupBy("leaf").agg(F.count("*").alias("n")).where("n > 1")
+    # Shared bands grow with the documents, so no executor gets all of them, however few they are now.
+    met = kept(banded.join(shared.hint("merge"), "leaf"), "met")
+    met = met.join(distinct.select("set", F.col("fingerprint").alias("bits")).hint("merge"), "set")
+    candidates = in_blocks(met, "leaf", "n").select("leaf", "pair", "block", "set", "bits")
+    roots = connected(candidates.mapInArrow(meet_at_leaves(least), "a long, b long"), f"{folder}/links")
+    named = distinct.join(roots.withColumnRenamed("node", "set").hint("merge"), "set", "left")
+    named = kept(named.select("fingerprint", "doc_id", F.coalesce("root", "set").alias("root")), "named")
+    heads = named.groupBy("root").agg(F.min("doc_id").alias("class_id"))
+    return kept(named.join(heads.hint("merge"), "root").select("fingerprint", "class_id"), "classes")

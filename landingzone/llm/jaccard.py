@@ -119,7 +119,7 @@ def local_components(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         root = new
 
 
-def _in_blocks(rows: DataFrame, group: str, size: str) -> DataFrame:
+def in_blocks(rows: DataFrame, group: str, size: str) -> DataFrame:
     """Copy the sets of a group to the pairs of blocks that compare them all; most groups are one block.
 
     Adds ``block``, a set's own, and ``pair``, the two blocks that meet.
@@ -150,13 +150,13 @@ def _runs(batches: Iterator[pa.RecordBatch], group: str) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _meet(least: float):
+def meet_at_leaves(least: float):
     """Links between sets at one leaf whose signatures are alike: each set with the first of its kind there."""
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _runs(batches, "leaf"):
             leaf, pair, own, key = (table[c].to_numpy() for c in ("leaf", "pair", "block", "set"))
-            bits = np.frombuffer(b"".join(table["bits"].to_pylist()), np.uint8).reshape(-1, TOKENS)
+            bits = np.frombuffer(b"".join(table["bits"].to_pylist()), np.uint8).reshape(len(key), -1)
             one_block = (pair >> 31) == (pair & ((1 << 31) - 1))
             left, right, at = [], [], np.arange(len(key))
             for shift in range(1, len(key)):
@@ -252,15 +252,15 @@ def similar_documents(docs: DataFrame, folder: str, least: float = LEAST) -> Dat
     met = kept(first.select("set", "bits", F.explode(F.array_distinct("paths")).alias("leaf")), "leaves")
     shared = kept(met.groupBy("leaf").agg(F.count("*").alias("n")).where("n > 1"), "shared")
     # Shared leaves and groups grow with the documents, so no executor gets all of them, however few they are now.
-    candidates = _in_blocks(met.join(shared.hint("merge"), "leaf"), "leaf", "n").select("leaf", "pair", "block", "set", "bits")
-    stars = connected(candidates.mapInArrow(_meet(least - SLACK), "a long, b long"), f"{folder}/candidates")
+    candidates = in_blocks(met.join(shared.hint("merge"), "leaf"), "leaf", "n").select("leaf", "pair", "block", "set", "bits")
+    stars = connected(candidates.mapInArrow(meet_at_leaves(least - SLACK), "a long, b long"), f"{folder}/candidates")
 
     sizes = kept(stars.groupBy("root").agg((F.count("*") + 1).alias("n")), "sizes")
     groups = stars.select(F.col("node").alias("set"), "root").unionByName(sizes.select(F.col("root").alias("set"), "root"))
     groups = kept(groups.join(sizes, "root").join(distinct.select("set", "doc_id"), "set"), "groups")
     texts = docs.join(groups.withColumnRenamed("doc_id", "id").hint("merge"), F.col("doc_id").eqNullSafe(F.col("id")))
     sets = texts.select("text", "set", "root", "n").mapInArrow(_gather, "set long, root long, n long, shingles binary")
-    verified = _in_blocks(sets, "root", "n").select("root", "pair", "block", "set", "shingles")
+    verified = in_blocks(sets, "root", "n").select("root", "pair", "block", "set", "shingles")
     links = kept(verified.mapInArrow(_verify(least), "a long, n_links long, b long"), "links")
 
     roots = connected(links.select("a", "b"), f"{folder}/classes")
