@@ -14,10 +14,10 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from landingzone.plans import intake_archive, intake_reports, student_summary, students, summary_refresh, warehouse
+from landingzone.plans import intake_archive, intake_reports, student_summary, students, summary_refresh, text_tables, warehouse
 from landingzone.plans.summary_refresh import run_every
 
-_MODULES = (student_summary, summary_refresh, intake_archive, intake_reports, students, warehouse)
+_MODULES = (student_summary, summary_refresh, intake_archive, intake_reports, students, warehouse, text_tables)
 
 
 def find_job(name: str):

@@ -90,9 +90,10 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"{path} can't be written")
 
 
-def move_data_files(spark: SparkSession, source: str, target: str, prefix: str) -> None:
+def move_data_files(spark: SparkSession, source: str, target: str, prefix: str, flat: bool = False) -> None:
     """Move all data files below ``source`` to the same folders below ``target``; ``prefix`` leads their names there.
 
+    With ``flat`` all go into ``target`` itself, and a digest of the folder they were in keeps their names apart.
     Nothing is copied or rewritten. A call that stopped on the way is finished by the next one: it moves what is left.
     """
     files, root = _file_system(spark, source)
@@ -105,6 +106,8 @@ def move_data_files(spark: SparkSession, source: str, target: str, prefix: str)
         folder, _, name = files.makeQualified(path).toString()[start:].rpartition("/")
         if name.startswith(("_", ".")):
             continue
+        if flat:
+            folder, name = "", f"{hashlib.sha1(folder.encode()).hexdigest()[:16]}-{name}"
         to = new_path("/".join(part for part in (target, folder, f"{prefix}-{name}") if part))
         files.mkdirs(to.getParent())
         if not files.rename(path, to):

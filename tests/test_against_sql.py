@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from landingzone.plans import intake_archive, intake_reports, student_summary, students, summary_refresh, warehouse
+from landingzone.plans import intake_archive, intake_reports, student_summary, students, summary_refresh, text_tables, warehouse
 from tests.compare import assert_matches_sql
 from tests.conftest import data_dir
 
@@ -35,6 +35,7 @@ CASES = [
     (warehouse.score_lines_scan, warehouse.SCORE_LINES_PARSED_SQL),
     (warehouse.cohort_year_distribution, warehouse.COHORT_YEAR_LINES_SQL),
     (warehouse.load_request_outcomes, warehouse.REQUEST_OUTCOMES_SQL),
+    (text_tables.grades_text_table, text_tables.GRADE_FILES_READ_SQL),
     (warehouse.grades_ingest, warehouse.LOADED_GRADES_SQL),
     (warehouse.cohort_scores_ingest, warehouse.LOADED_COHORT_SCORES_SQL),
     (warehouse.grade_table_summary, warehouse.GRADES_BY_FIRST_FIELD_SQL),
