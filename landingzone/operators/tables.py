@@ -231,6 +231,13 @@ def read_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
+def open_replaceable(spark: SparkSession, name: str, schema: str) -> DataFrame:
+    """The table that :func:`replace_table` keeps under that name; without any version of it, a new empty one."""
+    if not spark.catalog.tableExists(name) and _newest_version(spark, name) is None:
+        return replace_table(spark.createDataFrame([], schema), name)
+    return read_table(spark, name)
+
+
 def preview(spark: SparkSession, name: str, n: int = 10) -> DataFrame:
     """Up to ``n`` rows of a table, in no particular order (not a top-k)."""
     return read_table(spark, name).limit(n)

@@ -24,6 +24,8 @@ from landingzone.sources.csv import land_csv, read_landed_csv
 SNAPSHOT_TABLE = "test.intake_snapshot"
 GOOD_TABLE = "test.intake_good"
 QUARANTINE_TABLE = "test.intake_quarantine"
+# The day that file names count from.
+FIRST_FILE_DAY = "2024-01-01"
 
 
 def typed_intake(intake: DataFrame) -> DataFrame:
@@ -94,6 +96,23 @@ def landing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.landing_audit(intake, files)
 
 
+def late_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after the day in its name each intake file landed.
+
+    ``intake_DDD_N.csv`` carries the day ``DDD`` days after 2024-01-01; other names carry none, and their columns are NULL. A
+    file that lands before its day has negative ``days_late`` and 0 ``weeks_late``.
+    """
+    name = F.substring_index("file_path", "/", -1)
+    day = F.regexp_extract(name, r"\Aintake_([0-9]{3})_[0-9]+\.csv\z", 1).try_cast("int")
+    dated = read_archive(spark, data_dir, "intake_files").select(
+        "landing_id", "file_path", "landed_at", F.date_add(F.lit(FIRST_FILE_DAY).cast("date"), day).alias("file_day")
+    )
+    days = F.date_diff(F.col("landed_at").cast("date"), "file_day")
+    dated = dated.withColumn("days_late", days)
+    weeks = F.when(F.col("days_late") < 0, 0).otherwise(F.floor(F.col("days_late") / 7)).cast("int")
+    return dated.withColumn("weeks_late", weeks)
+
+
 def relanding_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines added and removed by each re-upload against the previous upload of its path."""
     intake, files = intake_tables(spark, data_dir)
@@ -283,3 +302,10 @@ UPLOADER_ACTIVITY_SQL = (
     "count(*) FILTER (WHERE n = 0) AS header_only_uploads, count(*) FILTER (WHERE bad_header) AS bad_headers, "
     "CAST(sum(n) AS BIGINT) AS data_lines FROM u GROUP BY uploaded_by"
 )
+
+LATE_UPLOADS_SQL = (
+    "SELECT landing_id, file_path, landed_at, file_day, CAST(d AS INTEGER) AS days_late, CAST(greatest(d, 0) // 7 * (d - d + 1) AS INTEGER) "
+    "AS weeks_late FROM (SELECT *, CAST(landed_at AS DATE) - file_day AS d FROM (SELECT landing_id, file_path, landed_at, "
+    f"DATE '{FIRST_FILE_DAY}' + TRY_CAST(regexp_extract(file_path, '(^|/)intake_([0-9]{{3}})_[0-9]+[.]csv$', 2) AS INTEGER) "
+    "AS file_day FROM intake_files))"
+)

@@ -1,83 +1,55 @@
 """Per-student tables built from intake uploads.
 
-``students_current`` holds one current record per student and is maintained
-by upsert: each run merges only the uploads not merged before (recorded in a
-merge log), inserting new students and replacing existing ones when the
-upload is later.  The table is partitioned by a hash bucket of the student
-key, and a run rewrites only the buckets its uploads touch (dynamic partition
-overwrite), so the cost of a run follows the size of its uploads, not of the
-table.  Merging is idempotent: re-merging an upload picks the same winners,
-so a run that stops after writing and before logging is simply repeated.
-
-``students_history`` keeps every version of each record with its validity
-period (a type-2 history).  Uploads may land late (an older ``landed_at``
-after newer ones), and a late observation can split an existing version, so
-versions are derived from the full list of observations (one per student
-and upload) rather than from the previous versions.  The observations are
-kept as a table bucketed like ``students_current``; a run adds the new
-uploads' observations and recomputes the versions of the touched buckets
-only.
+``students_current`` holds one current record per student, maintained by upsert: each run merges only the uploads not merged
+before, inserting new students and replacing existing ones when the upload is later.
+
+``students_history`` keeps every version of each record with its validity period (a type-2 history). Uploads may land late
+(an older ``landed_at`` after newer ones), and a late observation can split an existing version, so versions are derived
+from the full list of observations (one per student and upload) of the students that a run's uploads name.
+
+Both are :mod:`keyed tables <landingzone.operators.keyed>`: a run writes only the students that it changes. It folds its
+changes into the base when they have outgrown it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landingzone.functions.casts import cast_columns
-from landingzone.functions.intake import MEASURE_TYPES
+from landingzone.functions.intake import MEASURE_TYPES, student_key
 from landingzone.functions.sql import typed_columns_sql
+from landingzone.operators.keyed import KeyedTable, fold, open_keyed, replace_keys
 from landingzone.operators.merge import KEY, RECORD_COLUMNS, keyed_lines, latest_per_key, observations, versions
-from landingzone.operators.tables import append_rows, create_database, create_table, stage
+from landingzone.operators.tables import append_once, batches, create_table, stage
 from landingzone.sources.archive import archive_database, intake_tables
 
 CURRENT_TABLE = "test.students_current"
 MERGE_LOG = "test.students_current_merged"
 HISTORY_TABLE = "test.students_history"
-BUCKET = "key_bucket"
-DEFAULT_BUCKETS = 64
 
-_CURRENT_DDL = (
-    f"{KEY} string, landed_at timestamp_ntz, landing_id bigint, line_no int, "
-    + ", ".join(f"{c} {MEASURE_TYPES.get(c, 'string')}" for c in RECORD_COLUMNS)
-    + f", {BUCKET} int"
+_TYPED_RECORD = ", ".join(f"{c} {MEASURE_TYPES.get(c, 'string')}" for c in RECORD_COLUMNS)
+_CURRENT_DDL = f"{KEY} string, landed_at timestamp_ntz, landing_id bigint, line_no int, {_TYPED_RECORD}"
+_HISTORY_DDL = f"{KEY} string, valid_from timestamp_ntz, valid_to timestamp_ntz, landing_id bigint, line_no int, {_TYPED_RECORD}"
+_OBSERVATIONS_DDL = f"{KEY} string, landed_at timestamp_ntz, landing_id bigint, line_no int, " + ", ".join(
+    f"{c} string" for c in RECORD_COLUMNS
 )
 CURRENT_COLUMNS = [KEY, "landed_at", "landing_id", "line_no", *RECORD_COLUMNS]
 
 
-def _bucket(n: int):
-    return F.pmod(F.xxhash64(F.col(KEY)), F.lit(n)).cast("int")
-
-
-def merge_uploads(
-    intake: DataFrame,
-    files: DataFrame,
-    table: str = CURRENT_TABLE,
-    merge_log: str = MERGE_LOG,
-    buckets: int = DEFAULT_BUCKETS,
-) -> DataFrame:
+def merge_uploads(intake: DataFrame, files: DataFrame, table: str = CURRENT_TABLE, merge_log: str = MERGE_LOG) -> DataFrame:
     """Upsert every upload not yet merged into ``table``; return the table."""
     spark = intake.sparkSession
-    create_database(spark, table.rsplit(".", 1)[0])
-    create_table(spark, table, _CURRENT_DDL, partition_by=(BUCKET,))
-    create_table(spark, merge_log, "landing_id bigint, landed_at timestamp_ntz")
-
-    new = files.select("landing_id", "landed_at").join(spark.table(merge_log), "landing_id", "left_anti")
-    new = stage(new, merge_log + "_batch")
-    if new.limit(1).count() == 0:
-        return spark.table(table).select(*CURRENT_COLUMNS)
-
-    batch = cast_columns(latest_per_key(keyed_lines(intake, new).select(*CURRENT_COLUMNS)), MEASURE_TYPES)
-    batch = batch.withColumn(BUCKET, _bucket(buckets))
-    touched = batch.select(BUCKET).distinct()
-    existing = spark.table(table).join(touched, BUCKET, "left_semi").select(*CURRENT_COLUMNS, BUCKET)
-    merged = latest_per_key(existing.unionByName(batch.select(*CURRENT_COLUMNS, BUCKET)))
-    staged = stage(merged.select(*CURRENT_COLUMNS, BUCKET), table)
-    # Only the touched buckets are replaced; each is written by as few tasks as its size needs.
-    staged.hint("rebalance", BUCKET).write.insertInto(table, overwrite=True)
-    append_rows(new, merge_log)
-    spark.catalog.refreshTable(table)
-    return spark.table(table).select(*CURRENT_COLUMNS)
+    current = KeyedTable(table, _CURRENT_DDL, KEY, merge_log)
+    open_keyed(spark, current)
+    for uploads, name in batches(files.select("landing_id", "landed_at"), merge_log, "landing_id"):
+        batch = latest_per_key(keyed_lines(intake, uploads).select(*CURRENT_COLUMNS))
+        batch = stage(cast_columns(batch, MEASURE_TYPES), f"{table}_batch")
+        known = spark.table(table).join(batch.select(KEY), KEY, "left_semi")
+        both = batch.withColumn("is_new", F.lit(True)).unionByName(known.withColumn("is_new", F.lit(False)))
+        replace_keys(latest_per_key(both).where("is_new").drop("is_new"), uploads, current, name)
+    fold(spark, current)
+    return spark.table(table)
 
 
 def student_current_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,62 +68,24 @@ def record_history(intake: DataFrame, files: DataFrame) -> DataFrame:
     return cast_columns(versions(obs), MEASURE_TYPES)
 
 
-HISTORY_COLUMNS = [KEY, "valid_from", "valid_to", "landing_id", "line_no", *RECORD_COLUMNS]
-_OBSERVATIONS_DDL = (
-    f"{KEY} string, landed_at timestamp_ntz, landing_id bigint, line_no int, "
-    + ", ".join(f"{c} string" for c in RECORD_COLUMNS)
-    + f", {BUCKET} int"
-)
-_HISTORY_DDL = (
-    f"{KEY} string, valid_from timestamp_ntz, valid_to timestamp_ntz, landing_id bigint, line_no int, "
-    + ", ".join(f"{c} {MEASURE_TYPES.get(c, 'string')}" for c in RECORD_COLUMNS)
-    + f", {BUCKET} int"
-)
-
-
-def _overwrite_buckets(df: DataFrame, table: str) -> DataFrame:
-    """Replace the buckets present in ``df``; return the staged copy that was written."""
-    staged = stage(df, table)
-    staged.hint("rebalance", BUCKET).write.insertInto(table, overwrite=True)
-    df.sparkSession.catalog.refreshTable(table)
-    return staged
-
-
-def maintain_history(
-    intake: DataFrame,
-    files: DataFrame,
-    table: str = HISTORY_TABLE,
-    observations_table: str | None = None,
-    merge_log: str | None = None,
-    buckets: int = DEFAULT_BUCKETS,
-) -> DataFrame:
+def maintain_history(intake: DataFrame, files: DataFrame, table: str = HISTORY_TABLE) -> DataFrame:
     """Add the uploads not merged before to the history; return the history table.
 
-    Re-merging an upload changes nothing: its observations are already
-    present (duplicates collapse), and versions are recomputed from the
-    observations, not appended.
+    The observations of an upload are appended once, and the versions of the students in it are derived again from all of
+    their observations. Merging an upload again changes nothing.
     """
     spark = intake.sparkSession
-    observations_table = observations_table or table + "_observations"
-    merge_log = merge_log or table + "_merged"
-    create_database(spark, table.rsplit(".", 1)[0])
-    create_table(spark, table, _HISTORY_DDL, partition_by=(BUCKET,))
-    create_table(spark, observations_table, _OBSERVATIONS_DDL, partition_by=(BUCKET,))
-    create_table(spark, merge_log, "landing_id bigint, landed_at timestamp_ntz")
-
-    new = stage(files.select("landing_id", "landed_at").join(spark.table(merge_log), "landing_id", "left_anti"), merge_log + "_batch")
-    if new.limit(1).count():
-        obs_columns = [KEY, "landed_at", "landing_id", "line_no", *RECORD_COLUMNS]
-        fresh = observations(keyed_lines(intake, new)).withColumn(BUCKET, _bucket(buckets))
-        touched = fresh.select(BUCKET).distinct()
-        kept = spark.table(observations_table).join(touched, BUCKET, "left_semi")
-        all_obs = kept.select(*obs_columns, BUCKET).unionByName(fresh.select(*obs_columns, BUCKET)).distinct()
-        # The staged copy holds exactly the touched buckets' observations.
-        touched_obs = _overwrite_buckets(all_obs, observations_table)
-        history = cast_columns(versions(touched_obs.drop(BUCKET)), MEASURE_TYPES).withColumn(BUCKET, _bucket(buckets))
-        _overwrite_buckets(history.select(*HISTORY_COLUMNS, BUCKET), table)
-        append_rows(new, merge_log)
-    return spark.table(table).select(*HISTORY_COLUMNS)
+    history = KeyedTable(table, _HISTORY_DDL, KEY, f"{table}_merged")
+    open_keyed(spark, history)
+    seen = f"{table}_observations"
+    create_table(spark, seen, _OBSERVATIONS_DDL)
+    for uploads, name in batches(files.select("landing_id", "landed_at"), history.log, "landing_id"):
+        append_once(observations(keyed_lines(intake, uploads)), seen, name)
+        students = spark.table(seen).join(uploads, "landing_id", "left_semi").select(KEY)
+        rows = versions(spark.table(seen).join(students, KEY, "left_semi"))
+        replace_keys(cast_columns(rows, MEASURE_TYPES), uploads, history, name)
+    fold(spark, history)
+    return spark.table(table)
 
 
 def student_record_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,6 +94,30 @@ def student_record_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintain_history(intake, files, table=f"{archive_database(data_dir)}.students_history")
 
 
+def removed_students(intake: DataFrame, files: DataFrame) -> DataFrame:
+    """Students that some upload held and no current one does, with the last upload that held them and the one that replaced it.
+
+    One partial and final aggregation per student, so a placeholder on many lines costs a row per task.
+    """
+    order = Window.partitionBy("file_path").orderBy("landed_at", "landing_id")
+    uploads = files.select(
+        "landing_id",
+        F.lead("landing_id").over(order).alias("removed_by"),
+        F.lead("landed_at").over(order).alias("removed_at"),
+    )
+    lines = intake.select("landing_id", student_key("Student_ID").alias(KEY)).where(F.col(KEY).isNotNull())
+    removal = F.when(F.col("removed_by").isNotNull(), F.struct("removed_at", "removed_by", "landing_id"))
+    last = lines.join(uploads, "landing_id").groupBy(KEY).agg(
+        F.max(removal).alias("last"), F.count_if(F.col("removed_by").isNull()).alias("n_current")
+    )
+    return last.where("n_current = 0").select(KEY, F.col("last.landing_id").alias("last_landing_id"), "last.removed_by", "last.removed_at")
+
+
+def student_removals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Students whom re-uploads dropped from the landing folder, to clean up records merged from older uploads."""
+    return removed_students(*intake_tables(spark, data_dir))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, archive tables registered as views) for tests
 # ---------------------------------------------------------------------------
@@ -189,3 +147,12 @@ RECORD_VERSIONS_SQL = (
     f"FROM ({_OBSERVATIONS_SQL}) WINDOW w AS (PARTITION BY student_key ORDER BY landed_at, landing_id)) WHERE is_new"
     ") WINDOW w AS (PARTITION BY student_key ORDER BY landed_at, landing_id)"
 )
+
+REMOVED_STUDENTS_SQL = (
+    "WITH u AS (SELECT landing_id, lead(landing_id) OVER w AS removed_by, lead(landed_at) OVER w AS removed_at FROM intake_files "
+    "WINDOW w AS (PARTITION BY file_path ORDER BY landed_at, landing_id)), "
+    "k AS (SELECT DISTINCT upper(trim(Student_ID)) AS student_key, landing_id FROM student_intake WHERE trim(Student_ID) <> '') "
+    "SELECT student_key, landing_id AS last_landing_id, removed_by, removed_at FROM k JOIN u USING (landing_id) "
+    "WHERE student_key NOT IN (SELECT student_key FROM k JOIN u USING (landing_id) WHERE removed_by IS NULL) "
+    "QUALIFY row_number() OVER (PARTITION BY student_key ORDER BY removed_at DESC, removed_by DESC) = 1"
+)

@@ -13,7 +13,8 @@ Two ways, with different costs:
   maxima) of that path's current upload.  A newer upload of a path replaces
   the path's partials, a header-only one removes them, an older one is
   ignored.  The summary is then re-derived from the partials, which are small
-  (paths x groups), never from the raw lines.  Every run is idempotent: a run
+  (paths x groups), never from the raw lines.  Partials of replaced uploads are
+  dropped from time to time, so their number follows the landing folder.  Every run is idempotent: a run
   that stops before recording its uploads is simply repeated.
 """
 
@@ -33,12 +34,14 @@ from landingzone.operators.summary import (
     finish_partials,
     student_partials,
 )
-from landingzone.operators.tables import append_rows, create_database, create_table, replace_table, stage
+from landingzone.operators.tables import append_rows, create_database, create_table, open_replaceable, replace_table, stage
 from landingzone.plans.student_summary import SUMMARY_TABLE, student_summary_etl
 from landingzone.sources.archive import archive_database, intake_tables
 
 PARTIALS_TABLE = "test.summary_partials_by_path"
 PROCESSED_LOG = "test.summary_processed_uploads"
+# Partials of replaced uploads are dropped when all partials are more than this many times those of current uploads.
+KEPT_PARTIALS = 2
 
 _PARTIALS_DDL = (
     "file_path string, landing_id bigint, landed_at timestamp_ntz, Field_of_Study string, "
@@ -91,7 +94,7 @@ def incremental_summary(
     """Fold uploads not processed before into the summary; return the summary table."""
     spark = intake.sparkSession
     create_database(spark, partials_table.rsplit(".", 1)[0])
-    create_table(spark, partials_table, _PARTIALS_DDL)
+    open_replaceable(spark, partials_table, _PARTIALS_DDL)
     create_table(spark, processed_log, _PROCESSED_DDL)
 
     processed = spark.table(processed_log)
@@ -112,6 +115,8 @@ def incremental_summary(
     # A run that stopped before it logged its uploads left partials that the next run wrote again.
     current = current_uploads(spark.table(processed_log).dropDuplicates(["landing_id"])).select("landing_id")
     partials = spark.table(partials_table).join(current, "landing_id", "left_semi").dropDuplicates(["landing_id", SUMMARY_KEY])
+    if spark.table(partials_table).count() > KEPT_PARTIALS * partials.count():
+        partials = replace_table(partials, partials_table)
     return replace_table(finish_partials(partials), table, partition_by=(PARTITION_COLUMN,))
 
 

@@ -197,6 +197,30 @@ def load_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def reconcile(requests: DataFrame, lines_by_target: dict[str, DataFrame]) -> DataFrame:
+    """Per target table and file, landed or requested: its lines, its requests, and what became of it.
+
+    A file without lines is ``missing``; one that landed is ``never loaded``, ``loaded`` or ``repeated``.
+    """
+    rows = requests.select("target_table", "source_file", F.lit(0).alias("line"), F.lit(1).alias("request"))
+    for target, lines in lines_by_target.items():
+        rows = rows.unionAll(lines.select(F.lit(target), "source_file", F.lit(1), F.lit(0)))
+    counted = rows.groupBy("target_table", "source_file").agg(F.sum("line").alias("n_lines"), F.sum("request").alias("n_requests"))
+    status = (
+        F.when(F.col("n_lines") == 0, "missing")
+        .when(F.col("n_requests") == 0, "never loaded")
+        .when(F.col("n_requests") == 1, "loaded")
+        .otherwise("repeated")
+    )
+    return counted.withColumn("status", status)
+
+
+def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed grade and score files against the load requests: never loaded, loaded repeatedly, or requested but missing."""
+    lines = {t.short_name: read_archive(spark, data_dir, t.lines_table) for t in TARGETS.values()}
+    return reconcile(read_archive(spark, data_dir, "load_requests"), lines)
+
+
 # ---------------------------------------------------------------------------
 # Loader
 # ---------------------------------------------------------------------------
@@ -434,3 +458,12 @@ COHORT_YEAR_LINES_SQL = (
     f"SELECT source_file, partition_col, count(*) AS n_lines FROM ({SCORE_LINES_PARSED_SQL}) "
     "GROUP BY source_file, partition_col"
 )
+
+RECONCILED_FILES_SQL = (
+    "WITH l AS (SELECT 'grades' AS target_table, source_file, count(*) AS n FROM grade_lines GROUP BY source_file "
+    "UNION ALL SELECT 'cohort_scores', source_file, count(*) FROM score_lines GROUP BY source_file), "
+    "r AS (SELECT target_table, source_file, count(*) AS n FROM load_requests GROUP BY ALL) "
+    "SELECT target_table, source_file, coalesce(l.n, 0) AS n_lines, coalesce(r.n, 0) AS n_requests, "
+    "CASE WHEN l.n IS NULL THEN 'missing' WHEN r.n IS NULL THEN 'never loaded' WHEN r.n = 1 THEN 'loaded' ELSE 'repeated' END "
+    "AS status FROM l FULL JOIN r USING (target_table, source_file)"
+)

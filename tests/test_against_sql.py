@@ -4,7 +4,16 @@ from __future__ import annotations
 
 import pytest
 
-from landingzone.plans import intake_archive, intake_reports, student_summary, students, summary_refresh, text_tables, warehouse
+from landingzone.plans import (
+    intake_archive,
+    intake_reports,
+    student_profiles,
+    student_summary,
+    students,
+    summary_refresh,
+    text_tables,
+    warehouse,
+)
 from tests.compare import assert_matches_sql
 from tests.conftest import data_dir
 
@@ -30,6 +39,10 @@ CASES = [
     (intake_reports.intake_quarantine, intake_reports.QUARANTINED_LINES_SQL),
     (students.student_current_records, students.LATEST_RECORD_PER_STUDENT_SQL),
     (students.student_record_history, students.RECORD_VERSIONS_SQL),
+    (students.student_removals, students.REMOVED_STUDENTS_SQL),
+    (student_profiles.student_profiles, student_profiles.STUDENT_PROFILES_SQL),
+    (intake_reports.late_uploads, intake_reports.LATE_UPLOADS_SQL),
+    (warehouse.load_reconciliation, warehouse.RECONCILED_FILES_SQL),
     (warehouse.grade_lines_scan, warehouse.GRADE_LINES_PARSED_SQL),
     (warehouse.grade_file_quality, warehouse.GRADE_FILE_QUALITY_SQL),
     (warehouse.score_lines_scan, warehouse.SCORE_LINES_PARSED_SQL),

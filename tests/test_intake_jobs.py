@@ -90,12 +90,12 @@ def test_incremental_header_only_reupload_removes_and_older_upload_is_ignored(sp
 def test_current_records_merge_in_chunks_equals_full_merge_and_is_idempotent(spark):
     folder = data_dir("odd")
     intake, files = intake_tables(spark, folder)
-    names = dict(table="merge_test.current", merge_log="merge_test.merged", buckets=8)
+    names = dict(table="merge_test.current", merge_log="merge_test.merged")
     ids = sorted(r.landing_id for r in files.select("landing_id").collect())
     students.merge_uploads(intake, files.where(F.col("landing_id").isin(ids[::2])), **names)
     chunked = students.merge_uploads(intake, files, **names)
     again = students.merge_uploads(intake, files, **names)
-    full = students.merge_uploads(intake, files, table="merge_test.full", merge_log="merge_test.full_merged", buckets=4)
+    full = students.merge_uploads(intake, files, table="merge_test.full", merge_log="merge_test.full_merged")
     expected = [tuple(r) for r in full.collect()]
     assert_same_rows([tuple(r) for r in chunked.collect()], expected)
     assert_same_rows([tuple(r) for r in again.collect()], expected)
@@ -185,7 +185,7 @@ def test_history_maintained_in_chunks_equals_full_rebuild(spark):
     folder = data_dir("odd")
     intake, files = intake_tables(spark, folder)
     ids = sorted(r.landing_id for r in files.select("landing_id").collect())
-    names = dict(table="hist_test.history", buckets=8)
+    names = dict(table="hist_test.history")
     # Later uploads first, so the older ones arrive late and split versions.
     students.maintain_history(intake, files.where(F.col("landing_id").isin(ids[len(ids) // 2 :])), **names)
     students.maintain_history(intake, files.where(F.col("landing_id").isin(ids[::3])), **names)
