@@ -15,6 +15,7 @@ from landingzone.functions.casts import cast_columns, cast_expr
 from landingzone.functions.intake import INTAKE_COLUMNS, LINE_KEY, MEASURE_TYPES, student_key
 from landingzone.functions.sql import cast_sql, current_lines_sql, strip_sql, typed_columns_sql
 from landingzone.operators import audit
+from landingzone.operators.correlation import correlations
 from landingzone.operators.current import current_lines
 from landingzone.operators.tables import replace_table, stage
 from landingzone.operators.work import scratch_path
@@ -162,6 +163,12 @@ def career_outcomes_by_field(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def measure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which measures of current records go together: Pearson's coefficient of each pair, over the rows that have both."""
+    current = cast_columns(_current(spark, data_dir, columns=list(MEASURE_TYPES)), MEASURE_TYPES)
+    return correlations(current.select([F.col(c).cast("double").alias(c) for c in MEASURE_TYPES]), list(MEASURE_TYPES))
+
+
 def gpa_quantiles_by_field(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile of GPA per field of study.
 
@@ -309,3 +316,15 @@ LATE_UPLOADS_SQL = (
     f"DATE '{FIRST_FILE_DAY}' + TRY_CAST(regexp_extract(file_path, '(^|/)intake_([0-9]{{3}})_[0-9]+[.]csv$', 2) AS INTEGER) "
     "AS file_day FROM intake_files))"
 )
+
+_MEASURES = list(MEASURE_TYPES)
+_FINITE_MEASURES = ", ".join(f"CASE WHEN isfinite({c}) THEN CAST({c} AS DOUBLE) END AS {c}" for c in _MEASURES)
+MEASURE_CORRELATIONS_SQL = (
+    f"WITH t AS MATERIALIZED (SELECT {_FINITE_MEASURES} FROM (SELECT {typed_columns_sql(_MEASURES)} FROM ({current_lines_sql()}))) "
+    + " UNION ALL ".join(
+        f"SELECT '{a}' AS measure_a, '{b}' AS measure_b, count(*) AS n_values, CASE WHEN min({a}) < max({a}) AND min({b}) < max({b}) "
+        f"THEN corr({a}, {b}) END AS correlation FROM t WHERE {a} IS NOT NULL AND {b} IS NOT NULL"
+        for i, a in enumerate(_MEASURES)
+        for b in _MEASURES[i + 1 :]
+    )
+)

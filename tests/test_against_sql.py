@@ -41,6 +41,7 @@ CASES = [
     (students.student_record_history, students.RECORD_VERSIONS_SQL),
     (students.student_removals, students.REMOVED_STUDENTS_SQL),
     (student_profiles.student_profiles, student_profiles.STUDENT_PROFILES_SQL),
+    (intake_reports.measure_correlations, intake_reports.MEASURE_CORRELATIONS_SQL),
     (intake_reports.late_uploads, intake_reports.LATE_UPLOADS_SQL),
     (warehouse.load_reconciliation, warehouse.RECONCILED_FILES_SQL),
     (warehouse.grade_lines_scan, warehouse.GRADE_LINES_PARSED_SQL),
