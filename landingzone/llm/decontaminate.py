@@ -8,6 +8,7 @@ A window consists of benchmark words only, so the index leaves out runs of other
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from landingzone.llm.fm_index import FMIndex
 from landingzone.llm.words import Words, owners, slices, split_words, text_bytes, words_of
+from landingzone.operators.work import scratch_path
 
 WINDOW = 10
 SHARD_BYTES = 2 << 20
@@ -121,31 +123,52 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, *keep: str) -> DataFram
     """The columns ``keep`` and ``text`` of each document with ``n_words`` and ``spans``, the benchmark passages in it.
 
     A span has the item, its first word and the end in words, and the same in UTF-8 bytes. The benchmark, ``(item_id, text)``,
-    goes to the executors in blocks of at most BLOCK_CHARS characters (a longer item alone), one pass over the
-    documents for each, so it may have any size. A null text has no words, and an
-    item without an id is no item.
+    is searched in blocks of about BLOCK_CHARS characters, so it may have any size. A null text has no words, and an item
+    without an id is no item.
     """
     found, search = _passes(docs, benchmark, keep)
     return found.mapInArrow(search, found.schema)
 
 
 def _passes(docs: DataFrame, benchmark: DataFrame, keep: tuple[str, ...]) -> tuple[DataFrame, Search]:
-    """The documents searched for all blocks of the benchmark but one, and the search for that one."""
-    found = docs.select(*keep, "text", F.lit(0).cast("long").alias("n_words"), F.lit(None).cast(_SPANS).alias("spans"))
-    last, *others = (_finder(windows, [*keep, "text"]) for windows in _blocks(benchmark))
-    for search in others:
-        found = found.mapInArrow(search, found.schema)
-    return found, last
-
-
-def _blocks(benchmark: DataFrame) -> Iterator[Windows]:
-    ids, texts, size = [], [], 0
-    for row in benchmark.select(F.col("item_id").cast("long"), "text").where("item_id is not null").toLocalIterator():
-        if texts and size + len(row[1] or "") > BLOCK_CHARS:
-            yield windows_of(ids, texts)
-            ids, texts, size = [], [], 0
-        ids, texts, size = [*ids, row[0]], [*texts, row[1]], size + len(row[1] or "")
-    yield windows_of(ids, texts)
+    """The documents with what all blocks of the benchmark but the last find in them, and the search for the last.
+
+    Only one block at a time is in memory. With more than one, the texts are written once, and each block adds the rows
+    that it is found in to a table of hits.
+    """
+    spark, folder = docs.sparkSession, scratch_path(docs.sparkSession, "passages", uuid.uuid4().hex)
+    n_blocks, blocks = _blocks(benchmark, f"{folder}/benchmark")
+    found = docs.select(*keep, "text", F.lit(0).cast("long").alias("n_words"))
+    no_spans = F.lit(None).cast(_SPANS).alias("spans")
+    if n_blocks == 1:
+        return found.select("*", no_spans), _finder(_windows(blocks), [*keep, "text"])
+    numbered = found.withColumn("__row", F.monotonically_increasing_id())
+    numbered.write.parquet(f"{folder}/texts")
+    numbered = spark.read.schema(numbered.schema).parquet(f"{folder}/texts")
+    for k in range(n_blocks - 1):
+        search = _finder(_windows(blocks.where(F.col("block") == k)), ["__row"])
+        hits = numbered.select("__row", "text", no_spans).mapInArrow(search, f"__row long, n_words long, spans {_SPANS}")
+        hits.where(F.size("spans") > 0).select("__row", "spans").write.mode("append").parquet(f"{folder}/hits")
+    hits = spark.read.schema(f"__row long, spans {_SPANS}").parquet(f"{folder}/hits")
+    hits = hits.groupBy("__row").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+    last = _windows(blocks.where(F.col("block") == n_blocks - 1))
+    return numbered.join(hits, "__row", "left").drop("__row"), _finder(last, [*keep, "text"])
+
+
+def _blocks(benchmark: DataFrame, path: str) -> tuple[int, DataFrame]:
+    """The number of blocks that the benchmark takes, and its different items as a new table at ``path``, by ``block``."""
+    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").dropna().distinct()
+    # Every item counts a little more than its text, so that a block has a bounded number of them.
+    size = items.agg(F.sum(F.length("text") + 8)).first()[0] or 0
+    n_blocks = max(1, -(-size // BLOCK_CHARS))
+    items = items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)))
+    items.repartition("block").write.partitionBy("block").parquet(path)
+    return n_blocks, benchmark.sparkSession.read.schema(items.schema).parquet(path)
+
+
+def _windows(block: DataFrame) -> Windows:
+    rows = block.select("item_id", "text").collect()
+    return windows_of([r.item_id for r in rows], [r.text for r in rows])
 
 
 def _finder(windows: Windows, keep: list[str]) -> Search:

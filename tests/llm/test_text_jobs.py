@@ -105,7 +105,7 @@ def test_passages_are_found_and_cut(spark, docs):
 
 
 def test_a_benchmark_in_blocks_gives_the_same(spark, docs, monkeypatch):
-    monkeypatch.setattr(decontaminate, "BLOCK_CHARS", 1)
+    monkeypatch.setattr(decontaminate, "BLOCK_CHARS", 12)
     benchmark = spark.createDataFrame([(1, "w5 w6 w7"), (2, "w7 w8"), (3, "w20")], "item_id long, text string")
     report = decontaminate.report(decontaminate.find_passages(docs, benchmark, "doc_id"), "doc_id")
     assert {(r.n_hit, r.n_items) for r in report.where("doc_id = 1").collect()} == {(5, 3)}
