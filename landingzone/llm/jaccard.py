@@ -2,12 +2,14 @@
 
 Each text is the set of its runs of five words. Sets walk down random trees: a node picks one or two sampled tokens
 (coordinates of a MinHash signature), and sets go on together only while they share them. Similar sets meet at a
-leaf with good odds in every tree, others hardly ever; several trees bring the recall near one. Leaves are compared
-by brute force, in blocks where many sets meet, and all links are verified on the shingles themselves.
+leaf with good odds in every tree, others hardly ever. Leaves that many sets reach are split further, and there are as
+many trees as the wanted recall takes. Leaves are compared by brute force, in blocks where many sets still meet, and all
+links are verified on the shingles themselves.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,12 +23,26 @@ from landingzone.llm.words import mix, shingles, slices, split_words, text_bytes
 WIDTH = 5
 LEAST = 0.8
 TOKENS = 64
-TREES = 6
+# Of the pairs with a similarity of just LEAST, so many meet at the deepest leaves of some tree.
+RECALL = 0.98
 DEPTH = 3
+DEEPEST = 6
 # A signature's estimate may fall this far below the similarity (over three standard deviations) and still count.
 SLACK = 0.17
 BLOCK = 512
 BATCH_BYTES = 2 << 20
+
+
+def meeting_odds(depth: int, similarity: float = LEAST) -> float:
+    """How likely two sets are still together somewhere at a depth of one tree; see :func:`descend`."""
+    odds = 1.0
+    for _ in range(depth):
+        apart = 1 - similarity * odds
+        odds = 1 - 0.75 * apart - 0.25 * apart**2
+    return odds
+
+
+TREES = math.ceil(math.log(1 - RECALL) / math.log(1 - meeting_odds(DEEPEST)))
 _DRAW = np.random.default_rng(3)
 _FACTORS = _DRAW.integers(1, 1 << 32, TOKENS, dtype=np.uint32) | np.uint32(1)
 _SHIFTS = _DRAW.integers(0, 1 << 32, TOKENS, dtype=np.uint32)
@@ -69,24 +85,40 @@ def signatures(value: np.ndarray, first: np.ndarray) -> np.ndarray:
     return out
 
 
-def leaves(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Row and leaf of every path that the sets take down the trees.
+def descend(row: np.ndarray, node: np.ndarray, tokens: np.ndarray, levels: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row of ``tokens`` and node of every path that goes on from the given nodes for some levels.
 
     A node goes on with one token, and every fourth node with two: on average 1.25, so that sets with a similarity
     of 0.8 stay together on one branch, on average, at every depth.
     """
-    row = np.repeat(np.arange(len(tokens)), TREES)
-    node = mix(np.tile(np.arange(1, TREES + 1, dtype=np.uint64), len(tokens)) * np.uint64(0x9E3779B97F4A7C15))
-    for _ in range(DEPTH):
+    for _ in range(levels):
         twice = (node >> np.uint64(20)) % np.uint64(4) == 0
         row, second = np.concatenate((row, row[twice])), np.concatenate((np.zeros(len(row), bool), np.ones(twice.sum(), bool)))
         node = np.concatenate((node, node[twice]))
         pick = (np.where(second, node >> np.uint64(40), node >> np.uint64(50)) % np.uint64(TOKENS)).astype(np.int64)
         node = mix(node * np.uint64(31) + (pick.astype(np.uint64) << np.uint64(33)) + second.astype(np.uint64)) ^ tokens[row, pick]
         node = mix(node + np.uint64(1))
+    return row, node
+
+
+def leaves(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Row and leaf of every path that the sets take down the trees."""
+    row = np.repeat(np.arange(len(tokens)), TREES)
+    root = mix(np.tile(np.arange(1, TREES + 1, dtype=np.uint64), len(tokens)) * np.uint64(0x9E3779B97F4A7C15))
+    row, node = descend(row, root, tokens, DEPTH)
     return row, node.view(np.int64)
 
 
+def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Let the sets of large leaves go on to the deepest ones. The short form of a signature tells its tokens apart."""
+    for batch in batches:
+        if len(batch):
+            tokens = np.frombuffer(b"".join(batch["bits"].to_pylist()), np.uint8).reshape(len(batch), -1)
+            row, node = descend(np.arange(len(batch)), batch["leaf"].to_numpy().view(np.uint64), tokens, DEEPEST - DEPTH)
+            columns = [batch[c].take(pa.array(row)) for c in ("set", "bits")]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(node.view(np.int64))], names=["set", "bits", "leaf"])
+
+
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for i, j, value, first, key in shingle_sets(batch["text"]):
@@ -251,8 +283,12 @@ def similar_documents(docs: DataFrame, folder: str, least: float = LEAST) -> Dat
     first = described.where("bits is not null").dropDuplicates(["set"])
     met = kept(first.select("set", "bits", F.explode(F.array_distinct("paths")).alias("leaf")), "leaves")
     shared = kept(met.groupBy("leaf").agg(F.count("*").alias("n")).where("n > 1"), "shared")
+    large = F.col("n") > BLOCK
+    deep = kept(met.join(shared.where(large).select("leaf"), "leaf").select("set", "bits", "leaf").mapInArrow(_split, met.schema), "deep-leaves")
+    deep_shared = kept(deep.groupBy("leaf").agg(F.count("*").alias("n")).where("n > 1"), "deep-shared")
     # Shared leaves and groups grow with the documents, so no executor gets all of them, however few they are now.
-    candidates = in_blocks(met.join(shared.hint("merge"), "leaf"), "leaf", "n").select("leaf", "pair", "block", "set", "bits")
+    met = met.unionByName(deep).join(shared.where(~large).unionByName(deep_shared).hint("merge"), "leaf")
+    candidates = in_blocks(met, "leaf", "n").select("leaf", "pair", "block", "set", "bits")
     stars = connected(candidates.mapInArrow(meet_at_leaves(least - SLACK), "a long, b long"), f"{folder}/candidates")
 
     sizes = kept(stars.groupBy("root").agg((F.count("*") + 1).alias("n")), "sizes")

@@ -44,3 +44,17 @@ def test_classes_equal_all_pairs(spark, tmp_path, monkeypatch):
         want = plain_classes({r.doc_id: bytes.fromhex(r.fingerprint) for r in found})
         assert {r.doc_id: r.class_id for r in found} == want
         assert 12 < len(set(want.values())) < len(want) - 20
+
+
+def test_split_leaves_keep_the_wanted_recall(spark, tmp_path, monkeypatch):
+    """Pairs just above the least similarity: 45 of 55 runs of five words are in both texts."""
+    monkeypatch.setattr(jaccard, "BLOCK", 1)
+    draw, rows = random.Random(5), []
+    for i in range(600):
+        words = [f"w{draw.randrange(10**6)}" for _ in range(54)]
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join([*words[:27], "other", *words[28:]]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = jaccard.similar_documents(docs, f"file://{tmp_path}/similar").collect()
+    linked = [r for r in found if r.n_links]
+    assert len(found) == 1200 and all(r.class_id == r.doc_id // 2 * 2 and r.n_links == 1 for r in linked)
+    assert len(linked) / 1200 > 0.95
