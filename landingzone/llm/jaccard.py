@@ -30,7 +30,7 @@ DEEPEST = 6
 # A signature's estimate may fall this far below the similarity (over three standard deviations) and still count.
 SLACK = 0.17
 BLOCK = 512
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 1 << 19
 
 
 def meeting_odds(depth: int, similarity: float = LEAST) -> float:
