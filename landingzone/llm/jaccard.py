@@ -284,7 +284,9 @@ def similar_documents(docs: DataFrame, folder: str, least: float = LEAST) -> Dat
     met = kept(first.select("set", "bits", F.explode(F.array_distinct("paths")).alias("leaf")), "leaves")
     shared = kept(met.groupBy("leaf").agg(F.count("*").alias("n")).where("n > 1"), "shared")
     large = F.col("n") > BLOCK
-    deep = kept(met.join(shared.where(large).select("leaf"), "leaf").select("set", "bits", "leaf").mapInArrow(_split, met.schema), "deep-leaves")
+    # As a table of their own their size is known, so that all leaves only move where the large ones are too many to send.
+    crowded = met.join(kept(shared.where(large).select("leaf"), "large"), "leaf").select("set", "bits", "leaf")
+    deep = kept(crowded.mapInArrow(_split, met.schema), "deep-leaves")
     deep_shared = kept(deep.groupBy("leaf").agg(F.count("*").alias("n")).where("n > 1"), "deep-shared")
     # Shared leaves and groups grow with the documents, so no executor gets all of them, however few they are now.
     met = met.unionByName(deep).join(shared.where(~large).unionByName(deep_shared).hint("merge"), "leaf")
