@@ -64,6 +64,22 @@ def test_a_replaced_table_is_never_lost(spark, monkeypatch):
     assert [path_exists(spark, f"{folder}.{k}") for k in range(4)] == [True, True, True, False]
 
 
+def test_runs_that_replace_a_table_at_once_keep_to_their_own_files(spark, monkeypatch):
+    """A second run replaces the table while the first has written its files but not noted them yet."""
+    name, note, inner = "tables_test.shared", tables.write_note, []
+
+    def second_run_comes_first(*args):
+        monkeypatch.setattr(tables, "write_note", note)
+        inner.append(sorted(r.id for r in replace_table(spark.range(10, 13), name).collect()))
+        note(*args)
+
+    replace_table(spark.range(1), name)
+    monkeypatch.setattr(tables, "write_note", second_run_comes_first)
+    assert sorted(r.id for r in replace_table(spark.range(5), name).collect()) == [0, 1, 2, 3, 4]
+    assert inner == [[10, 11, 12]]
+    assert replace_table(spark.range(2), name).count() == 2
+
+
 def test_a_batch_is_appended_once(spark):
     create_table(spark, "tables_test.batches", "n int, g int", partition_by=("g",))
     rows = spark.createDataFrame([(1, 1), (2, None), (1, 1)], "n int, g int")
