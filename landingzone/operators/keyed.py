@@ -5,7 +5,7 @@ rows of the keys that it changes, with its number, and then logs what it took; o
 rows are those of its last run, or the base's when no run changed it. So the cost of a run follows its own size, a stop at
 any point leaves the rows of the runs before, and the same batch again adds nothing.
 
-Folding writes the view's rows as the new base and drops the changes in it. A fold that stops between the two leaves changes
+Folding writes the view's rows as the new base and drops the changes in it. The rows of a first run are copied as they are. A fold that stops between the two leaves changes
 that say the same as the base.
 """
 
@@ -74,11 +74,14 @@ def replace_keys(rows: DataFrame, uploads: DataFrame, table: KeyedTable, batch:
 
 def fold(spark: SparkSession, table: KeyedTable) -> bool:
     """Fold the changes into the base if they have more rows, so that each row is rewritten rarely; return whether they had."""
-    changes = spark.table(table.changes)
-    if changes.count() <= spark.table(table.base).count():
+    changes, last = spark.table(table.changes), _last_run(spark, table)
+    n_changes, first = changes.agg(F.count("*"), F.min("run")).first()
+    n_base = spark.table(table.base).count()
+    if n_changes <= n_base:
         return False
-    last = _last_run(spark, table)
-    replace_table(spark.table(table.name).hint("rebalance"), table.base)
+    only_run = n_base == 0 and first == last
+    rows = changes.where(F.col("run") == last).drop("run") if only_run else spark.table(table.name)
+    replace_table(rows, table.base)
     # A batch that is still being applied keeps what it has appended so far.
     replace_table(changes.where(F.col("run") > last), table.changes)
     return True
