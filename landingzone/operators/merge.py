@@ -21,10 +21,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from landingzone.functions.intake import INTAKE_COLUMNS, LINE_KEY, student_key
+from landingzone.functions.casts import cast_columns
+from landingzone.functions.intake import INTAKE_COLUMNS, LINE_KEY, MEASURE_TYPES, student_key, tuple_digest
 
 KEY = "student_key"
 RECORD_COLUMNS = [c for c in INTAKE_COLUMNS if c != "Student_ID"]
+# Of two lines of a student, the larger by these replaces the other.
+MERGE_ORDER = ["landed_at", "landing_id", "line_no"]
 
 
 def keyed_lines(intake: DataFrame, uploads: DataFrame) -> DataFrame:
@@ -62,12 +65,16 @@ def latest_per_key(rows: DataFrame) -> DataFrame:
     Uploads merge in ``landed_at`` order, ties by ``landing_id``; inside the
     winning upload the largest ``line_no`` wins.
     """
-    order = [F.col("landed_at").desc(), F.col("landing_id").desc(), F.col("line_no").desc()]
-    return _first_per_group(rows, [KEY], order)
+    return _first_per_group(rows, [KEY], [F.col(c).desc() for c in MERGE_ORDER])
+
+
+def typed_observations(obs: DataFrame) -> DataFrame:
+    """Observations with typed measures, and the digest ``record`` of their raw strings: less to move than the strings."""
+    return cast_columns(obs.withColumn("record", tuple_digest(RECORD_COLUMNS)), MEASURE_TYPES)
 
 
 def versions(obs: DataFrame, columns: Sequence[str] = RECORD_COLUMNS) -> DataFrame:
-    """Collapse observations into versions with their validity period.
+    """Collapse typed observations into versions with their validity period.
 
     A new version starts when a student's record differs from the previous
     observation (raw strings compared exactly, NULL equal to NULL).  Ties in
@@ -75,8 +82,7 @@ def versions(obs: DataFrame, columns: Sequence[str] = RECORD_COLUMNS) -> DataFra
     next version's ``valid_from``; NULL for the last one.
     """
     order = Window.partitionBy(KEY).orderBy("landed_at", "landing_id")
-    record = F.struct(*[F.col(c) for c in columns])
-    changed = ~F.coalesce(record.eqNullSafe(F.lag(record).over(order)), F.lit(False))
+    changed = ~F.col("record").eqNullSafe(F.lag("record").over(order))
     starts = obs.withColumn("_new", changed).where("_new").drop("_new")
     return starts.select(
         KEY,

@@ -20,8 +20,8 @@ from landingzone.functions.casts import cast_columns
 from landingzone.functions.intake import MEASURE_TYPES, student_key
 from landingzone.functions.sql import typed_columns_sql
 from landingzone.operators.keyed import KeyedTable, fold, open_keyed, replace_keys
-from landingzone.operators.merge import KEY, RECORD_COLUMNS, keyed_lines, latest_per_key, observations, versions
-from landingzone.operators.tables import append_once, batches, create_table, stage
+from landingzone.operators.merge import KEY, MERGE_ORDER, RECORD_COLUMNS, keyed_lines, latest_per_key, observations, typed_observations, versions
+from landingzone.operators.tables import append_once, batches, create_table
 from landingzone.sources.archive import archive_database, intake_tables
 
 CURRENT_TABLE = "test.students_current"
@@ -43,11 +43,12 @@ def merge_uploads(intake: DataFrame, files: DataFrame, table: str = CURRENT_TABL
     current = KeyedTable(table, _CURRENT_DDL, KEY, merge_log)
     open_keyed(spark, current)
     for uploads, name in batches(files.select("landing_id", "landed_at"), merge_log, "landing_id"):
-        batch = latest_per_key(keyed_lines(intake, uploads).select(*CURRENT_COLUMNS))
-        batch = stage(cast_columns(batch, MEASURE_TYPES), f"{table}_batch")
-        known = spark.table(table).join(batch.select(KEY), KEY, "left_semi")
-        both = batch.withColumn("is_new", F.lit(True)).unionByName(known.withColumn("is_new", F.lit(False)))
-        replace_keys(latest_per_key(both).where("is_new").drop("is_new"), uploads, current, name)
+        # Typed records are smaller to move than their strings.
+        batch = latest_per_key(cast_columns(keyed_lines(intake, uploads).select(*CURRENT_COLUMNS), MEASURE_TYPES))
+        merged = F.struct(*MERGE_ORDER)
+        known = spark.table(table).select(KEY, merged.alias("known"))
+        newer = F.col("known").isNull() | (merged > F.col("known"))
+        replace_keys(batch.join(known, KEY, "left").where(newer).drop("known"), uploads, current, name)
     fold(spark, current)
     return spark.table(table)
 
@@ -64,8 +65,7 @@ def student_current_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def record_history(intake: DataFrame, files: DataFrame) -> DataFrame:
     """Every version of every student's record, typed, with ``valid_from``/``valid_to``."""
-    obs = observations(keyed_lines(intake, files))
-    return cast_columns(versions(obs), MEASURE_TYPES)
+    return versions(typed_observations(observations(keyed_lines(intake, files))))
 
 
 def maintain_history(intake: DataFrame, files: DataFrame, table: str = HISTORY_TABLE) -> DataFrame:
@@ -81,9 +81,9 @@ def maintain_history(intake: DataFrame, files: DataFrame, table: str = HISTORY_T
     create_table(spark, seen, _OBSERVATIONS_DDL)
     for uploads, name in batches(files.select("landing_id", "landed_at"), history.log, "landing_id"):
         append_once(observations(keyed_lines(intake, uploads)), seen, name)
-        students = spark.table(seen).join(uploads, "landing_id", "left_semi").select(KEY)
-        rows = versions(spark.table(seen).join(students, KEY, "left_semi"))
-        replace_keys(cast_columns(rows, MEASURE_TYPES), uploads, history, name)
+        students = spark.table(seen).join(uploads, "landing_id", "left_semi").select(KEY).distinct()
+        # An inner join, since Spark would move the strings for a semi-join and type them after it.
+        replace_keys(versions(typed_observations(spark.table(seen)).join(students, KEY)), uploads, history, name)
     fold(spark, history)
     return spark.table(table)
 
