@@ -23,7 +23,8 @@ def archive_uploads(uploads: DataFrame, table: str, log: str) -> DataFrame:
     create_table(spark, table, _ARCHIVE_DDL)
     create_table(spark, log, "landing_id bigint")
     for batch, name in batches(uploads.select("landing_id"), log, "landing_id"):
-        new = uploads.join(batch, "landing_id", "left_semi")
+        # Whole files are few rows, often all in one split: deal them out before they are parsed.
+        new = uploads.join(batch, "landing_id", "left_semi").repartition("landing_id")
         append_once(parse_csv_files(new, INTAKE_COLUMNS, "landing_id"), table, name)
         append_once(batch, log, name)
     return spark.table(table)
