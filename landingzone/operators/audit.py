@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landingzone.functions.casts import cast_expr, is_blank, lost_by_cast
-from landingzone.functions.intake import EXPECTED_HEADER, INTAKE_COLUMNS, LINE_KEY, MEASURE_TYPES, normalized_name
+from landingzone.functions.intake import EXPECTED_HEADER, INTAKE_COLUMNS, LINE_KEY, MEASURE_TYPES, normalized_name, tuple_digest
 
 BOM = "\ufeff"  # byte-order mark some editors put before a header
 
@@ -65,23 +65,23 @@ def numeric_profile(records: DataFrame, types: Mapping[str, str] = MEASURE_TYPES
     return _unpivot(wide, list(types), ["n_values", "min_value", "max_value", "mean_value"])
 
 
-def failed_casts(types: Mapping[str, str] = MEASURE_TYPES) -> tuple[Column, Column]:
-    """Names and raw values of the columns whose non-blank value fails its cast.
+def with_failed_casts(lines: DataFrame, types: Mapping[str, str] = MEASURE_TYPES) -> DataFrame:
+    """``lines`` with the names (``bad_columns``) and ``raw_values`` of the columns whose non-blank value fails its cast.
 
-    Both arrays follow table column order.
+    Both arrays follow table column order.  One expression checks the values in turn: written out for every column, the
+    generated code is too long for Java to compile.
     """
-    cells = F.array(
-        *[
-            F.struct(
-                F.lit(name).alias("name"),
-                F.col(name).alias("raw"),
-                (~is_blank(name) & cast_expr(name, target).isNull()).alias("bad"),
-            )
-            for name, target in types.items()
-        ]
+    cells = F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).alias("raw"), F.lit(kind).alias("kind")) for c, kind in types.items()])
+
+    def is_bad(cell: Column) -> Column:
+        typed = [F.when(cell["kind"] == kind, cast_expr(cell["raw"], kind).isNotNull()) for kind in sorted(set(types.values()))]
+        return ~F.coalesce(*typed) & ~is_blank(cell["raw"])
+
+    return lines.withColumn("_bad", F.filter(cells, is_bad)).select(
+        *lines.columns,
+        F.transform("_bad", lambda cell: cell["name"]).alias("bad_columns"),
+        F.transform("_bad", lambda cell: cell["raw"]).alias("raw_values"),
     )
-    bad = F.filter(cells, lambda c: c["bad"])
-    return F.transform(bad, lambda c: c["name"]), F.transform(bad, lambda c: c["raw"])
 
 
 def header_check(files: DataFrame, expected: Sequence[str] = INTAKE_COLUMNS) -> DataFrame:
@@ -113,13 +113,12 @@ def _upload_order() -> Window:
 
 
 def tuple_counts(intake: DataFrame, value_columns: Sequence[str] = INTAKE_COLUMNS) -> DataFrame:
-    """Per upload and distinct value tuple, the number of lines holding it.
+    """Per upload and distinct value tuple (named by its digest ``tuple``), the number ``n`` of lines holding it.
 
-    Lines are taken once per ``(landing_id, line_no)``; grouping treats NULL
-    as equal to NULL and compares strings exactly.
+    Lines are taken once per ``(landing_id, line_no)``.  Only digests are moved between tasks, never the values.
     """
-    lines = intake.select(*LINE_KEY, *value_columns).distinct()
-    return lines.groupBy("landing_id", *value_columns).agg(F.count(F.lit(1)).alias("n"))
+    lines = intake.select(*LINE_KEY, tuple_digest(value_columns).alias("tuple")).distinct()
+    return lines.groupBy("landing_id", "tuple").agg(F.count(F.lit(1)).alias("n"))
 
 
 def landing_audit(intake: DataFrame, files: DataFrame) -> DataFrame:
@@ -177,27 +176,21 @@ def uploader_activity(intake: DataFrame, files: DataFrame) -> DataFrame:
 def relanding_diff(intake: DataFrame, files: DataFrame) -> DataFrame:
     """For each re-upload, lines added and removed against the previous upload of its path.
 
-    Each upload is a multiset of value tuples.  Both uploads of a pair are
-    tagged with the re-upload's id and counted side by side in one grouping
-    on ``(pair, tuple)``; no join on the 20 value columns is needed.
+    Each upload is a multiset of value tuples.  Its counts go to the pair in which it is the new upload and, with the opposite
+    sign, to the one in which it is the old; one grouping on ``(pair, tuple)`` then has the differences.
     """
     pairs = files.select(
         "landing_id", F.lag("landing_id").over(_upload_order()).alias("previous_landing_id")
     ).where(F.col("previous_landing_id").isNotNull())
-    counts = tuple_counts(intake)
-    values = [c for c in counts.columns if c not in ("landing_id", "n")]
-    new_side = counts.join(pairs, "landing_id").select(
-        F.col("landing_id").alias("pair_id"), *values, F.col("n").alias("n_new"), F.lit(0).cast("bigint").alias("n_old")
-    )
-    old_side = counts.join(
-        pairs.withColumnRenamed("landing_id", "pair_id").withColumnRenamed("previous_landing_id", "landing_id"), "landing_id"
-    ).select("pair_id", *values, F.lit(0).cast("bigint").alias("n_new"), F.col("n").alias("n_old"))
-    per_tuple = new_side.unionByName(old_side).groupBy("pair_id", *values).agg(
-        F.sum("n_new").alias("n_new"), F.sum("n_old").alias("n_old")
+    new = F.struct("landing_id", F.col("landing_id").alias("pair_id"), F.lit(1).alias("sign"))
+    old = F.struct(F.col("previous_landing_id").alias("landing_id"), F.col("landing_id").alias("pair_id"), F.lit(-1).alias("sign"))
+    sides = pairs.select(F.inline(F.array(new, old)))
+    per_tuple = tuple_counts(intake).join(sides, "landing_id").groupBy("pair_id", "tuple").agg(
+        F.sum(F.col("sign") * F.col("n")).alias("more")
     )
     per_pair = per_tuple.groupBy("pair_id").agg(
-        F.sum(F.greatest(F.col("n_new") - F.col("n_old"), F.lit(0))).alias("lines_added"),
-        F.sum(F.greatest(F.col("n_old") - F.col("n_new"), F.lit(0))).alias("lines_removed"),
+        F.sum(F.greatest(F.col("more"), F.lit(0))).alias("lines_added"),
+        F.sum(F.greatest(-F.col("more"), F.lit(0))).alias("lines_removed"),
     )
     return pairs.join(per_pair.withColumnRenamed("pair_id", "landing_id"), "landing_id", "left").select(
         "landing_id",
@@ -231,7 +224,7 @@ __all__ = [
     "EXPECTED_HEADER",
     "cast_audit",
     "numeric_profile",
-    "failed_casts",
+    "with_failed_casts",
     "header_check",
     "tuple_counts",
     "landing_audit",

@@ -74,11 +74,7 @@ def intake_quarantine(
     written from it, so every current row lands in exactly one of them.
     Returns the quarantined rows' keys, failed columns and raw values.
     """
-    names, raws = audit.failed_casts()
-    classified = stage(
-        _current(spark, data_dir).select(*LINE_KEY, *INTAKE_COLUMNS, names.alias("bad_columns"), raws.alias("raw_values")),
-        "intake_classified",
-    )
+    classified = stage(audit.with_failed_casts(_current(spark, data_dir).select(*LINE_KEY, *INTAKE_COLUMNS)), "intake_classified")
     is_bad = F.size("bad_columns") > 0
     good = typed_intake(classified.where(~is_bad).select(*LINE_KEY, *INTAKE_COLUMNS))
     replace_table(good, good_table)
