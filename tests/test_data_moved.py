@@ -23,6 +23,12 @@ def _tables(spark):
     return spark.createDataFrame([], _LINE), spark.createDataFrame([], _FILE)
 
 
+def test_copies_are_looked_for_after_the_shuffle_only(spark):
+    plan = _plan(distinct_lines(_tables(spark)[0]))
+    shuffle = next(i for i, step in enumerate(plan) if "Exchange hashpartitioning(landing_id" in step)
+    assert not any("Aggregate" in step for step in plan[shuffle:]) and sum("Exchange" in step for step in plan) == 1
+
+
 def test_history_moves_typed_records(spark):
     """Records that differ in their strings only are versions all the same."""
     rest = [None] * (len(INTAKE_COLUMNS) - 3)
@@ -42,3 +48,12 @@ def test_a_first_run_is_folded_as_it_is(spark, monkeypatch):
     table = students.merge_uploads(intake, files, "moved_test.current", "moved_test.current_merged")
     assert [r.student_key for r in table.collect()] == ["S1"]
     assert not re.search("Window|Exchange", plans[0])
+
+
+def test_uploads_are_dealt_out_before_they_are_parsed(spark, monkeypatch):
+    plans, append = [], intake_archive.append_once
+    monkeypatch.setattr(intake_archive, "append_once", lambda df, to, name: (plans.append(_plan(df)), append(df, to, name)))
+    uploads = spark.createDataFrame([(k, "Student_ID,Gender\nS1,F\n") for k in range(3)], "landing_id long, content string")
+    assert intake_archive.archive_uploads(uploads, "moved_test.archive", "moved_test.archived").count() == 3
+    steps = plans[0]
+    assert any("Exchange hashpartitioning(landing_id" in s for s in steps[next(i for i, s in enumerate(steps) if "Generate" in s) :])
