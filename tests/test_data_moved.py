@@ -23,6 +23,19 @@ def _tables(spark):
     return spark.createDataFrame([], _LINE), spark.createDataFrame([], _FILE)
 
 
+def test_audits_move_no_values(spark):
+    intake, files = _tables(spark)
+    for report in (audit.landing_audit(intake, files), audit.relanding_diff(intake, files)):
+        keys = [step for step in _plan(report) if "HashAggregate(keys" in step]
+        assert keys and not any("Gender" in step for step in keys)
+
+
+def test_digests_tell_tuples_apart(spark):
+    pairs = [("a", None), (None, "a"), ("a", ""), ("", "a"), ("a", "1:a"), ("a1:", "a"), (None, None), ("-", None), ("é", "x")]
+    rows = spark.createDataFrame(pairs * 2, "x string, y string")
+    assert rows.select(tuple_digest(["x", "y"])).distinct().count() == len(pairs)
+
+
 def test_copies_are_looked_for_after_the_shuffle_only(spark):
     plan = _plan(distinct_lines(_tables(spark)[0]))
     shuffle = next(i for i, step in enumerate(plan) if "Exchange hashpartitioning(landing_id" in step)
