@@ -70,3 +70,9 @@ def test_uploads_are_dealt_out_before_they_are_parsed(spark, monkeypatch):
     assert intake_archive.archive_uploads(uploads, "moved_test.archive", "moved_test.archived").count() == 3
     steps = plans[0]
     assert any("Exchange hashpartitioning(landing_id" in s for s in steps[next(i for i, s in enumerate(steps) if "Generate" in s) :])
+
+
+def test_failed_casts_are_found_by_one_expression(spark):
+    """Java doesn't compile generated code that writes the check out for every measure."""
+    plan = "\n".join(_plan(audit.with_failed_casts(_tables(spark)[0]))).lower()
+    assert 1 <= plan.count("rlike") <= 8
