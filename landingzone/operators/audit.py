@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from landingzone.functions.casts import cast_expr, is_blank, lost_by_cast
 from landingzone.functions.intake import EXPECTED_HEADER, INTAKE_COLUMNS, LINE_KEY, MEASURE_TYPES, normalized_name, tuple_digest
+from landingzone.operators.current import without_copies
 
 BOM = "\ufeff"  # byte-order mark some editors put before a header
 
@@ -117,7 +118,7 @@ def tuple_counts(intake: DataFrame, value_columns: Sequence[str] = INTAKE_COLUMN
 
     Lines are taken once per ``(landing_id, line_no)``.  Only digests are moved between tasks, never the values.
     """
-    lines = intake.select(*LINE_KEY, tuple_digest(value_columns).alias("tuple")).distinct()
+    lines = without_copies(intake.select(*LINE_KEY, tuple_digest(value_columns).alias("tuple")))
     return lines.groupBy("landing_id", "tuple").agg(F.count(F.lit(1)).alias("n"))
 
 

@@ -42,6 +42,12 @@ def test_copies_are_looked_for_after_the_shuffle_only(spark):
     assert not any("Aggregate" in step for step in plan[shuffle:]) and sum("Exchange" in step for step in plan) == 1
 
 
+def test_audits_look_for_copies_after_the_shuffle_only(spark):
+    plan = _plan(audit.tuple_counts(_tables(spark)[0]))
+    shuffle = max(i for i, step in enumerate(plan) if "Exchange hashpartitioning(landing_id" in step)
+    assert "line_no" in plan[shuffle] and not any("Aggregate" in step for step in plan[shuffle:])
+
+
 def test_history_moves_typed_records(spark):
     """Records that differ in their strings only are versions all the same."""
     rest = [None] * (len(INTAKE_COLUMNS) - 3)
