@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from landingzone.functions.casts import cast_expr, is_blank, lost_by_cast
+from landingzone.functions.casts import NOT_BLANK, cast_expr, lost_by_cast
 from landingzone.functions.intake import EXPECTED_HEADER, INTAKE_COLUMNS, LINE_KEY, MEASURE_TYPES, normalized_name, tuple_digest
 from landingzone.operators.current import without_copies
 
@@ -69,17 +69,17 @@ def numeric_profile(records: DataFrame, types: Mapping[str, str] = MEASURE_TYPES
 def with_failed_casts(lines: DataFrame, types: Mapping[str, str] = MEASURE_TYPES) -> DataFrame:
     """``lines`` with the names (``bad_columns``) and ``raw_values`` of the columns whose non-blank value fails its cast.
 
-    Both arrays follow table column order.  One expression checks the values in turn: written out for every column, the
-    generated code is too long for Java to compile.
+    Both arrays follow table column order.  The struct ``typed`` has the results of the casts, so each value is cast once: the
+    check only looks at what they gave.
     """
-    cells = F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).alias("raw"), F.lit(kind).alias("kind")) for c, kind in types.items()])
-
-    def is_bad(cell: Column) -> Column:
-        typed = [F.when(cell["kind"] == kind, cast_expr(cell["raw"], kind).isNotNull()) for kind in sorted(set(types.values()))]
-        return ~F.coalesce(*typed) & ~is_blank(cell["raw"])
-
-    return lines.withColumn("_bad", F.filter(cells, is_bad)).select(
+    typed = lines.withColumn("typed", F.struct(*[cast_expr(c, kind).alias(c) for c, kind in types.items()]))
+    cells = F.array(
+        *[F.struct(F.lit(c).alias("name"), F.col(c).alias("raw"), F.col("typed")[c].isNull().alias("lost")) for c in types]
+    )
+    failed = F.filter(cells, lambda cell: cell["lost"] & F.coalesce(cell["raw"].rlike(NOT_BLANK), F.lit(False)))
+    return typed.withColumn("_bad", failed).select(
         *lines.columns,
+        "typed",
         F.transform("_bad", lambda cell: cell["name"]).alias("bad_columns"),
         F.transform("_bad", lambda cell: cell["raw"]).alias("raw_values"),
     )

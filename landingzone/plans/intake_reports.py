@@ -70,15 +70,15 @@ def intake_quarantine(
     """Split current lines into typed good rows and quarantined bad rows.
 
     A row is bad when a measure holds a non-blank value that its cast turns
-    into NULL.  Rows are classified once into a staging copy; both tables are
+    into NULL.  Rows are cast and classified once into a staging copy; both tables are
     written from it, so every current row lands in exactly one of them.
     Returns the quarantined rows' keys, failed columns and raw values.
     """
     classified = stage(audit.with_failed_casts(_current(spark, data_dir).select(*LINE_KEY, *INTAKE_COLUMNS)), "intake_classified")
     is_bad = F.size("bad_columns") > 0
-    good = typed_intake(classified.where(~is_bad).select(*LINE_KEY, *INTAKE_COLUMNS))
-    replace_table(good, good_table)
-    bad = replace_table(classified.where(is_bad), quarantine_table)
+    values = [F.col("typed")[c].alias(c) if c in MEASURE_TYPES else F.col(c) for c in INTAKE_COLUMNS]
+    replace_table(classified.where(~is_bad).select(*LINE_KEY, *values), good_table)
+    bad = replace_table(classified.where(is_bad).drop("typed"), quarantine_table)
     return bad.select(*LINE_KEY, "bad_columns", "raw_values")
 
 

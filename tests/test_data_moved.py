@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import re
 
-from landingzone.functions.intake import INTAKE_COLUMNS, student_key, tuple_digest
+from landingzone.functions.casts import cast_columns
+from landingzone.functions.intake import INTAKE_COLUMNS, MEASURE_TYPES, student_key, tuple_digest
 from landingzone.operators import audit, keyed
 from landingzone.operators.current import distinct_lines
 from landingzone.operators.merge import observations, typed_observations, versions
@@ -82,3 +83,16 @@ def test_failed_casts_are_found_by_one_expression(spark):
     """Java doesn't compile generated code that writes the check out for every measure."""
     plan = "\n".join(_plan(audit.with_failed_casts(_tables(spark)[0]))).lower()
     assert 1 <= plan.count("rlike") <= 8
+
+
+def test_casts_of_all_measures_are_short_enough_to_compile(spark):
+    """Java interprets methods over 8000 bytes, which takes several times as long."""
+    plan = cast_columns(_tables(spark)[0], MEASURE_TYPES)._jdf.queryExecution().executedPlan()
+    stages = spark._jvm.org.apache.spark.sql.execution.debug.package.codegenStringSeq(plan)
+    sizes = [stages.apply(k)._3().maxMethodCodeSize() for k in range(stages.size())]
+    assert sizes and max(sizes) < 8000
+
+
+def test_a_value_is_cast_once_to_find_failed_casts(spark):
+    plan = "\n".join(_plan(audit.with_failed_casts(_tables(spark)[0])))
+    assert plan.count("regexp_replace(Age") == 1
