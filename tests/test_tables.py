@@ -80,6 +80,20 @@ def test_runs_that_replace_a_table_at_once_keep_to_their_own_files(spark, monkey
     assert replace_table(spark.range(2), name).count() == 2
 
 
+def test_what_another_run_wrote_last_stays_while_it_may_be_read(spark, monkeypatch):
+    name = "tables_test.read_by_two"
+    with monkeypatch.context() as patch:
+        patch.setattr(tables, "_run_name", lambda _: "another run")
+        replace_table(spark.range(5), name)
+        read = spark.read.parquet(f"{table_folder(spark, name)}.0")
+    for k in range(5):
+        replace_table(spark.range(10 + k), name)
+    assert sorted(r.id for r in read.collect()) == [0, 1, 2, 3, 4]
+    monkeypatch.setattr(tables, "READ_FOR", 0)
+    replace_table(spark.range(7), name)
+    assert spark.read.parquet(f"{table_folder(spark, name)}.0").count() == 7
+
+
 def test_a_batch_is_appended_once(spark):
     create_table(spark, "tables_test.batches", "n int, g int", partition_by=("g",))
     rows = spark.createDataFrame([(1, 1), (2, None), (1, 1)], "n int, g int")
