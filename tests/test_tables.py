@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-from landingzone.operators import tables
+from landingzone.operators import tables, work
 from landingzone.operators.tables import append_once, append_rows, create_database, create_table, preview, read_table, replace_table, table_folder
 from landingzone.operators.work import path_exists
 
@@ -100,3 +100,24 @@ def test_a_batch_is_appended_once(spark):
     for batch in ("a", "a", "b", "a"):
         append_once(rows, "tables_test.batches", batch)
     assert sorted(map(tuple, spark.table("tables_test.batches").collect()), key=repr) == sorted([(1, 1), (1, 1), (2, None)] * 2, key=repr)
+
+
+def test_a_note_that_another_run_removes_is_no_note(spark, scratch, monkeypatch):
+    path, find = f"{scratch}/notes/removed", work._file_system
+    work.write_note(spark, path, "text")
+    assert work.read_note(spark, path) == "text"
+
+    class RemovedBeforeOpened:
+        def __init__(self, files):
+            self.exists, self.files = files.exists, files
+
+        def open(self, jvm_path):
+            self.files.delete(jvm_path, False)
+            return self.files.open(jvm_path)
+
+    def watched(*args):
+        files, jvm_path = find(*args)
+        return RemovedBeforeOpened(files), jvm_path
+
+    monkeypatch.setattr(work, "_file_system", watched)
+    assert work.read_note(spark, path) is None
