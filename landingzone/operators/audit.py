@@ -118,7 +118,7 @@ def tuple_counts(intake: DataFrame, value_columns: Sequence[str] = INTAKE_COLUMN
 
     Lines are taken once per ``(landing_id, line_no)``.  Only digests are moved between tasks, never the values.
     """
-    lines = without_copies(intake.select(*LINE_KEY, tuple_digest(value_columns).alias("tuple")))
+    lines = without_copies(intake.select(*LINE_KEY, tuple_digest(value_columns).alias("tuple")), intake.count())
     return lines.groupBy("landing_id", "tuple").agg(F.count(F.lit(1)).alias("n"))
 
 

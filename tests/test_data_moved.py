@@ -6,7 +6,7 @@ import re
 
 from landingzone.functions.casts import cast_columns
 from landingzone.functions.intake import INTAKE_COLUMNS, MEASURE_TYPES, student_key, tuple_digest
-from landingzone.operators import audit, keyed
+from landingzone.operators import audit, current, keyed
 from landingzone.operators.current import distinct_lines
 from landingzone.operators.merge import observations, typed_observations, versions
 from landingzone.plans import intake_archive, students
@@ -96,3 +96,12 @@ def test_casts_of_all_measures_are_short_enough_to_compile(spark):
 def test_a_value_is_cast_once_to_find_failed_casts(spark):
     plan = "\n".join(_plan(audit.with_failed_casts(_tables(spark)[0])))
     assert plan.count("regexp_replace(Age") == 1
+
+
+def test_a_larger_archive_is_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(current, "LINES_PER_TASK", 10)
+    lines = spark.createDataFrame([(k % 100, 2, *["x"] * 20) for k in range(200)], _LINE)
+    files = spark.sql("SELECT id AS landing_id, string(id) AS file_path, TIMESTAMP_NTZ '2024-01-01' AS landed_at FROM range(100)")
+    for found in (distinct_lines(lines), current.current_lines(lines, files, with_upload=True)):
+        assert found.count() == 100
+        assert any(re.search(r"Exchange hashpartitioning\(landing_id#\d+L, line_no#\d+, 20\)", step) for step in _plan(found))
