@@ -5,13 +5,16 @@ upper-cased; empty and NULL ids are skipped).  Uploads are merged in
 ``landed_at`` order; inside an upload the line with the largest ``line_no``
 wins.
 
-Both merges pick rows with ``row_number() = 1`` over a window.  Spark plans
-that as a partial group limit before the shuffle (each task keeps one row per
-group) and a final one after it, so a key that appears on a third of all
-lines (a placeholder id, say) costs one row per task, as a partial aggregate
-would, and whole rows are never packed into wide aggregate buffers.  The
-history orders per key only the observations, at most one per upload
-containing the key.
+Both merges pick rows with ``row_number() = 1`` over a window, so whole rows
+are never packed into wide aggregate buffers.
+
+* The history lets Spark plan a partial group limit before the shuffle (each
+  task keeps one row per group) and a final one after it.  It orders per key
+  only the observations, at most one per upload containing the key.
+* For current records that limit would sort every input split to drop next to
+  nothing, and spill it where it is large.  Only keys on very many lines (a
+  placeholder id, say) need it: they are found first by a sketch, and of their
+  lines only the latest move.
 """
 
 from __future__ import annotations
@@ -23,8 +26,11 @@ from pyspark.sql import functions as F
 
 from landingzone.functions.casts import cast_columns
 from landingzone.functions.intake import INTAKE_COLUMNS, LINE_KEY, MEASURE_TYPES, student_key, tuple_digest
+from landingzone.operators.current import spread
 
 KEY = "student_key"
+# Of a key on more lines than this, only the latest line moves.
+FREQUENT = 50_000
 RECORD_COLUMNS = [c for c in INTAKE_COLUMNS if c != "Student_ID"]
 # Of two lines of a student, the larger by these replaces the other.
 MERGE_ORDER = ["landed_at", "landing_id", "line_no"]
@@ -65,7 +71,15 @@ def latest_per_key(rows: DataFrame) -> DataFrame:
     Uploads merge in ``landed_at`` order, ties by ``landing_id``; inside the
     winning upload the largest ``line_no`` wins.
     """
-    return _first_per_group(rows, [KEY], [F.col(c).desc() for c in MERGE_ORDER])
+    # The sketch misses no key on more than a thousandth of the lines.
+    n_rows, top = rows.agg(F.count("*"), F.expr(f"approx_top_k({KEY}, 1000, 10000)")).first()
+    frequent = [item for item, count in top or [] if count > FREQUENT]
+    if frequent:
+        order = F.struct(*MERGE_ORDER)
+        latest = rows.where(F.col(KEY).isin(frequent)).groupBy(KEY).agg(F.max(order).alias("_latest"))
+        known = rows.join(F.broadcast(latest), KEY, "left")
+        rows = known.where(F.col("_latest").isNull() | (order == F.col("_latest"))).select(rows.columns)
+    return _first_per_group(spread(rows, n_rows, KEY), [KEY], [F.col(c).desc() for c in MERGE_ORDER])
 
 
 def typed_observations(obs: DataFrame) -> DataFrame:

@@ -6,9 +6,9 @@ import re
 
 from landingzone.functions.casts import cast_columns
 from landingzone.functions.intake import INTAKE_COLUMNS, MEASURE_TYPES, student_key, tuple_digest
-from landingzone.operators import audit, current, keyed
+from landingzone.operators import audit, current, keyed, merge
 from landingzone.operators.current import distinct_lines
-from landingzone.operators.merge import observations, typed_observations, versions
+from landingzone.operators.merge import latest_per_key, observations, typed_observations, versions
 from landingzone.plans import intake_archive, students
 
 _LINE = "landing_id long, line_no int, " + ", ".join(f"{c} string" for c in INTAKE_COLUMNS)
@@ -105,3 +105,25 @@ def test_a_larger_archive_is_dealt_to_more_tasks(spark, monkeypatch):
     for found in (distinct_lines(lines), current.current_lines(lines, files, with_upload=True)):
         assert found.count() == 100
         assert any(re.search(r"Exchange hashpartitioning\(landing_id#\d+L, line_no#\d+, 20\)", step) for step in _plan(found))
+
+
+def _records(spark, keys: list[str]):
+    return spark.createDataFrame(
+        [(key, k // 4, k // 2, k, f"record {k}") for k, key in enumerate(keys)], "student_key string, landed_at int, landing_id int, line_no int, Gender string"
+    )
+
+
+def test_records_are_not_sorted_before_they_move(spark):
+    plan = _plan(latest_per_key(_records(spark, ["S1", "S2", "S1"])))
+    shuffle = next(i for i, step in enumerate(plan) if "Exchange hashpartitioning(student_key" in step)
+    assert not any("Sort" in step or "WindowGroupLimit" in step for step in plan[shuffle:])
+
+
+def test_only_the_latest_line_of_a_frequent_key_moves(spark, monkeypatch):
+    monkeypatch.setattr(merge, "FREQUENT", 60)
+    moved, spread = [], merge.spread
+    monkeypatch.setattr(merge, "spread", lambda rows, *rest: (moved.append(rows.count()), spread(rows, *rest))[1])
+    records = _records(spark, ["UNKNOWN", "S1", "UNKNOWN", "S2"] * 25)
+    found = latest_per_key(records.union(records))
+    assert sorted((r.student_key, r.line_no) for r in found.collect()) == [("S1", 97), ("S2", 99), ("UNKNOWN", 98)]
+    assert moved == [50 + 50 + 2]
